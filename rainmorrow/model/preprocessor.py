@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainmorrow.errors import NotEnoughDataError
-from rainmorrow.functions.encoding import encode_readings, is_encodable
+from rainmorrow.functions.encoding import VOCABULARIES, encode_readings
 from rainmorrow.model.fills import Fills, filled
 from rainmorrow.model.scaler import Scaler
 from rainmorrow.schema import FEATURES, READINGS
@@ -40,11 +41,12 @@ class Preprocessor:
         return self._add_features(self.fills.attach(reports), reports.columns)
 
     def transform_complete(self, reports: DataFrame) -> DataFrame:
-        """``transform`` for only those dated reports that get a value for every feature."""
-        attached = self.fills.attach(reports.where(is_encodable()))
-        for name in self.fills.readings_without_default():
-            attached = attached.where(filled(name).isNotNull())
-        return self._add_features(attached, reports.columns)
+        """``transform`` for only those reports that get a value for every feature."""
+        needs = [F.isnotnull("month_no")]
+        needs += [filled(name).isin(*known) for name, known in VOCABULARIES.items()]
+        needs += [filled(name).isNotNull() for name in self.fills.readings_without_default()]
+        complete = self.fills.attach(reports).where(reduce(and_, needs))
+        return self._add_features(complete, reports.columns)
 
     def _add_features(self, attached: DataFrame, kept: Sequence[str]) -> DataFrame:
         featured = attached.withColumn("features", self._feature_array)

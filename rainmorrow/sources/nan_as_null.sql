@@ -1,20 +1,20 @@
 -- The rows of the enclosing query's `raw`, with NaN readings as null.
 SELECT * REPLACE (
-    nullif(min_temp, 'NaN'::DOUBLE) AS min_temp,
-    nullif(max_temp, 'NaN'::DOUBLE) AS max_temp,
-    nullif(rainfall, 'NaN'::DOUBLE) AS rainfall,
-    nullif(evaporation, 'NaN'::DOUBLE) AS evaporation,
-    nullif(sunshine, 'NaN'::DOUBLE) AS sunshine,
-    nullif(wind_gust_speed, 'NaN'::DOUBLE) AS wind_gust_speed,
-    nullif(wind_speed_9am, 'NaN'::DOUBLE) AS wind_speed_9am,
-    nullif(wind_speed_3pm, 'NaN'::DOUBLE) AS wind_speed_3pm,
-    nullif(humidity_9am, 'NaN'::DOUBLE) AS humidity_9am,
-    nullif(humidity_3pm, 'NaN'::DOUBLE) AS humidity_3pm,
-    nullif(pressure_9am, 'NaN'::DOUBLE) AS pressure_9am,
-    nullif(pressure_3pm, 'NaN'::DOUBLE) AS pressure_3pm,
-    nullif(cloud_9am, 'NaN'::DOUBLE) AS cloud_9am,
-    nullif(cloud_3pm, 'NaN'::DOUBLE) AS cloud_3pm,
-    nullif(temp_9am, 'NaN'::DOUBLE) AS temp_9am,
-    nullif(temp_3pm, 'NaN'::DOUBLE) AS temp_3pm
+    if(isnan(min_temp), NULL, min_temp) AS min_temp,
+    if(isnan(max_temp), NULL, max_temp) AS max_temp,
+    if(isnan(rainfall), NULL, rainfall) AS rainfall,
+    if(isnan(evaporation), NULL, evaporation) AS evaporation,
+    if(isnan(sunshine), NULL, sunshine) AS sunshine,
+    if(isnan(wind_gust_speed), NULL, wind_gust_speed) AS wind_gust_speed,
+    if(isnan(wind_speed_9am), NULL, wind_speed_9am) AS wind_speed_9am,
+    if(isnan(wind_speed_3pm), NULL, wind_speed_3pm) AS wind_speed_3pm,
+    if(isnan(humidity_9am), NULL, humidity_9am) AS humidity_9am,
+    if(isnan(humidity_3pm), NULL, humidity_3pm) AS humidity_3pm,
+    if(isnan(pressure_9am), NULL, pressure_9am) AS pressure_9am,
+    if(isnan(pressure_3pm), NULL, pressure_3pm) AS pressure_3pm,
+    if(isnan(cloud_9am), NULL, cloud_9am) AS cloud_9am,
+    if(isnan(cloud_3pm), NULL, cloud_3pm) AS cloud_3pm,
+    if(isnan(temp_9am), NULL, temp_9am) AS temp_9am,
+    if(isnan(temp_3pm), NULL, temp_3pm) AS temp_3pm
 )
 FROM raw
