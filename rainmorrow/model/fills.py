@@ -20,7 +20,6 @@ from rainmorrow.operators.tiers import (
 )
 from rainmorrow.schema import READING_TYPES, READINGS, TEXT_READINGS, ddl
 from rainmorrow.session import run_together
-from rainmorrow.workspace import checkpoint
 
 # The ``month_no`` under which the global tier is kept among the monthly fill values.
 ALL_MONTHS = 0
@@ -53,8 +52,7 @@ class Fills:
         """Learn exact medians of the numeric readings and modes of the text readings."""
         texts = [name for name in readings if name in TEXT_READINGS]
         numbers = [name for name in readings if name not in TEXT_READINGS]
-        statistics = TierStatistics(with_month(reports), numbers, texts).all_tiers()
-        tiers = checkpoint(statistics.select(*GROUP_KEYS, *readings))
+        tiers = TierStatistics(with_month(reports), numbers, texts).stored_values()
         fallback = tiers.where("station IS NULL").drop("station").fillna({"month_no": ALL_MONTHS})
         return cls.from_tables(tiers.where("station IS NOT NULL"), fallback)
 

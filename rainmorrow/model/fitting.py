@@ -1,7 +1,7 @@
 """The steps from usable rows to trained networks, shared by every job that trains."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -21,7 +21,6 @@ from rainmorrow.operators.oversampling import ClassBalance, oversample
 from rainmorrow.operators.splitting import TEST, TRAIN, VAL, with_stratified_split
 from rainmorrow.schema import FEATURES, READINGS
 from rainmorrow.session import run_together
-from rainmorrow.workspace import materialize
 
 LAYER_WIDTHS = (len(FEATURES), 64, 32, 1)
 
@@ -41,9 +40,8 @@ def initial_classifier(seed: int) -> Network:
 
 def fit_features(usable: DataFrame) -> tuple[DataFrame, Preprocessor]:
     """Fit the preprocessing on all rows outside the test split, and apply it to every row."""
-    preprocessor = Preprocessor.fit(usable.where(F.col("split") != TEST))
-    rows = preprocessor.transform(usable).select("obs_id", "split", *TARGETS, "features")
-    return rows, preprocessor
+    kept = ("obs_id", "split", *TARGETS)
+    return Preprocessor.fit_transform(usable, kept, fitting=F.col("split") != TEST)
 
 
 @dataclass(frozen=True)
@@ -52,6 +50,8 @@ class TrainingSet:
 
     rows: DataFrame
     preprocessor: Preprocessor
+    # The row count and the total rainfall of each class in each split.
+    totals: Sequence[Row]
 
     @classmethod
     def split_at_random(cls, usable: DataFrame, seed: int) -> "TrainingSet":
@@ -60,19 +60,22 @@ class TrainingSet:
 
     @classmethod
     def from_split_rows(cls, usable: DataFrame) -> "TrainingSet":
-        """Store the result of ``fit_features`` for rows that already have a ``split``."""
+        """Apply ``fit_features`` to rows that already have a ``split``."""
         rows, preprocessor = fit_features(usable)
-        return cls(materialize(rows), preprocessor)
+        totals = rows.groupBy("split", "rained").agg(
+            F.count("*").alias("row_count"), F.sum("rainfall_tomorrow").alias("rainfall")
+        )
+        return cls(rows, preprocessor, totals.collect())
 
     def split(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split") == name)
 
     def size(self, split: str) -> int:
-        return sum(group.row_count for group in self._groups if group.split == split)
+        return sum(group.row_count for group in self.totals if group.split == split)
 
     @property
     def train_balance(self) -> ClassBalance:
-        sizes = {group.rained: group.row_count for group in self._groups if group.split == TRAIN}
+        sizes = {group.rained: group.row_count for group in self.totals if group.split == TRAIN}
         return ClassBalance.of_sizes("rained", sizes.get(0, 0), sizes.get(1, 0))
 
     def shards(self, target: str, split: str = TRAIN) -> Shards:
@@ -108,7 +111,7 @@ class TrainingSet:
 
     def rainfall_errors(self, regressor: Network, split: str) -> Row:
         """``mse`` and ``mae`` on a split, and ``baseline_mse`` of always giving the train mean."""
-        train_total = sum(group.rainfall for group in self._groups if group.split == TRAIN)
+        train_total = sum(group.rainfall for group in self.totals if group.split == TRAIN)
         truth, predicted = F.col("rainfall_tomorrow"), F.col("predicted_mm")
         errors = with_output(self.split(split), regressor, "predicted_mm").agg(
             mean_squared_error(truth, predicted).alias("mse"),
@@ -117,12 +120,6 @@ class TrainingSet:
         )
         return errors.collect()[0]
 
-    @cached_property
-    def _groups(self) -> list[Row]:
-        """Row count and total rainfall of each class in each split."""
-        totals = [F.count("*").alias("row_count"), F.sum("rainfall_tomorrow").alias("rainfall")]
-        return self.rows.groupBy("split", "rained").agg(*totals).collect()
-
 
 def with_output(rows: DataFrame, network: Network, name: str) -> DataFrame:
     """Add a network's output for ``features`` under ``name``."""

@@ -14,6 +14,7 @@ from rainmorrow.model.fills import Fills, filled
 from rainmorrow.model.scaler import Scaler
 from rainmorrow.schema import FEATURES, READINGS
 from rainmorrow.sources.tables import require_columns
+from rainmorrow.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,23 @@ class Preprocessor:
     @classmethod
     def fit(cls, reports: DataFrame) -> "Preprocessor":
         """Learn the fills, then the scaler on the filled rows. Every reading needs some value."""
-        fills = Fills.fit(reports)
-        if empty := fills.readings_without_default():
-            raise NotEnoughDataError(f"no value to fit on in {', '.join(empty)}")
-        return cls(fills, Scaler.fit(fills.attach(reports), _filled_features()))
+        fills = _fit_complete_fills(reports)
+        return cls(fills, Scaler.fit(_encode(fills, reports, ()), FEATURES))
+
+    @classmethod
+    def fit_transform(
+        cls, reports: DataFrame, kept: Sequence[str], fitting: Column
+    ) -> tuple[DataFrame, "Preprocessor"]:
+        """Fit on the rows where ``fitting`` holds; give all rows as ``kept`` and ``features``.
+
+        The rows are filled once and stored, so they are cheap to read again. ``fitting`` may use
+        only the kept columns.
+        """
+        fills = _fit_complete_fills(reports.where(fitting))
+        encoded = materialize(_encode(fills, reports, kept))
+        scaler = Scaler.fit(encoded.where(fitting), FEATURES)
+        scaled = scaler.apply({name: name for name in FEATURES})
+        return encoded.select(*kept, scaled.alias("features")), cls(fills, scaler)
 
     def transform(self, reports: DataFrame) -> DataFrame:
         """Add ``features``, an array in the scaler's order, with null for what cannot be encoded."""
@@ -54,7 +68,7 @@ class Preprocessor:
 
     @cached_property
     def _feature_array(self) -> Column:
-        return F.array(*self.scaler.apply(_filled_features()).values())
+        return self.scaler.apply(_filled_features())
 
 
 def feature_columns(order: Sequence[str] = FEATURES) -> list[Column]:
@@ -62,5 +76,17 @@ def feature_columns(order: Sequence[str] = FEATURES) -> list[Column]:
     return [F.expr(f"features[{order.index(name)}] AS {name}") for name in FEATURES]
 
 
+def _fit_complete_fills(reports: DataFrame) -> Fills:
+    fills = Fills.fit(reports)
+    if empty := fills.readings_without_default():
+        raise NotEnoughDataError(f"no value to fit on in {', '.join(empty)}")
+    return fills
+
+
+def _encode(fills: Fills, reports: DataFrame, kept: Sequence[str]) -> DataFrame:
+    features = (feature.alias(name) for name, feature in _filled_features().items())
+    return fills.attach(reports).select(*kept, *features)
+
+
 def _filled_features() -> dict[str, Column]:
     return encode_readings({name: filled(name) for name in READINGS}, F.col("month_no"))

@@ -1,12 +1,15 @@
 """Centring features and scaling them to unit population deviation."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainmorrow.functions.values import json_constant
+
 
 class FeatureScale(NamedTuple):
     feature: str
@@ -23,16 +26,15 @@ class Scaler:
     scales: tuple[FeatureScale, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Mapping[str, Column]) -> "Scaler":
-        """Learn from the values that are not null. A constant feature is only shifted to 0."""
-        values = rows.select(F.posexplode(F.array(*features.values())).alias("place", "value"))
+    def fit(cls, rows: DataFrame, names: Sequence[str]) -> "Scaler":
+        """Learn from the named columns, skipping nulls. A constant one is only shifted to 0."""
+        values = rows.selectExpr(f"posexplode(array({', '.join(names)})) AS (place, value)")
         is_constant = "min(value) = max(value)"
         moments = values.groupBy("place").agg(
             F.expr(f"if({is_constant}, min(value), avg(value))"),
             F.expr(f"if({is_constant}, 1, stddev_pop(value))"),
             F.count("value"),
         )
-        names = list(features)
         fitted = sorted(moments.collect())
         return cls(tuple(FeatureScale(names[place], *figures) for place, *figures in fitted))
 
@@ -40,9 +42,17 @@ class Scaler:
     def feature_names(self) -> list[str]:
         return [scale.feature for scale in self.scales]
 
-    def apply(self, features: Mapping[str, Column]) -> dict[str, Column]:
-        """The scaled features in this scaler's order. Null stays null."""
-        return {name: (features[name] - mean) / scale for name, mean, scale, _ in self.scales}
+    def apply(self, features: Mapping[str, Column | str]) -> Column:
+        """An array of the scaled features in this scaler's order. Null stays null.
+
+        Written out feature by feature, this would grow the generated method of a scoring stage past
+        the size that the JVM is willing to compile.
+        """
+        scales = json_constant(
+            json.dumps(self.records()), "array<struct<feature_mean double, feature_scale double>>"
+        )
+        values = F.array(*(features[name] for name in self.feature_names))
+        return F.zip_with(values, scales, lambda x, by: (x - by.feature_mean) / by.feature_scale)
 
     def records(self) -> list[dict]:
         """One record per feature, numbered from 1."""

@@ -87,16 +87,16 @@ class Network:
         """All weights and biases in one vector."""
         return np.concatenate([part.ravel() for layer in self.layers for part in layer[:2]])
 
+    def weights_over_biases(self, parameters: np.ndarray) -> list[np.ndarray]:
+        """Views into ``parameters``, one per layer: its weights with its bias as the last row."""
+        ends = np.cumsum([layer.weights.size + layer.bias.size for layer in self.layers])
+        parts = zip(np.split(parameters, ends[:-1]), self.layers, strict=True)
+        return [part.reshape(-1, len(layer.bias)) for part, layer in parts]
+
     def viewing(self, parameters: np.ndarray) -> "Network":
         """A network of this shape whose weights and biases are views into ``parameters``."""
-        layers, start = [], 0
-        for weights, bias, activation in self.layers:
-            middle = start + weights.size
-            end = middle + bias.size
-            shaped = parameters[start:middle].reshape(weights.shape)
-            layers.append(Layer(shaped, parameters[middle:end], activation))
-            start = end
-        return Network(tuple(layers))
+        parts = zip(self.weights_over_biases(parameters), self.layers, strict=True)
+        return Network(tuple(Layer(part[:-1], part[-1], layer.activation) for part, layer in parts))
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The output for each row, without dropout. A row with a NaN gives NaN."""

@@ -54,8 +54,22 @@ def with_next_report(reports: DataFrame) -> DataFrame:
     return with_next_row(reports, ["station"], _SERIES_ORDER, _FROM_NEXT_REPORT)
 
 
+def with_checks(reports: DataFrame) -> DataFrame:
+    """Add the month, the count of ``present_values``, and ``usable``: all a report tells of itself."""
+    own_values = [name for name in COUNTED_VALUES if name not in _FROM_NEXT_REPORT]
+    usable = is_encodable() & rained().isNotNull()
+    checks = {"present_values": present_count(own_values), "usable": usable}
+    return with_month(reports).withColumns(checks)
+
+
+def label(reports: DataFrame) -> DataFrame:
+    """Check and link the reports. Checking first spares the shuffle any reading not needed later."""
+    return with_next_report(with_checks(reports))
+
+
 def is_sparse() -> Column:
-    return present_count(COUNTED_VALUES) < len(COUNTED_VALUES) // 2
+    present = F.col("present_values") + present_count(["rainfall_tomorrow"])
+    return present < len(COUNTED_VALUES) // 2
 
 
 def has_both_targets() -> Column:
@@ -71,13 +85,9 @@ def rained() -> Column:
     return encode_flag(F.col("rain_tomorrow"))
 
 
-def is_usable() -> Column:
-    return is_encodable() & rained().isNotNull()
-
-
-def prepare(linked: DataFrame) -> DataFrame:
-    """Drop sparse and unlabelled rows from ``with_next_report``; add the month and ``usable``."""
-    return with_month(linked).where(is_prepared()).withColumn("usable", is_usable())
+def prepare(labelled: DataFrame) -> DataFrame:
+    """The rows of ``label`` that have both targets and are not too sparse."""
+    return labelled.where(is_prepared())
 
 
 def keep_usable(prepared: DataFrame) -> DataFrame:

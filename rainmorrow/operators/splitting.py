@@ -22,7 +22,7 @@ SPLITS = TRAIN, VAL, TEST = "train", "val", "test"
 HELD_OUT_SHARE = Fraction(1, 5)
 
 # Each counting pass ignores this many low bits of the draws.
-_IGNORED_BITS = (53, 42, 31, 20, 9, 0)
+_IGNORED_BITS = (56, 42, 28, 14, 0)
 
 _Histogram = dict[Hashable, list[tuple[int, int]]]
 
@@ -126,7 +126,7 @@ def _find_limits(draws: DataFrame, share: Fraction) -> Sequence[_Limit]:
 
 
 def _histogram(draws: DataFrame, ignored_bits: int) -> _Histogram:
-    """Each class's draws, counted by their leading bits: at most 2,048 buckets per open limit."""
+    """Each class's draws, counted by their leading bits: at most 16,384 buckets per open limit."""
     counts = draws.groupBy("label", F.shiftright("draw", ignored_bits)).count().collect()
     histogram: _Histogram = {}
     for label, bucket, count in sorted(counts):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.operators.ordered import with_running_total
+from rainmorrow.session import run_together
 from rainmorrow.workspace import checkpoint
 
 TIERS = STATION_MONTH, MONTH, GLOBAL = "station_month", "month", "global"
@@ -41,6 +42,16 @@ class TierStatistics:
     def all_tiers(self) -> DataFrame:
         return self._gathered().unionByName(self._counted(self._marked_rows, TIERS))
 
+    def stored_values(self) -> DataFrame:
+        """The keys and statistics of ``all_tiers`` as a checkpoint, both routes running at once."""
+        marked_rows, columns = self._marked_rows, [*GROUP_KEYS, *self.numbers, *self.texts]
+        gathered, counted = run_together(
+            self.rows.sparkSession,
+            lambda: checkpoint(self._gathered().selectExpr(*columns)),
+            lambda: checkpoint(self._counted(marked_rows, TIERS).selectExpr(*columns)),
+        )
+        return gathered.unionByName(counted)
+
     def station_months(self) -> DataFrame:
         if self._crowded.is_empty():
             return self._gathered()
@@ -76,9 +87,9 @@ class TierStatistics:
         aggregates, statistics = ["count(*) AS row_count"], []
         for name in self.numbers:
             aggregates.append(f"sort_array(collect_list({name})) AS {name}")
-            low, high = f"(size({name}) - 1) DIV 2", f"size({name}) DIV 2"
+            low, high = f"shiftright(size({name}) - 1, 1)", f"shiftright(size({name}), 1)"
             statistics += [
-                f"(get({name}, int({low})) + get({name}, int({high}))) / 2 AS {name}",
+                f"(get({name}, {low}) + get({name}, {high})) / 2 AS {name}",
                 f"bigint(size({name})) AS {name}_values",
             ]
         for name in self.texts:

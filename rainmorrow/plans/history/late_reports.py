@@ -37,9 +37,7 @@ def training_changes(history: DataFrame, arrivals: DataFrame, stations: Lookup)
     table or put it out, even if the arrival itself is not kept.
     """
     affected = labelling.relink(history, stations.join(arrivals, "left_semi"))
-    return labelling.with_month(affected).withColumns(
-        {"usable": labelling.is_usable(), "is_deleted": ~labelling.is_prepared()}
-    )
+    return labelling.with_checks(affected).withColumn("is_deleted", ~labelling.is_prepared())
 
 
 def merge_late_observations(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -47,7 +45,7 @@ def merge_late_observations(spark: SparkSession, data: str, output: str | None =
     reports, stations = read_observations(spark, data), study_stations(spark, data)
     punctual, late = reports.where(~is_late()), reports.where(is_late())
     table = training_table(spark, output_folder(spark, output, "training_table"))
-    linked = stations.join(labelling.with_next_report(punctual), "left_semi")
+    linked = stations.join(labelling.label(punctual), "left_semi")
     table.commit(0, labelling.prepare(linked))
     table.commit(1, training_changes(punctual, late, stations))
 

@@ -50,10 +50,10 @@ def preparation_funnel(spark: SparkSession, data: str) -> DataFrame:
     fate = (
         F.when(labelling.is_sparse(), "sparse")
         .when(~labelling.has_both_targets(), "unlabelled")
-        .when(~labelling.is_usable(), "unusable")
+        .when(~F.col("usable"), "unusable")
         .otherwise("usable")
     )
-    counts = labelling.with_month(linked).groupBy("station", fate.alias("fate")).count()
+    counts = linked.groupBy("station", fate.alias("fate")).count()
     fates = ("unlisted", "sparse", "unlabelled", "unusable", "usable")
     return (
         stations.join(counts)

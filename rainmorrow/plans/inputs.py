@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainmorrow.model.fitting import TRAINING_COLUMNS, TrainingSet
 from rainmorrow.model.store import ModelStore
-from rainmorrow.operators.labelling import keep_usable, prepare, station_list, with_next_report
+from rainmorrow.operators.labelling import keep_usable, label, prepare, station_list
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.session import run_together
 from rainmorrow.sources.tables import read_observations, read_study_stations
@@ -21,10 +21,10 @@ def study_stations(spark: SparkSession, data: str) -> Lookup:
 
 
 def linked_history(spark: SparkSession, data: str) -> tuple[DataFrame, Lookup]:
-    """Every report with the values of its station's next one, and the list of study stations."""
+    """Every report, checked and linked to its station's next one, and the list of study stations."""
     linked, stations = run_together(
         spark,
-        lambda: with_next_report(read_observations(spark, data)),
+        lambda: label(read_observations(spark, data)),
         lambda: study_stations(spark, data),
     )
     return linked, stations

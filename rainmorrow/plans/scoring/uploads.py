@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainmorrow.functions.csv_text import token_as_null
 from rainmorrow.model.forecaster import Forecaster
 from rainmorrow.model.store import ModelStore
 from rainmorrow.operators.lookup import Lookup
@@ -17,7 +16,6 @@ from rainmorrow.sources.tables import read_uploads, table_path, write_table
 from rainmorrow.sources.uploads import (
     ACCEPTED,
     RECORD_TYPES,
-    cell_of,
     extra_cells,
     judge_uploads,
     parse_uploads,
@@ -50,7 +48,7 @@ def score_uploads(uploads: DataFrame, output: str, model: Forecaster) -> DataFra
     own cells under the unit-bearing headers, and those of other columns in ``extra_columns``.
     """
     scored = ScoredUploads.of(uploads, model)
-    cells = {name: token_as_null(cell_of(name)) for name in RECORD_TYPES}
+    cells = {name: F.expr(f"texts[{place}]") for place, name in enumerate(RECORD_TYPES)}
     written = scored.forecasts.withColumns({**cells, "extra_columns": extra_cells()}).selectExpr(
         "file_id", "file_name", "record_no", *RECORD_TYPES, "extra_columns", *FORECASTS
     )

@@ -12,7 +12,7 @@ from rainmorrow.functions import csv_text
 from rainmorrow.functions.values import json_constant
 from rainmorrow.schema import READING_TYPES, READINGS
 from rainmorrow.session import task_count
-from rainmorrow.sources.csv_files import COLUMN_OF_HEADER
+from rainmorrow.sources.csv_files import COLUMN_OF_HEADER, with_typed_cells
 from rainmorrow.sources.tables import small_table
 
 RECORD_TYPES = {"obs_date": "date", "station": "string", "month_no": "int", **READING_TYPES}
@@ -44,31 +44,23 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per record of each file; a file without records gets one with no ``record_no``.
 
-    Besides the columns of ``RECORD_TYPES`` and ``malformed``, a row has the record's original
-    ``cells``, the ``places`` of the known columns among them, from 1 or null if absent, and the
-    ``extras``: name and place of each header field that binds to nothing.
+    Besides the columns of ``RECORD_TYPES``, their ``texts`` and ``malformed``, a row has the
+    record's original ``cells``, the ``places`` of the known columns among them, from 1 or null if
+    absent, and the ``extras``: name and place of each header field that binds to nothing.
 
     Materialize the result before filtering on parsed values, or Catalyst copies the parsing into
     the filter once for every column.
     """
     records = _split_files(uploads).withColumn("cells", csv_text.split_cells(F.col("record")))
-    with_texts = records.withColumns(
-        {f"_{name}": csv_text.token_as_null(cell_of(name)) for name in RECORD_TYPES}
-    )
-    typed = with_texts.withColumns(
-        {name: csv_text.parse_cell(f"_{name}", kind) for name, kind in RECORD_TYPES.items()}
-    )
+    bound_cells = [f"try_element_at(cells, places.{name})" for name in RECORD_TYPES]
     month_no = F.expr("nvl2(places.month_no, month_no, month(obs_date))")
-    return typed.withColumns({"malformed": _is_malformed(), "month_no": month_no}).select(
-        "file_id", "file_name", "record_no", *RECORD_TYPES, "malformed", "cells", "places", "extras"
+    return (
+        with_typed_cells(records, bound_cells, RECORD_TYPES)
+        .withColumns({"malformed": _is_malformed(), "month_no": month_no})
+        .drop("record", "field_count", "unreadable")
     )
 
 
-def cell_of(column: str) -> str:
-    """SQL for a parsed record's original cell of one of ``RECORD_TYPES``; null if it has none."""
-    return f"try_element_at(cells, places.{column})"
-
-
 def extra_cells() -> Column:
     """A parsed record's cells under unknown or repeated headers, as JSON; null if there are none."""
     pairs = "transform(extras, extra -> struct(extra.name, try_element_at(cells, extra.place) value))"
@@ -114,6 +106,7 @@ def _split_files(uploads: DataFrame) -> DataFrame:
             "file_id",
             "file_name",
             "records",
+            "size(header) AS field_count",
             f"struct({', '.join(places)}) AS places",
             f"filter({fields}, field -> NOT {binds}) AS extras",
         )
@@ -130,14 +123,7 @@ def _split_files(uploads: DataFrame) -> DataFrame:
 
 
 def _is_malformed() -> Column:
-    unreadable = {
-        name: f"_{name} IS NOT NULL AND {name} IS NULL"
-        for name, kind in RECORD_TYPES.items()
-        if kind != "string"
-    }
     # Beside a Month column the date is not needed, so a bad one does no harm.
-    unreadable["obs_date"] += " AND places.month_no IS NULL"
-    bound_fields = " + ".join(f"int(places.{name} IS NOT NULL)" for name in RECORD_TYPES)
-    too_long = f"array_size(cells) > {bound_fields} + size(extras)"
-    faults = F.expr(" OR ".join([*unreadable.values(), too_long]))
+    harmless = "int(places.month_no IS NOT NULL AND array_contains(unreadable, 'obs_date'))"
+    faults = F.expr(f"size(unreadable) > {harmless} OR array_size(cells) > field_count")
     return faults | csv_text.has_unclosed_quote(F.col("record"))

@@ -49,10 +49,10 @@ def test_each_tier_fills_what_the_one_before_cannot(spark):
 
 def test_scaler_uses_population_deviation_and_only_shifts_a_constant(spark):
     rows = spark.sql("VALUES (1D, .1D), (2D, .1D), (3D, .1D), (NULL, NULL) AS rows(x, fixed)")
-    scaler = Scaler.fit(rows, {"x": F.col("x"), "fixed": F.col("fixed")})
+    scaler = Scaler.fit(rows, ["x", "fixed"])
     assert scaler.scales[1] == ("fixed", 0.1, 1.0, 3)
     scaled = scaler.apply({"fixed": F.lit(2.1), "x": F.lit(3.0)})
-    assert spark.range(1).select(*scaled.values()).first() == pytest.approx((1.224745, 2))
+    assert spark.range(1).select(scaled).first()[0] == pytest.approx([1.224745, 2])
 
 
 def test_fitting_names_the_readings_without_any_value(spark):
