@@ -21,6 +21,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The length of ``glob``, without fetching each path into Python."""
+    system, location = _resolve(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
+def count_entries(spark: SparkSession, path: str) -> int:
+    """How many entries a folder has. A plain file counts as one, and an absent path as none."""
+    system, location = _resolve(spark, path)
+    return len(system.listStatus(location)) if system.exists(location) else 0
+
+
+def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    system, location = _resolve(spark, path)
+    absolute = system.makeQualified(location)
+    return absolute.getParent().toString().rstrip("/"), absolute.getName()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, location = _resolve(spark, path)

@@ -46,7 +46,7 @@ class Preprocessor:
         fills = _fit_complete_fills(reports.where(fitting))
         encoded = materialize(_encode(fills, reports, kept))
         scaler = Scaler.fit(encoded.where(fitting), FEATURES)
-        scaled = scaler.apply({name: name for name in FEATURES})
+        scaled = scaler.apply({name: F.col(name) for name in FEATURES})
         return encoded.select(*kept, scaled.alias("features")), cls(fills, scaler)
 
     def transform(self, reports: DataFrame) -> DataFrame:
@@ -54,6 +54,13 @@ class Preprocessor:
         require_columns(reports.columns, READINGS, "the input")
         return self._add_features(self.fills.attach(reports), reports.columns)
 
+    def transform_to_columns(self, reports: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The columns in ``kept``, then one for each scaled feature, in standard order."""
+        require_columns(reports.columns, READINGS, "the input")
+        scaled = self.scaler.scaled(_filled_features())
+        features = (scaled[name].alias(name) for name in FEATURES)
+        return self.fills.attach(reports).select(*kept, *features)
+
     def transform_complete(self, reports: DataFrame) -> DataFrame:
         """``transform`` for only those reports that get a value for every feature."""
         needs = [F.isnotnull("month_no")]

@@ -1,6 +1,5 @@
 """Centring features and scaling them to unit population deviation."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,8 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainmorrow.functions.values import json_constant
-
 
 class FeatureScale(NamedTuple):
     feature: str
@@ -42,17 +39,13 @@ class Scaler:
     def feature_names(self) -> list[str]:
         return [scale.feature for scale in self.scales]
 
-    def apply(self, features: Mapping[str, Column | str]) -> Column:
-        """An array of the scaled features in this scaler's order. Null stays null.
+    def scaled(self, features: Mapping[str, Column]) -> dict[str, Column]:
+        """Each feature centred and scaled, in this scaler's order. Null stays null."""
+        return {name: (features[name] - mean) / scale for name, mean, scale, _ in self.scales}
 
-        Written out feature by feature, this would grow the generated method of a scoring stage past
-        the size that the JVM is willing to compile.
-        """
-        scales = json_constant(
-            json.dumps(self.records()), "array<struct<feature_mean double, feature_scale double>>"
-        )
-        values = F.array(*(features[name] for name in self.feature_names))
-        return F.zip_with(values, scales, lambda x, by: (x - by.feature_mean) / by.feature_scale)
+    def apply(self, features: Mapping[str, Column]) -> Column:
+        """The ``scaled`` features as one array."""
+        return F.array(*self.scaled(features).values())
 
     def records(self) -> list[dict]:
         """One record per feature, numbered from 1."""

@@ -26,6 +26,7 @@ from rainmorrow.schema import (
     ddl,
 )
 from rainmorrow.session import run_together
+from rainmorrow.sources.outputs import withdraw_output, write_output
 from rainmorrow.sources.tables import read_table, small_table, table_path
 
 # The versions that jobs use unless they are told another.
@@ -133,7 +134,7 @@ class ModelStore:
         loaded as a forecaster.
         """
         self._refuse_to_replace_others("model_config", version)
-        self._write_records("model_config", version, [])
+        withdraw_output(self.spark, table_path(self.folder, "model_config"))
         roles = {
             "numeric_readings": NUMERIC_READINGS,
             "text_readings": TEXT_READINGS,
@@ -191,7 +192,7 @@ class ModelStore:
     def _write(self, table: str, version: str, rows: DataFrame) -> None:
         self._refuse_to_replace_others(table, version)
         versioned = rows.select(F.lit(version).alias("model_version"), *TABLE_TYPES[table])
-        versioned.write.mode("overwrite").parquet(table_path(self.folder, table))
+        write_output(versioned, table_path(self.folder, table), "parquet")
 
     def _refuse_to_replace_others(self, table: str, version: str) -> None:
         if not filesystem.exists(self.spark, table_path(self.folder, table)):

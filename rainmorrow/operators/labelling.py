@@ -13,7 +13,7 @@ from rainmorrow.functions.values import present_count
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.operators.ordered import with_next_row
 from rainmorrow.schema import READINGS
-from rainmorrow.workspace import checkpoint, materialize
+from rainmorrow.workspace import materialize
 
 # A row is too sparse to keep with fewer than half of these values, rounded down.
 COUNTED_VALUES = (
@@ -130,7 +130,7 @@ def _stretches_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
         )
     )
     return (
-        Lookup.measure(checkpoint(stretches), ["station"])
+        Lookup.store(stretches, ["station"])
         .join(history, "inner")
         .where(f"{_DAY_NO} BETWEEN _from AND _to")
         .drop("_from", "_to")

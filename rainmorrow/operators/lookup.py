@@ -35,6 +35,11 @@ class Lookup:
         widths = " + ".join(_width(field.name, field.dataType) for field in table.schema)
         return cls(table, keys, table.selectExpr(f"sum(32L + {widths})").collect()[0][0] or 0)
 
+    @classmethod
+    def store(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """``measure`` for a table that is too costly to compute again for every join."""
+        return cls.measure(checkpoint(table), keys)
+
     def renamed(self, names: dict[str, str]) -> "Lookup":
         """This lookup with other names for some columns that are not keys."""
         return replace(self, table=self.table.withColumnsRenamed(names))

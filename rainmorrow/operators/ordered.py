@@ -9,12 +9,14 @@ All orders are ascending with nulls last. The input is read more than once, so i
 table, a checkpoint or something cheap and repeatable on top of one.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rainmorrow.functions.values import json_constant
 from rainmorrow.session import task_count
@@ -36,8 +38,9 @@ class Cuts:
     """Sampled sort keys, in order. Cut ``n``, counted from 1, is the first key of range ``n``."""
 
     columns: Sequence[str]
-    keys: Column
-    count: int
+    # The keys as JSON values, and the type of an array of them.
+    keys: list[dict]
+    kind: ArrayType
 
     @classmethod
     def sample(
@@ -58,25 +61,28 @@ class Cuts:
         cuts = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(
             F.array_compact(F.expr(evenly_spaced)).alias("cuts")
         )
-        text, count = cuts.select(F.to_json("cuts", _LOSSLESS_JSON), F.size("cuts")).collect()[0]
-        return cls(columns, json_constant(text, cuts.schema["cuts"].dataType), count)
+        text = cuts.select(F.to_json("cuts", _LOSSLESS_JSON)).collect()[0][0]
+        return cls(columns, json.loads(text), cuts.schema["cuts"].dataType)
 
     def place(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's range: the number of cuts at or before it, found by binary search."""
-        steps = [2**power for power in reversed(range(max(self.count, 1).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.col("_key") >= F.try_element_at(self.keys, passed + step)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        # The second use of the key keeps Catalyst from rebuilding it in every step of the search.
-        search = F.when(F.col("_key") >= F.get(self.keys, 0), F.aggregate(F.lit(steps), F.lit(0), advance))
-        keyed = rows.withColumn("_key", _sort_key(self.columns))
-        return keyed.withColumn(name, search.otherwise(0)).drop("_key")
+        """Add each row's range: the number of cuts at or before it.
+
+        This is a binary search written out as projections, each of which finds one more bit of
+        the number, so that it stays in generated code.
+        """
+        placed = rows.withColumns({"_key": _sort_key(self.columns), name: F.lit(0)})
+        for power in reversed(range(len(self.keys).bit_length())):
+            midpoints = self._constant(self.keys[2**power - 1 :: 2 ** (power + 1)])
+            next_bit = F.when(F.col("_key") >= F.get(midpoints, name), 1).otherwise(0)
+            placed = placed.withColumn(name, 2 * F.col(name) + next_bit)
+        return placed.drop("_key")
 
     def opens(self, range_no: Column) -> Column:
         """Whether a row is the very one at which its range was cut."""
-        return _sort_key(self.columns).eqNullSafe(F.get(self.keys, range_no - 1))
+        return _sort_key(self.columns).eqNullSafe(F.get(self._constant(self.keys), range_no - 1))
+
+    def _constant(self, keys: list[dict]) -> Column:
+        return json_constant(json.dumps(keys), self.kind)
 
 
 def with_next_row(
@@ -154,7 +160,7 @@ def with_running_total(
 def sorted_and_numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort all rows across partitions and number them from 1, in a single shuffle of the rows."""
     cuts = _balanced_cuts(rows, [], order)
-    ranges = cuts.count + 1 if cuts else 1
+    ranges = len(cuts.keys) + 1 if cuts else 1
     placed = cuts.place(rows, "_range") if cuts else rows.withColumn("_range", F.lit(0))
     sizes = dict(placed.groupBy("_range").count().collect()) if cuts else {}
     offsets = list(accumulate((sizes.get(number, 0) for number in range(ranges)), initial=0))

@@ -73,7 +73,7 @@ class TierStatistics:
     def _crowded(self) -> Lookup:
         sizes = self.rows.dropna(subset=GROUP_KEYS).groupBy(*GROUP_KEYS).count()
         crowded = sizes.where(F.col("count") > GATHER_LIMIT)
-        return Lookup.measure(crowded.selectExpr(*GROUP_KEYS, "true AS _crowded"), GROUP_KEYS)
+        return Lookup.store(crowded.selectExpr(*GROUP_KEYS, "true AS _crowded"), GROUP_KEYS)
 
     @cached_property
     def _marked_rows(self) -> DataFrame:

@@ -10,11 +10,9 @@ from rainmorrow.operators.lookup import Lookup
 from rainmorrow.operators.tiers import TIERS
 from rainmorrow.operators.verification import STATION_DAY, deciding_reports, outcome
 from rainmorrow.plans.inputs import rows_and_model
-from rainmorrow.plans.scoring.requests import distinct_requests
 from rainmorrow.schema import NO, RAINY_DAY_MM, READINGS, YES
 from rainmorrow.session import run_together
 from rainmorrow.sources.tables import read_observations, read_requests
-from rainmorrow.workspace import checkpoint
 
 FAR_DEVIATIONS = 3
 
@@ -60,10 +58,13 @@ def fill_tier_usage(spark: SparkSession, data: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data: str) -> DataFrame:
     """Mean and deviation of each scaled feature by month; in training they were 0 and 1."""
-    requests, preprocessor = rows_and_model(spark, data, distinct_requests, ModelStore.preprocessor)
+    requests, preprocessor = rows_and_model(spark, data, read_requests, ModelStore.preprocessor)
+    dated = requests.where("obs_date IS NOT NULL")
     return (
-        preprocessor.transform(requests.where("obs_date IS NOT NULL"))
-        .selectExpr("trunc(obs_date, 'month') AS month_start", "posexplode(features) AS (pos, value)")
+        preprocessor.transform(dated)
+        .selectExpr("request_id", "trunc(obs_date, 'month') AS month_start", "features")
+        .dropDuplicates(["request_id"])
+        .selectExpr("month_start", "posexplode(features) AS (pos, value)")
         .groupBy("month_start", "pos")
         .agg(
             F.count("value").alias("value_count"),
@@ -107,7 +108,7 @@ def verify_forecasts(spark: SparkSession, data: str) -> DataFrame:
         observed = reports.join(asked, STATION_DAY, "left_semi").selectExpr(
             *STATION_DAY, "report.rainfall AS observed_mm"
         )
-        return Lookup.measure(checkpoint(observed), STATION_DAY)
+        return Lookup.store(observed, STATION_DAY)
 
     observed, forecasts = run_together(
         spark, observed_rainfall, lambda: issued_forecasts(spark, data)

@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainmorrow import filesystem
+from rainmorrow.sources.outputs import write_output
 from rainmorrow.sources.tables import small_table
 
-# Every commit whose number is a multiple of this holds a whole keyed table instead of changes.
-SNAPSHOT_EVERY = 16
+ROLL_UP_EVERY = 16
 
 _MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
 class CommitLog:
-    """An append-only table with the columns of ``schema``."""
+    """An append-only table with the columns of ``schema``, partitioned by ``commit_no``."""
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The complete commits in order, optionally only those below ``before``."""
@@ -36,14 +39,12 @@ class CommitLog:
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, number: int, rows: DataFrame) -> None:
-        writer = rows.select(*StructType.fromDDL(self.schema).names).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by)
-        writer.parquet(self._folder(number))
+        write_output(rows.selectExpr(*self.columns), self._folder(number), "parquet")
         filesystem.touch(self.spark, f"{self._folder(number)}/{_MARKER}")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, or of all, each with its ``commit_no``."""
-        folders = [self._folder(number) for number in (self.numbers() if numbers is None else numbers)]
+        folders = list(map(self._folder, self.numbers() if numbers is None else numbers))
         schema = f"{self.schema}, commit_no bigint"
         if not folders:
             return small_table(self.spark, [], schema)
@@ -53,55 +54,87 @@ class CommitLog:
         return f"{self.path}/commit_no={number}"
 
 
-class KeyedTable:
-    """A table with one row per key, changed by commits of upserts and deletes in rising order.
+class RollingTable:
+    """Rows that a job adds in rising commits and keeps reading back.
 
-    A commit normally writes only the rows that change, and readers take each key's latest row.
-    A periodic snapshot keeps the number of commits to read small; commits before the last snapshot
-    are no longer needed. Keys must not be null.
+    Every 16th commit takes in the 15 before it, every 256th the 255 before it, and so on. Readers
+    therefore open few folders however long the job has run, and a row is rewritten only once for
+    each power of 16. Files are sorted by ``cluster_by``, so that a filter on it skips row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._log = CommitLog(spark, path, f"{schema}, is_deleted boolean")
-        self._keys = list(keys)
+    def __init__(self, spark: SparkSession, path: str, schema: str, cluster_by: str | None = None):
+        self._log = CommitLog(spark, path, f"{schema}, added_in bigint")
+        self._cluster_by = cluster_by
 
     def commit_numbers(self) -> list[int]:
         return self._log.numbers()
 
-    def commit(self, number: int, changes: DataFrame) -> None:
-        """Apply ``changes``, one row per key. A true ``is_deleted`` column removes the key."""
-        if "is_deleted" not in changes.columns:
-            changes = changes.withColumn("is_deleted", F.lit(False))
-        if _is_snapshot(number):
-            if self._log.numbers(before=number):
-                changes = self._overlay(self._read_marked(before=number), changes)
-            changes = changes.where("NOT is_deleted")
-        self._log.write(number, changes)
+    def commit(self, number: int, rows: DataFrame) -> None:
+        rows = rows.withColumn("added_in", F.lit(number).cast("bigint"))
+        if _span(number) > 1:
+            taken_in = [live for live in self._live(number) if live > number - _span(number)]
+            earlier = self._log.read(taken_in).drop("commit_no")
+            rows = self._condense(rows.select(*earlier.columns).unionByName(earlier))
+        if self._cluster_by:
+            rows = rows.sortWithinPartitions(self._cluster_by)
+        self._log.write(number, rows)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those from before a commit, with the commit that each was ``added_in``."""
+        return self._log.read(self._live(before)).drop("commit_no")
+
+    def added_in(self, number: int) -> DataFrame:
+        return self._log.read([number]).where(F.col("added_in") == number).drop("commit_no")
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        """What is worth keeping of the rows of several commits."""
+        return rows
+
+    def _live(self, before: int | None) -> list[int]:
+        """The commits that no later one has taken in, newest first."""
+        live: list[int] = []
+        for number in reversed(self._log.numbers(before)):
+            if not live or number <= live[-1] - _span(live[-1]):
+                live.append(number)
+        return live
+
+
+class KeyedTable(RollingTable):
+    """A table with one row per key. A commit holds only the changes, and the latest one counts.
+
+    Keys must not be null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, is_deleted boolean")
+        self._keys = list(keys)
+
+    def commit(self, number: int, rows: DataFrame) -> None:
+        """Upsert one row per key. A true ``is_deleted`` column removes the key instead."""
+        if "is_deleted" not in rows.columns:
+            rows = rows.withColumn("is_deleted", F.lit(False))
+        super().commit(number, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the commit ``before``."""
-        return self._read_marked(before).where("NOT is_deleted").drop("is_deleted")
-
-    def _read_marked(self, before: int | None) -> DataFrame:
-        numbers = self._log.numbers(before)
-        snapshots = [number for number in numbers if _is_snapshot(number)][-1:]
-        later = [number for number in numbers if number > max(snapshots, default=-1)]
-        snapshot = self._log.read(snapshots).drop("commit_no")
-        if not later:
-            return snapshot
-        changes = latest = self._log.read(later)
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("commit_no"))
-            latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return self._overlay(snapshot, latest, changed_keys=changes)
-
-    def _overlay(
-        self, rows: DataFrame, changes: DataFrame, changed_keys: DataFrame | None = None
-    ) -> DataFrame:
-        keys = (changes if changed_keys is None else changed_keys).select(*self._keys)
-        untouched = rows.join(keys, self._keys, "left_anti")
-        return changes.select(*rows.columns).unionByName(untouched)
-
-
-def _is_snapshot(number: int) -> bool:
-    return number % SNAPSHOT_EVERY == 0
+        live = self._live(before)
+        rows, later = self._log.read(live[-1:]), live[:-1]
+        if later:
+            # The first load is often most of the table, and is spared the window.
+            changes = self._log.read(later)
+            untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
+            rows = (self._condense(changes) if len(later) > 1 else changes).unionByName(untouched)
+        return rows.where("NOT is_deleted").drop("is_deleted", "added_in", "commit_no")
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("added_in"))
+        aged = rows.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
+
+
+def _span(number: int) -> int:
+    """How many commit numbers, counting back from its own, a commit holds the rows of."""
+    span = 1
+    while number and number % (span * ROLL_UP_EVERY) == 0:
+        span *= ROLL_UP_EVERY
+    return span

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rainmorrow.errors import MissingColumnError
 from rainmorrow.schema import OBSERVATION_TYPES, REQUEST_TYPES, UPLOAD_TYPES
+from rainmorrow.sources.outputs import write_output
 
 
 def table_path(folder: str, name: str) -> str:
@@ -68,8 +69,7 @@ def read_study_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of any earlier table at ``path`` and return the stored table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    write_output(rows, path, "parquet", partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

@@ -1,5 +1,9 @@
 """Forecasting requests and uploads as they arrive."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +26,8 @@ class RequestScorer(StreamJob):
     """
 
     def __init__(self, requests: DataFrame, folder: str, model: Forecaster):
-        super().__init__(requests.dropDuplicates(["request_id"]), folder)
+        thinned = requests.mapInArrow(_drop_nearby_copies, requests.schema)
+        super().__init__(thinned.dropDuplicates(["request_id"]), folder)
         schema = f"request_id bigint, station string, obs_date date, {ddl(FORECAST_TYPES)}"
         self._forecasts = CommitLog(self.spark, f"{folder}/forecasts", schema)
         self._model = model
@@ -34,6 +39,13 @@ class RequestScorer(StreamJob):
         return self._forecasts.read().drop("commit_no")
 
 
+def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a flood of one request, all of which ``dropDuplicates`` would send to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
+
+
 class CurrentForecasts(StreamJob):
     """Keeps the forecast of the newest request for every station and day in the table ``current``.
 
@@ -55,8 +67,8 @@ class CurrentForecasts(StreamJob):
         self._model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        forecasts = self._model.forecast(batch)
-        self._current.commit(batch_id, forecasts.withColumn("forecast_date", F.expr("obs_date + 1")))
+        dated = batch.withColumn("forecast_date", F.date_add("obs_date", 1))
+        self._current.commit(batch_id, self._model.forecast(dated))
 
     def result(self) -> DataFrame:
         return self._current.read()

@@ -19,7 +19,7 @@ from rainmorrow.operators.tiers import GROUP_KEYS, TierStatistics
 from rainmorrow.plans.inputs import study_stations
 from rainmorrow.schema import NUMERIC_READINGS, READING_TYPES, TEXT_READINGS, ddl
 from rainmorrow.session import run_together
-from rainmorrow.sources.commits import CommitLog, KeyedTable
+from rainmorrow.sources.commits import CommitLog, KeyedTable, RollingTable
 from rainmorrow.streaming.base import StreamJob
 from rainmorrow.streaming.replay import observation_feed, replay
 from rainmorrow.workspace import checkpoint, output_folder
@@ -38,13 +38,13 @@ class TargetLabeller(StreamJob):
         super().__init__(reports.dropna(subset="station"), folder)
         report = "obs_id bigint, station string, obs_date date"
         label = f"{report}, next_obs_id bigint, rainfall_tomorrow double"
-        self._reports = CommitLog(self.spark, f"{folder}/reports", f"{report}, rainfall double")
+        self._reports = RollingTable(self.spark, f"{folder}/reports", f"{report}, rainfall double")
         self._labels = KeyedTable(self.spark, f"{folder}/labels", label, ["obs_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._reports.write(batch_id, batch)
-        history = self._reports.read(self._reports.numbers(before=batch_id))
-        affected = labelling.relink(history, self._reports.read([batch_id]))
+        self._reports.commit(batch_id, batch)
+        history, arrivals = self._reports.read(before=batch_id), self._reports.added_in(batch_id)
+        affected = labelling.relink(history, arrivals)
         self._labels.commit(batch_id, affected.where("next_obs_id IS NOT NULL"))
 
     def result(self) -> DataFrame:
@@ -62,18 +62,18 @@ class FillRefresher(StreamJob):
         super().__init__(labelling.with_month(observations).dropna(subset=GROUP_KEYS), folder)
         group, readings = "station string, month_no int", ddl(READING_TYPES)
         report, fill = f"{group}, {readings}", f"{group}, row_count bigint, {readings}"
-        self._reports = CommitLog(self.spark, f"{folder}/reports", report, ["month_no"])
+        self._reports = RollingTable(self.spark, f"{folder}/reports", report, cluster_by="month_no")
         self._fills = KeyedTable(self.spark, f"{folder}/fills", fill, GROUP_KEYS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._reports.write(batch_id, batch)
-        arrivals = self._reports.read([batch_id])
+        self._reports.commit(batch_id, batch)
+        arrivals = self._reports.added_in(batch_id)
         changed, months = run_together(
             self.spark,
-            lambda: Lookup.measure(arrivals.select(*GROUP_KEYS).distinct(), GROUP_KEYS),
+            lambda: Lookup.store(arrivals.select(*GROUP_KEYS).distinct(), GROUP_KEYS),
             lambda: arrivals.agg(F.collect_set("month_no")).collect()[0][0],
         )
-        known = self._reports.read(self._reports.numbers(before=batch_id + 1))
+        known = self._reports.read(before=batch_id + 1)
         reports = changed.join(known.where(F.col("month_no").isin(months)), "left_semi")
         statistics = TierStatistics(reports, NUMERIC_READINGS, TEXT_READINGS)
         self._fills.commit(batch_id, statistics.station_months())

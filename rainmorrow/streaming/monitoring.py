@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainmorrow.functions.encoding import is_encodable
@@ -13,10 +13,10 @@ from rainmorrow.operators.lookup import Lookup
 from rainmorrow.operators.verification import STATION_DAY, deciding_reports, outcome
 from rainmorrow.schema import READINGS, ddl
 from rainmorrow.session import run_together
-from rainmorrow.sources.commits import CommitLog, KeyedTable
+from rainmorrow.sources.commits import KeyedTable, RollingTable
 from rainmorrow.streaming.base import StreamJob
 from rainmorrow.streaming.replay import observation_feed, replay, request_feed
-from rainmorrow.workspace import checkpoint, output_folder
+from rainmorrow.workspace import output_folder
 
 # The column that counts each outcome of a forecast.
 _OUTCOME_COUNTS = {
@@ -95,9 +95,12 @@ class ForecastVerifier(StreamJob):
 
     Either side may come first by any margin, and a report may be corrected, so both are kept.
     When a forecast's deciding report changes, its old outcome is taken back and its new one added.
+    A batch reads back only the stretch of days that it speaks of.
     """
 
-    def __init__(self, requests: DataFrame, observations: DataFrame, folder: str, model: Forecaster):
+    def __init__(
+        self, requests: DataFrame, observations: DataFrame, folder: str, model: Forecaster
+    ):
         reports = observations.select("obs_id", "received_at", *STATION_DAY, "rainfall")
         both = requests.unionByName(reports, allowMissingColumns=True)
         super().__init__(both.dropna(subset="station"), folder)
@@ -105,20 +108,21 @@ class ForecastVerifier(StreamJob):
         forecast = f"request_id bigint, {day}, pred_rainfall_mm double, pred_rain string"
         report = f"{day}, report struct<received_at timestamp, obs_id bigint, rainfall double>"
         sums = {**dict.fromkeys(_OUTCOME_COUNTS.values(), "bigint"), "total_error": _ERROR_TYPE}
-        self._forecasts = CommitLog(self.spark, f"{folder}/forecasts", forecast)
-        self._reports = CommitLog(self.spark, f"{folder}/reports", report)
+        self._forecasts = RollingTable(self.spark, f"{folder}/forecasts", forecast, "obs_date")
+        self._reports = RollingTable(self.spark, f"{folder}/reports", report, "obs_date")
         self._stations = Tally(self.spark, f"{folder}/stations", {"station": "string"}, sums)
         self._model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._forecasts.read(self._forecasts.numbers(before=batch_id))
+        concerned = _on_days_concerned(batch)
+        earlier = self._forecasts.read(before=batch_id).where(concerned)
         forecasts = self._model.forecast_once(batch.where("request_id IS NOT NULL"))
         first_seen = forecasts.join(earlier.select("request_id"), "request_id", "left_anti")
         reports = deciding_reports(batch.where("obs_id IS NOT NULL"))
         run_together(
             self.spark,
-            lambda: self._forecasts.write(batch_id, first_seen),
-            lambda: self._reports.write(batch_id, reports),
+            lambda: self._forecasts.commit(batch_id, first_seen),
+            lambda: self._reports.commit(batch_id, reports),
         )
         counts = (
             F.expr(f"sum(if(outcome = '{name}', sign, 0)) AS {column}")
@@ -126,18 +130,18 @@ class ForecastVerifier(StreamJob):
         )
         error = f"cast(sign * abs(pred_rainfall_mm - observed_mm) AS {_ERROR_TYPE})"
         increments = (
-            self._revisions(batch_id)
+            self._revisions(batch_id, concerned)
             .withColumn("outcome", outcome())
             .groupBy("station")
             .agg(*counts, F.expr(f"coalesce(sum({error}), 0) AS total_error"))
         )
         self._stations.add(batch_id, increments)
 
-    def _revisions(self, batch_id: int) -> DataFrame:
+    def _revisions(self, batch_id: int, concerned: Column) -> DataFrame:
         """Forecasts with the ``observed_mm`` that now counts (``sign`` 1) or no longer does (-1)."""
-        so_far = self._forecasts.numbers(before=batch_id + 1)
-        forecasts, reports = self._forecasts.read(so_far), self._reports.read(so_far)
-        is_new = f"commit_no = {batch_id}"
+        forecasts = self._forecasts.read(before=batch_id + 1).where(concerned)
+        reports = self._reports.read(before=batch_id + 1).where(concerned)
+        is_new = f"added_in = {batch_id}"
         touched = (
             forecasts.where(is_new)
             .select(*STATION_DAY)
@@ -153,7 +157,7 @@ class ForecastVerifier(StreamJob):
             )
         )
         return (
-            Lookup.measure(checkpoint(observed), STATION_DAY)
+            Lookup.store(observed, STATION_DAY)
             .join(forecasts)
             .where(f"{is_new} OR mm_now IS DISTINCT FROM mm_before")
             .selectExpr("*", "stack(2, 1, mm_now, -1, mm_before) AS (sign, observed_mm)")
@@ -165,6 +169,17 @@ class ForecastVerifier(StreamJob):
         return self._stations.read().withColumn("mae", mae).drop("total_error")
 
 
+def _on_days_concerned(batch: DataFrame) -> Column:
+    """A filter that keeps every stored row that a row of the batch could match or repeat.
+
+    A report decides the forecasts of the day before its own.
+    """
+    day_no = F.unix_date("obs_date")
+    ends = batch.agg(F.min(day_no) - 1, F.max(day_no)).collect()[0]
+    first, last = (F.date_from_unix_date(F.lit(end)) for end in ends)
+    return F.col("obs_date").between(first, last) | F.isnull("obs_date")
+
+
 def stream_input_monitor(spark: SparkSession, data: str) -> DataFrame:
     """Replay the requests through ``InputMonitor``: the input's health on each day of arrival."""
     feed, known_stations = run_together(

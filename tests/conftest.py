@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # On tables this small, the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Far from UTC, to expose any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Australia/Sydney",
         }
@@ -58,6 +60,8 @@ def as_if_huge(monkeypatch) -> None:
         "operators.tiers.GATHER_LIMIT": 10,
         "operators.neighbours.MAX_ROWS_PER_BLOCK": 30,
         "operators.neighbours.MIN_ROWS_PER_CELL": 8,
+        "operators.neighbours.MAX_HALVINGS_PER_LEVEL": 2,
+        "sources.commits.ROLL_UP_EVERY": 2,
         "network.shards.MIN_ROWS_PER_SHARD": 20,
         "network.shards.FAN_IN": 3,
     }

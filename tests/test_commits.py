@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rainmorrow.sources.commits import CommitLog, KeyedTable
+from rainmorrow.sources.commits import CommitLog, KeyedTable, RollingTable
 from rainmorrow.sources.tables import small_table
 
 
@@ -19,8 +19,22 @@ def test_repeated_commit_replaces_and_failed_commit_is_invisible(spark, tmp_path
     assert sorted(log.read().collect()) == [(0, 0), (1, 0)]
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("rainmorrow.sources.commits.SNAPSHOT_EVERY", 3)
+def test_roll_ups_keep_every_row_once_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rainmorrow.sources.commits.ROLL_UP_EVERY", 2)
+    table = RollingTable(spark, str(tmp_path), "id bigint", cluster_by="id")
+    numbers = [0, 1, 2, 2, 3, 5, 6, 8, 9]
+    for number in numbers:
+        table.commit(number, spark.range(number, number + 1, numPartitions=1))
+    for before in (3, 7, 10):
+        expected = [(number, number) for number in sorted(set(numbers)) if number < before]
+        assert sorted(table.read(before).collect()) == expected
+    assert table.added_in(8).collect() == [(8, 8)]
+    opened = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert opened == {"commit_no=0", "commit_no=8", "commit_no=9"}
+
+
+def test_keyed_table_follows_a_dictionary_through_roll_ups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rainmorrow.sources.commits.ROLL_UP_EVERY", 2)
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     chance, versions = random.Random(4), [{}]
     for number in range(6):
