@@ -47,6 +47,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("source", help="reports: a Parquet table or headered CSV")
     score.set_defaults(command=_score)
 
+    for reading in (train, score):
+        reading.add_argument(
+            "--single-line",
+            dest="multiline",
+            action="store_false",
+            help="no CSV cell holds a line break, so a large file can be split among tasks",
+        )
+
     uploads = commands.add_parser("score-uploads", help="forecast CSV files with differing headers")
     uploads.add_argument("source", help="a folder of CSV files, or a table ending in .parquet")
     uploads.set_defaults(command=_score_uploads)
@@ -74,10 +82,15 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         stations = small_table(spark, names, "station string")
     elif options.station_table:
         stations = read_table(spark, options.station_table, {"station": "string"})
-    schedule = Schedule(epochs=options.epochs, seed=options.seed)
-    search = APPROXIMATE if options.approximate else EXACT
     summary = train_model(
-        spark, options.history, options.model, stations, options.version, schedule, search
+        spark,
+        options.history,
+        options.model,
+        stations,
+        options.version,
+        Schedule(epochs=options.epochs, seed=options.seed),
+        APPROXIMATE if options.approximate else EXACT,
+        options.multiline,
     )
     summary.show(vertical=True)
 
@@ -88,7 +101,8 @@ def _load_model(spark: SparkSession, options: argparse.Namespace) -> Forecaster:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    score_file(spark, options.source, options.output, _load_model(spark, options))
+    model = _load_model(spark, options)
+    score_file(spark, options.source, options.output, model, options.multiline)
 
 
 def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -12,6 +12,7 @@ _ALL = (
     storage.sort_history,
     storage.export_history_csv,
     audits.missing_value_profile,
+    audits.implausible_readings,
     audits.station_calendar_gaps,
     audits.repeated_station_days,
     late_reports.merge_late_observations,
@@ -22,6 +23,7 @@ _ALL = (
     preparation.target_agreement_audit,
     sampling.class_balance_plan,
     sampling.stratified_split,
+    sampling.split_leakage_audit,
     sampling.minority_neighbours,
     sampling.approx_minority_neighbours,
     sampling.oversample_minority,
@@ -66,6 +68,7 @@ _ALL = (
     classification.calibration_table,
     classification.approx_auc_by_station,
     comparisons.station_month_scorecard,
+    comparisons.error_by_filled_readings,
     comparisons.compare_model_versions,
     comparisons.feature_importance,
     predictions.predict_history,

@@ -42,7 +42,9 @@ class Fills:
         """``fallback`` has one row per ``month_no``, with the global tier as month 0."""
         months = fallback.where(F.col("month_no").between(MONTH_SLOTS[0], MONTH_SLOTS[-1]))
         first_tier, rows = run_together(
-            fallback.sparkSession, lambda: Lookup.measure(station_months, GROUP_KEYS), months.collect
+            fallback.sparkSession,
+            lambda: Lookup.measure(station_months, GROUP_KEYS),
+            months.collect,
         )
         values = [row.asDict() for row in rows]
         return cls(first_tier, {row.pop("month_no"): row for row in values})

@@ -46,7 +46,7 @@ def fit_features(usable: DataFrame) -> tuple[DataFrame, Preprocessor]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with ``obs_id``, ``split``, both targets and ``features``, and what made the features."""
+    """Rows with ``obs_id``, ``split``, both targets and ``features``, and their preprocessor."""
 
     rows: DataFrame
     preprocessor: Preprocessor

@@ -29,9 +29,13 @@ class Predictor:
 
     def predict(self, reports: DataFrame) -> DataFrame:
         """Add ``predicted_mm`` and ``rain_prob``, both null where a feature is."""
-        both = outputs({"predicted_mm": self.regressor, "rain_prob": self.classifier}, "features")
-        predicted = self.preprocessor.transform(reports).withColumn("_outputs", both)
-        return predicted.select("*", "_outputs.*").drop("features", "_outputs")
+        return self.with_outputs(reports, "_outputs").select("*", "_outputs.*").drop("_outputs")
+
+    def with_outputs(self, reports: DataFrame, name: str) -> DataFrame:
+        """``predict`` into the fields of one struct, which clashes with no column of the input."""
+        both = outputs({"predicted_mm": self.regressor, "rain_prob": self.classifier}, "_features")
+        featured = self.preprocessor.transform(reports, "_features")
+        return featured.withColumn(name, both).drop("_features")
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,14 @@ class Forecaster:
         The label is decided before the probability is rounded. A row that cannot be encoded stays,
         with null in all three.
         """
+        rainfall, probability = F.col("_outputs.predicted_mm"), F.col("_outputs.rain_prob")
         forecasts = {
-            "pred_rainfall_mm": round_half_even(F.col("predicted_mm"), 2),
-            "pred_rain_prob": round_half_even(F.col("rain_prob"), 4),
-            "pred_rain": decode_flag(F.col("rain_prob") >= self.threshold),
+            "pred_rainfall_mm": round_half_even(rainfall, 2),
+            "pred_rain_prob": round_half_even(probability, 4),
+            "pred_rain": decode_flag(probability >= self.threshold),
         }
-        predicted = self.predictor.predict(reports)
-        return predicted.withColumns(forecasts).drop("predicted_mm", "rain_prob")
+        predicted = self.predictor.with_outputs(reports, "_outputs")
+        return predicted.withColumns(forecasts).drop("_outputs")
 
     def forecast_once(self, requests: DataFrame) -> DataFrame:
         """Station, date and forecast of each distinct ``request_id``.

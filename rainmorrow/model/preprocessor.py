@@ -49,10 +49,10 @@ class Preprocessor:
         scaled = scaler.apply({name: F.col(name) for name in FEATURES})
         return encoded.select(*kept, scaled.alias("features")), cls(fills, scaler)
 
-    def transform(self, reports: DataFrame) -> DataFrame:
-        """Add ``features``, an array in the scaler's order, with null for what cannot be encoded."""
+    def transform(self, reports: DataFrame, name: str = "features") -> DataFrame:
+        """Add the array of features in the scaler's order, with null for what cannot be encoded."""
         require_columns(reports.columns, READINGS, "the input")
-        return self._add_features(self.fills.attach(reports), reports.columns)
+        return self._add_features(self.fills.attach(reports), reports.columns, name)
 
     def transform_to_columns(self, reports: DataFrame, kept: Sequence[str]) -> DataFrame:
         """The columns in ``kept``, then one for each scaled feature, in standard order."""
@@ -67,20 +67,20 @@ class Preprocessor:
         needs += [filled(name).isin(*known) for name, known in VOCABULARIES.items()]
         needs += [filled(name).isNotNull() for name in self.fills.readings_without_default()]
         complete = self.fills.attach(reports).where(reduce(and_, needs))
-        return self._add_features(complete, reports.columns)
+        return self._add_features(complete, reports.columns, "features")
 
-    def _add_features(self, attached: DataFrame, kept: Sequence[str]) -> DataFrame:
-        featured = attached.withColumn("features", self._feature_array)
-        return featured.selectExpr(*(f"`{name}`" for name in kept), "features")
+    def _add_features(self, attached: DataFrame, kept: Sequence[str], name: str) -> DataFrame:
+        quoted = (f"`{column.replace('`', '``')}`" for column in kept)
+        return attached.withColumn(name, self._feature_array).selectExpr(*quoted, name)
 
     @cached_property
     def _feature_array(self) -> Column:
         return self.scaler.apply(_filled_features())
 
 
-def feature_columns(order: Sequence[str] = FEATURES) -> list[Column]:
-    """The entries of a ``features`` array in the given order, as named columns in standard order."""
-    return [F.expr(f"features[{order.index(name)}] AS {name}") for name in FEATURES]
+def feature_columns() -> list[Column]:
+    """The entries of a ``features`` array in standard order, as named columns."""
+    return [F.expr(f"features[{place}] AS {name}") for place, name in enumerate(FEATURES)]
 
 
 def _fit_complete_fills(reports: DataFrame) -> Fills:

@@ -24,7 +24,7 @@ RANK_AREA_BINS = 4096
 
 @dataclass(frozen=True)
 class ThresholdGrid:
-    """Evenly spaced thresholds from 0 to 1, and whether a probability must exceed one to clear it."""
+    """Evenly spaced thresholds from 0 to 1. A ``strict`` one is cleared only by exceeding it."""
 
     thresholds: tuple[float, ...]
     strict: bool

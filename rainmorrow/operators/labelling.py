@@ -50,12 +50,12 @@ def station_list(stations: DataFrame) -> Lookup:
 
 
 def with_next_report(reports: DataFrame) -> DataFrame:
-    """Add ``next_obs_id``, ``next_date`` and ``rainfall_tomorrow`` from the station's next report."""
+    """Add ``next_obs_id``, ``next_date`` and ``rainfall_tomorrow`` of the station's next report."""
     return with_next_row(reports, ["station"], _SERIES_ORDER, _FROM_NEXT_REPORT)
 
 
 def with_checks(reports: DataFrame) -> DataFrame:
-    """Add the month, the count of ``present_values``, and ``usable``: all a report tells of itself."""
+    """Add what a report tells of itself: its month, its ``present_values`` and ``usable``."""
     own_values = [name for name in COUNTED_VALUES if name not in _FROM_NEXT_REPORT]
     usable = is_encodable() & rained().isNotNull()
     checks = {"present_values": present_count(own_values), "usable": usable}
@@ -63,7 +63,7 @@ def with_checks(reports: DataFrame) -> DataFrame:
 
 
 def label(reports: DataFrame) -> DataFrame:
-    """Check and link the reports. Checking first spares the shuffle any reading not needed later."""
+    """Check and link the reports. Checking first keeps unneeded readings out of the shuffle."""
     return with_next_report(with_checks(reports))
 
 

@@ -59,7 +59,7 @@ class TierStatistics:
         return self._gathered().unionByName(self._counted(crowded_rows, [STATION_MONTH]))
 
     def sketched(self, rank_error: float) -> DataFrame:
-        """``all_tiers`` for numbers, with a quantile sketch in place of each group's value counts."""
+        """``all_tiers`` for numbers, with a quantile sketch in place of a group's value counts."""
         aggregates = [F.count("*").alias("row_count")]
         for name in self.numbers:
             aggregates += [

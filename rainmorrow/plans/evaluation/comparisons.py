@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainmorrow.functions import metrics
+from rainmorrow.functions.values import present_count
 from rainmorrow.model.store import ModelStore
 from rainmorrow.network.diagnostics import errors_by_muted_feature
 from rainmorrow.operators.labelling import with_month
 from rainmorrow.operators.tiers import GROUP_KEYS, aggregate_by_tier
 from rainmorrow.plans.evaluation.predictions import predictions_and_threshold
 from rainmorrow.plans.inputs import rows_and_model, usable_rows
+from rainmorrow.schema import READINGS
 from rainmorrow.session import run_together
 
 
@@ -29,13 +31,28 @@ def _scorecard(threshold: Column | float) -> list[Column]:
 
 
 def station_month_scorecard(spark: SparkSession, data: str) -> DataFrame:
-    """Where and when the saved model is weak: its metrics by station and month, month and overall."""
+    """Where and when the saved model is weak: metrics by station and month, month and overall."""
     predictions, threshold = predictions_and_threshold(spark, data)
     return aggregate_by_tier(with_month(predictions), *_scorecard(threshold)).select(
         "tier", *GROUP_KEYS, "row_count", "mse", "mae", "log_loss", "accuracy", "f1"
     )
 
 
+def error_by_filled_readings(spark: SparkSession, data: str) -> DataFrame:
+    """The saved model's metrics by how many of a row's readings had to be filled.
+
+    Scoring accepts a request however empty it is; this shows how far to trust such a forecast.
+    """
+    usable, model = rows_and_model(spark, data, usable_rows, ModelStore.forecaster)
+    filled_count = len(READINGS) - present_count(READINGS)
+    return (
+        model.predictor.predict(usable)
+        .where("rain_prob IS NOT NULL")
+        .groupBy(filled_count.alias("filled_count"))
+        .agg(*_scorecard(model.threshold))
+    )
+
+
 def compare_model_versions(spark: SparkSession, data: str) -> DataFrame:
     """Every saved model's metrics on the rows that all of them can predict.
 

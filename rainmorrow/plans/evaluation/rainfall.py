@@ -17,7 +17,7 @@ def regression_metrics(spark: SparkSession, data: str) -> DataFrame:
     def segment(name: str, belongs: str) -> Column:
         error = f"if({belongs}, predicted_mm - rainfall_tomorrow, NULL)"
         return F.expr(
-            f"struct('{name}' AS segment, count({error}) AS row_count, avg({error} * {error}) AS mse,"
+            f"struct('{name}' AS segment, count({error}) AS row_count, avg(pow({error}, 2)) AS mse,"
             f" avg(abs({error})) AS mae, avg({error}) AS mean_error)"
         )
 

@@ -57,7 +57,7 @@ def impute_categorical_cascade(spark: SparkSession, data: str) -> DataFrame:
 def fill_error_by_tier(
     spark: SparkSession, data: str, test_start: datetime.date = FILL_TEST_START
 ) -> DataFrame:
-    """How far medians of earlier reports lie from later readings, by the tier that is tried first."""
+    """How far medians of earlier reports lie from later readings, by the tier tried first."""
     reports = read_observations(spark, data)
     fills = Fills.fit(reports.where(F.col("obs_date") < test_start), NUMERIC_READINGS)
     trials = []
@@ -65,8 +65,10 @@ def fill_error_by_tier(
         for place, tier in enumerate(TIERS):
             error = f"abs({name} - {fill_value(name, *TIERS[place:])})"
             trials.append(
-                f"struct('{name}' AS reading, '{tier}' AS start_tier, count({error}) AS value_count,"
-                f" count({name} - {fill_value(name, tier)}) AS start_tier_count, avg({error}) AS mae)"
+                f"struct('{name}' AS reading, '{tier}' AS start_tier,"
+                f" count({error}) AS value_count,"
+                f" count({name} - {fill_value(name, tier)}) AS start_tier_count,"
+                f" avg({error}) AS mae)"
             )
     later = fills.attach(reports.where(F.col("obs_date") >= test_start))
     return later.agg(F.expr(f"array({', '.join(trials)}) AS trials")).select(F.inline("trials"))

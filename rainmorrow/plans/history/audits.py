@@ -1,4 +1,4 @@
-"""What is missing from the history, and what is in it more than once."""
+"""What is missing from the history, what is in it more than once and what cannot be right."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,18 @@ from rainmorrow.sources.tables import read_observations
 
 _STATION_DAY = ["station", "obs_date"]
 
+# The least and greatest value that a working instrument gives, in the reading's own unit.
+PLAUSIBLE_RANGES = {
+    **dict.fromkeys(["min_temp", "max_temp", "temp_9am", "temp_3pm"], (-90, 57)),
+    **dict.fromkeys(["wind_gust_speed", "wind_speed_9am", "wind_speed_3pm"], (0, 410)),
+    **dict.fromkeys(["humidity_9am", "humidity_3pm"], (0, 100)),
+    **dict.fromkeys(["pressure_9am", "pressure_3pm"], (870, 1085)),
+    **dict.fromkeys(["cloud_9am", "cloud_3pm"], (0, 8)),
+    "rainfall": (0, 1850),
+    "evaporation": (0, 200),
+    "sunshine": (0, 24),
+}
+
 
 def missing_value_profile(spark: SparkSession, data: str) -> DataFrame:
     """For each station and reading, how often it is missing and when it was last reported."""
@@ -32,6 +44,30 @@ def missing_value_profile(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def implausible_readings(spark: SparkSession, data: str) -> DataFrame:
+    """For each station and reading, the values outside ``PLAUSIBLE_RANGES`` and when they came.
+
+    Training takes every number as it is, so a wrong unit or a stuck sensor ends up in the scaler.
+    """
+    suspects = (
+        f"struct('{name}' AS reading, if({name} BETWEEN {low} AND {high}, NULL, {name}) AS value)"
+        for name, (low, high) in PLAUSIBLE_RANGES.items()
+    )
+    return (
+        read_observations(spark, data)
+        .selectExpr(*_STATION_DAY, f"inline(array({', '.join(suspects)}))")
+        .where("value IS NOT NULL")
+        .groupBy("station", "reading")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+        )
+    )
+
+
 def station_calendar_gaps(spark: SparkSession, data: str) -> DataFrame:
     """The runs of days without a report between two reported days of a station."""
     # However many reports a station sends, it has at most one row here per calendar day.

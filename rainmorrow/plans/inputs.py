@@ -21,7 +21,7 @@ def study_stations(spark: SparkSession, data: str) -> Lookup:
 
 
 def linked_history(spark: SparkSession, data: str) -> tuple[DataFrame, Lookup]:
-    """Every report, checked and linked to its station's next one, and the list of study stations."""
+    """Every report, checked and linked to its station's next one, and the study stations."""
     linked, stations = run_together(
         spark,
         lambda: label(read_observations(spark, data)),

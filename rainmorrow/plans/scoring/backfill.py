@@ -35,7 +35,7 @@ class ForecastArchive:
     def backfill(
         self, requests: DataFrame, model: Forecaster, version: str, portions: int = PORTIONS
     ) -> Iterator[Row]:
-        """Replace the forecasts one range of ids at a time, yielding each portion once it is stored.
+        """Replace the forecasts one range of ids at a time, yielding each portion once stored.
 
         The first run stores a plan that reserves a commit for every portion. A later run for the
         same version skips the portions whose commit is there. Nothing else may write to the

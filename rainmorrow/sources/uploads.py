@@ -62,8 +62,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def extra_cells() -> Column:
-    """A parsed record's cells under unknown or repeated headers, as JSON; null if there are none."""
-    pairs = "transform(extras, extra -> struct(extra.name, try_element_at(cells, extra.place) value))"
+    """A parsed record's cells under unknown or repeated headers, as JSON; null without any."""
+    pair = "struct(extra.name, try_element_at(cells, extra.place) AS value)"
+    pairs = f"transform(extras, extra -> {pair})"
     return F.expr(f"if(size(extras) > 0, to_json({pairs}), NULL)")
 
 

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: an inbox to read, a folder to write and progress to resume from."""
+"""What all streaming jobs share: an inbox to read, a folder to write and stored progress."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping

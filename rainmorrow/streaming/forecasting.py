@@ -85,7 +85,8 @@ class UploadScorer(StreamJob):
                 f" {ddl(FORECAST_TYPES)}"
             ),
             "quarantine": (
-                f"{ddl(UPLOAD_TYPES)}, status string, malformed_count bigint, absent_readings string"
+                f"{ddl(UPLOAD_TYPES)},"
+                " status string, malformed_count bigint, absent_readings string"
             ),
             "ledger": (
                 "file_id bigint, status string, record_count bigint, written_records bigint,"

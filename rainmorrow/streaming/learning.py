@@ -108,7 +108,8 @@ class OnlineClassifier(StreamJob):
         batch_no = batch_id + 1
         initial = TrainingState.starting_from(self._saved.classifier)
         state = self.states.load(batch_id) if batch_id else initial
-        encoded = self._saved.preprocessor.transform_complete(self._stations.join(batch, "left_semi"))
+        listed = self._stations.join(batch, "left_semi")
+        encoded = self._saved.preprocessor.transform_complete(listed)
         rows = checkpoint(encoded.select("obs_id", "rained", "features"))
         both = outputs({"saved_prob": initial.network, "online_prob": state.network}, "features")
         tested = rows.withColumns({"both": both, "batch_no": F.lit(batch_no)}).select("*", "both.*")
@@ -142,7 +143,7 @@ def stream_refresh_fills(spark: SparkSession, data: str) -> DataFrame:
 
 
 def stream_update_classifier(spark: SparkSession, data: str) -> DataFrame:
-    """Replay the history through ``OnlineClassifier``: each report's probability before learning."""
+    """Replay the history through ``OnlineClassifier``: each probability before learning from it."""
     feed, saved, stations = run_together(
         spark,
         lambda: observation_feed(spark, data, LEARNING_DELIVERIES),

@@ -55,7 +55,7 @@ class Tally:
 
 
 class InputMonitor(StreamJob):
-    """Tallies the volume and the faults of the scoring input by day of arrival, in table ``days``."""
+    """Tallies the scoring input's volume and faults by day of arrival, in the table ``days``."""
 
     _COUNTS: Sequence[str] = (
         "row_count",
@@ -138,7 +138,7 @@ class ForecastVerifier(StreamJob):
         self._stations.add(batch_id, increments)
 
     def _revisions(self, batch_id: int, concerned: Column) -> DataFrame:
-        """Forecasts with the ``observed_mm`` that now counts (``sign`` 1) or no longer does (-1)."""
+        """Forecasts with an ``observed_mm`` that now counts (``sign`` 1) or no longer does (-1)."""
         forecasts = self._forecasts.read(before=batch_id + 1).where(concerned)
         reports = self._reports.read(before=batch_id + 1).where(concerned)
         is_new = f"added_in = {batch_id}"

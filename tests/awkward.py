@@ -14,7 +14,7 @@ from rainmorrow.schema import COMPASS_POINTS, FEATURES, READING_HEADERS, READING
 
 HOT_STATION = "Hub"
 LISTED = [HOT_STATION, "Café", "Dry, Upper", "Blind", "x" * 300, "Steady"]
-UNLISTED = ["Café", "hub", "Hub ", 'The "Gap"', "NA", "", "\U0001f327", "～", None]
+UNLISTED = ["Cafe\u0301", "hub", "Hub ", 'The "Gap"', "NA", "", "\U0001f327", "～", None]
 
 _FIRST_DAY = datetime.date(2021, 10, 1)
 _READING_FIELDS = [(name, "string" if name in TEXT_READINGS else "double") for name in READINGS]
@@ -72,7 +72,10 @@ def _readings(chance: random.Random, missing: float, odd: float = 0.02) -> dict:
 def _report(chance: random.Random) -> dict:
     station = HOT_STATION if chance.random() < 0.3 else chance.choice(3 * LISTED + UNLISTED)
     on_hot_day = station == HOT_STATION and chance.random() < 0.5
-    day_no = chance.choice([70, 71]) if on_hot_day else chance.randrange(20) * 25 + chance.randrange(4)
+    if on_hot_day:
+        day_no = chance.choice([70, 71])
+    else:
+        day_no = chance.randrange(20) * 25 + chance.randrange(4)
     day = _FIRST_DAY + datetime.timedelta(day_no)
     midnight = datetime.datetime.combine(day, datetime.time(), datetime.timezone.utc)
     delay = datetime.timedelta(hours=chance.choice([0, 23.99, 30, 30, 71.99, 72, 2000]))
@@ -112,7 +115,7 @@ def _requests(chance: random.Random) -> list[dict]:
 
 
 def _uploads(chance: random.Random) -> list[dict]:
-    texts = [_csv_text(chance) for _ in range(80)] + [None, "", "﻿\r\n\n", '"never closed']
+    texts = [_csv_text(chance) for _ in range(80)] + [None, "", "\ufeff\r\n\n", '"never closed']
     received_at = datetime.datetime(2023, 1, 1, tzinfo=datetime.timezone.utc)
     return [
         {"file_id": number, "received_at": received_at, "file_name": "day.csv", "csv_text": text}
@@ -137,15 +140,16 @@ def _csv_text(chance: random.Random) -> str:
         cells = [_cell(chance, name, spoiled) for name, _ in columns]
         records.append(chance.choice([cells] * 20 + [cells[:-3], cells[:1], [*cells, ""]]))
     quoted = chance.choice([0, 0, 0.5])
-    lines = [",".join(_quote(cell, chance.random() < quoted) for cell in cells) for cells in records]
+    lines = [",".join(_quote(cell, chance.random() < quoted) for cell in row) for row in records]
     ending = chance.choice(["\n", "\r\n", "\n\n"])
     tail = chance.choice([ending] * 10 + ["", f'{ending}"12{ending}3'])
-    return chance.choice(["", "﻿", "\n"]) + ending.join(lines) + tail
+    return chance.choice(["", "\ufeff", "\n"]) + ending.join(lines) + tail
 
 
 def _cell(chance: random.Random, name: str, spoiled: float) -> str:
     if chance.random() < spoiled:
-        return chance.choice(["trace", "1d", "Infinity", " NA", "2023-02-30", "2023-1-5", "1,5", " "])
+        spoilt = ["trace", "1d", "Infinity", " NA", "2023-02-30", "2023-1-5", "1,5", " "]
+        return chance.choice(spoilt)
     if chance.random() < 0.1:
         return chance.choice(["", "NA", "#N/A N/A", "null", "-1.#IND"])
     choices = {

@@ -18,7 +18,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # On tables this small, the optimizing compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             # Far from UTC, to expose any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Australia/Sydney",
         }

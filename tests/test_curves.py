@@ -21,7 +21,8 @@ def test_last_cleared_threshold_is_exact_at_the_edges(spark, grid):
     clears = np.greater if grid.strict else np.greater_equal
     expected = (clears(probabilities[:, None], bars).sum(axis=1) - 1).tolist()
     rows = scored(spark, [(0, probability) for probability in probabilities])
-    assert [row[0] for row in rows.select(grid.last_cleared(F.col("rain_prob"))).collect()] == expected
+    cleared = rows.select(grid.last_cleared(F.col("rain_prob")))
+    assert [row[0] for row in cleared.collect()] == expected
     assert grid.last_cleared_in_task(probabilities).tolist() == expected
 
 

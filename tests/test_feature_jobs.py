@@ -36,7 +36,8 @@ def features_by_pandas(rows: pd.DataFrame, fitting: pd.Series) -> pd.DataFrame:
     for name, degrees in {**angles, "month": rows.month_no * 30}.items():
         features[f"{name}_sin"] = np.sin(np.radians(degrees))
         features[f"{name}_cos"] = np.cos(np.radians(degrees))
-    features = features.assign(rain_today=features.rain_today == "Yes")[list(FEATURES)].astype(float)
+    features["rain_today"] = features.rain_today == "Yes"
+    features = features[list(FEATURES)].astype(float)
     return (features - features[fitting].mean()) / features[fitting].std(ddof=0)
 
 
@@ -48,6 +49,17 @@ def test_split_has_the_planned_sizes(spark, awkward_data):
     assert_same_rows(sizes.collect(), expected)
 
 
+def test_leakage_audit_finds_the_train_rows_near_each_held_out_one(spark, awkward_data):
+    split = sampling.stratified_split(spark, awkward_data).toPandas()
+    rows = stated("usable_rows", awkward_data).df().merge(split[["obs_id", "split"]])
+    train, expected = rows[rows.split == "train"], []
+    for (station, name), held_out in rows[rows.split != "train"].groupby(["station", "split"]):
+        learnt_days = train[train.station == station].obs_date
+        apart = np.array([(learnt_days - day).abs().min().days for day in held_out.obs_date])
+        expected.append((station, name, len(apart), int(sum(apart == 0)), int(sum(apart <= 1))))
+    assert_same_rows(sampling.split_leakage_audit(spark, awkward_data).collect(), expected)
+
+
 def test_matrix_is_fitted_without_its_test_rows(spark, awkward_data, tmp_path):
     matrix = build_training_matrix(spark, awkward_data, str(tmp_path))
     split = sampling.stratified_split(spark, awkward_data)
@@ -73,7 +85,9 @@ def test_approximate_neighbours_are_nearly_as_near(spark, medium_data):
     assert np.mean(near <= exact[:, 4:] + 1e-9) > 0.85 and near.sum() < 1.02 * exact.sum()
 
 
-def test_oversampling_keeps_real_rows_and_interpolates(spark, awkward_data, standardized, true_neighbours):
+def test_oversampling_keeps_real_rows_and_interpolates(
+    spark, awkward_data, standardized, true_neighbours
+):
     rows = sampling.oversample_minority(spark, awkward_data).collect()
     features = dict(zip(standardized.index, standardized[list(FEATURES)].to_numpy(), strict=True))
     pairs = {(base_id, neighbour_id) for base_id, _, neighbour_id, _ in true_neighbours}
@@ -91,4 +105,5 @@ def test_oversampling_keeps_real_rows_and_interpolates(spark, awkward_data, stan
 def test_approximate_medians_cover_the_same_groups(spark, awkward_data):
     exact = stated("fit_median_tiers", awkward_data).fetchall()
     approximate = approx_median_tiers(spark, awkward_data).collect()
-    assert_same_rows(*([(*row[:-1], row[-1] is None) for row in rows] for rows in (approximate, exact)))
+    groups = ([(*row[:-1], row[-1] is None) for row in rows] for rows in (approximate, exact))
+    assert_same_rows(*groups)

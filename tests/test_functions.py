@@ -28,7 +28,8 @@ def test_directions_and_months_lie_on_a_circle(spark):
 
 
 def test_unknown_texts_and_missing_dates_encode_as_null(spark):
-    changes = {"wind_gust_dir": "CALM", "wind_dir_9am": "n", "wind_dir_3pm": "", "rain_today": "yes"}
+    changes = {"wind_gust_dir": "CALM", "wind_dir_9am": "n", "wind_dir_3pm": ""}
+    changes["rain_today"] = "yes"
     assert list(encoded(spark, day=None, **changes).values())[-9:] == [None] * 9
 
 
@@ -39,7 +40,8 @@ def test_missing_texts_are_encodable_but_unknown_ones_are_not(spark):
         report(3, rain_today="No "),
         report(4, day=None),
     ]
-    assert [row.obs_id for row in reports_table(spark, reports).where(is_encodable()).collect()] == [1]
+    encodable = reports_table(spark, reports).where(is_encodable())
+    assert [row.obs_id for row in encodable.collect()] == [1]
 
 
 def test_rounding_scales_in_binary_and_breaks_ties_to_even(spark):

@@ -25,7 +25,7 @@ def test_prepared_rows_are_stored_and_reported(spark, awkward_data, tmp_path, ca
     assert f"prepared {pq.read_table(tmp_path).num_rows} rows" in caplog.text
 
 
-def test_merged_table_equals_a_rebuild_and_merging_again_changes_nothing(spark, awkward_data, tmp_path):
+def test_merge_equals_a_rebuild_and_merging_again_changes_nothing(spark, awkward_data, tmp_path):
     late_reports.merge_late_observations(spark, awkward_data, str(tmp_path))
     table = late_reports.training_table(spark, str(tmp_path))
     assert_matches_definition(table.read(), "prepare_training_rows", awkward_data)

@@ -20,7 +20,8 @@ def table(spark):
 
 
 def test_small_table_is_broadcast(rows, table):
-    assert "Exchange hashpartitioning" not in physical_plan(Lookup.measure(table, ["key"]).join(rows))
+    joined = Lookup.measure(table, ["key"]).join(rows)
+    assert "Exchange hashpartitioning" not in physical_plan(joined)
 
 
 def test_size_counts_long_texts(table):
@@ -38,6 +39,7 @@ def test_large_table_gives_the_rows_of_a_plain_join(as_if_huge, rows, table, how
 
 def test_hot_and_null_keys_spread_over_tasks(as_if_huge, spark, rows, table):
     with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = Lookup.measure(table, ["key"]).join(rows).withColumn("task", F.spark_partition_id())
+        joined = Lookup.measure(table, ["key"]).join(rows)
+        joined = joined.withColumn("task", F.spark_partition_id())
         tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
     assert tasks["1"] > 3 and tasks[None] > 3 and tasks["2"] == 1

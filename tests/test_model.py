@@ -66,6 +66,13 @@ def test_forecasting_names_an_absent_reading(spark, model):
         model.forecast(reports_table(spark, [report(1)]).drop("cloud_3pm"))
 
 
+def test_forecasting_leaves_all_other_columns_alone(spark, model):
+    own = {name: F.lit("mine") for name in ("features", "rain_prob", "a.`b")}
+    reports = reports_table(spark, [report(1)]).withColumns(own)
+    forecast = model.forecast(reports).first()
+    assert forecast[:-3] == reports.first() and None not in forecast[-3:]
+
+
 def test_label_is_decided_before_rounding(spark, model):
     reports = reports_table(spark, [report(1)])
     probability = model.predictor.predict(reports).first().rain_prob
@@ -83,8 +90,10 @@ def test_saving_twice_and_loading_gives_the_same_forecasts(spark, small_data, mo
     requests = read_requests(spark, small_data)
     loaded = store.forecaster(store.latest_version())
     assert_same_rows(loaded.forecast(requests).collect(), model.forecast(requests).collect())
-    for table in ("station_fills", "fallback_fills", "model_scaler", "model_layers", "model_config"):
-        written, given = (spark.read.parquet(f"{at}/{table}.parquet") for at in (tmp_path, small_data))
+    tables = ("station_fills", "fallback_fills", "model_scaler", "model_layers", "model_config")
+    for table in tables:
+        written = spark.read.parquet(f"{tmp_path}/{table}.parquet")
+        given = spark.read.parquet(f"{small_data}/{table}.parquet")
         assert written.dtypes == given.dtypes
 
     with pytest.raises(FileExistsError):

@@ -96,7 +96,8 @@ def test_whole_table_steps_follow_adam_on_numeric_gradients(as_if_huge, spark, o
         parameters = parameters - 0.01 * move
         losses.append(loss_of(network, parameters))
     tuned, found = descend(packed(spark, TARGETS[output], np.float64), network, 3, 0.01)
-    assert found == pytest.approx(losses) and tuned.parameters() == pytest.approx(parameters, abs=1e-5)
+    assert found == pytest.approx(losses)
+    assert tuned.parameters() == pytest.approx(parameters, abs=1e-5)
 
 
 @pytest.mark.parametrize("output", [RELU, SIGMOID])

@@ -6,7 +6,12 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from rainmorrow.operators.ordered import Cuts, sorted_and_numbered, with_next_row, with_running_total
+from rainmorrow.operators.ordered import (
+    Cuts,
+    sorted_and_numbered,
+    with_next_row,
+    with_running_total,
+)
 from tests.support import assert_same_rows
 
 SCHEMA = "name string, day int, id bigint"

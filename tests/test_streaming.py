@@ -60,7 +60,7 @@ def test_shuffled_arrival_and_a_crash_change_nothing(spark, awkward_data, tmp_pa
         chosen.write.parquet(str(tmp_path / table / str(half)))
 
     def fresh_job() -> StreamJob:
-        streams = [read_inbox(spark, str(tmp_path / table), types) for table, types in tables.items()]
+        streams = [read_inbox(spark, f"{tmp_path}/{table}", tables[table]) for table in tables]
         return BUILDERS[name](*streams, str(tmp_path / "job"), ModelStore(spark, awkward_data))
 
     deliver("score_requests", 0)
@@ -87,7 +87,8 @@ def test_repeated_upload_batch_doubles_nothing(spark, awkward_data, tmp_path):
 
 
 def test_classifier_learns_from_no_batch_twice(spark, awkward_data, tmp_path):
-    saved, stations = ModelStore(spark, awkward_data).predictor(), study_stations(spark, awkward_data)
+    saved = ModelStore(spark, awkward_data).predictor()
+    stations = study_stations(spark, awkward_data)
 
     def run(folder: str, crash: bool) -> list:
         feed = observation_feed(spark, awkward_data, 2)

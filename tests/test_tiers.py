@@ -49,7 +49,8 @@ def groups_of(rows: list[tuple]) -> dict[tuple, list[tuple]]:
 def expected_tiers(rows: list[tuple]) -> list[tuple]:
     expected = []
     for key, members in groups_of(rows).items():
-        *numbers, words = ([v for v in column if v is not None] for column in zip(*members, strict=True))
+        columns = zip(*members, strict=True)
+        *numbers, words = ([value for value in column if value is not None] for column in columns)
         figures = [len(members)]
         for values in numbers:
             figures += [statistics.median(values) if values else None, len(values)]

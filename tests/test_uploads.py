@@ -27,9 +27,9 @@ def split_text(text: str | None) -> tuple[list[list[str]], bool]:
     def records_of(body: str) -> list[list[str]]:
         # The csv module would end a record at a lone carriage return, which is data here.
         lines = io.StringIO(re.sub("\r(?!\n)", "\1", body), newline="")
-        return [[cell.replace("\1", "\r") for cell in cells] for cells in csv.reader(lines) if cells]
+        return [[cell.replace("\1", "\r") for cell in row] for row in csv.reader(lines) if row]
 
-    body = (text or "").removeprefix("﻿")
+    body = (text or "").removeprefix("\ufeff")
     return records_of(body), records_of(body + "\nend")[-1] != ["end"]
 
 
@@ -39,7 +39,8 @@ def read_cell(cell: str, kind: str):
     try:
         if kind == "date":
             return datetime.date.fromisoformat(cell) if len(cell) == 10 else None
-        return None if re.search("[^-+.eE0-9 ]", cell) else {"int": int, "double": float}[kind](cell)
+        convert = {"int": int, "double": float}[kind]
+        return None if re.search("[^-+.eE0-9 ]", cell) else convert(cell)
     except ValueError:
         return None
 
@@ -95,7 +96,7 @@ def forecasts(spark, data, files) -> list:
 def test_splitting_agrees_with_the_csv_module_on_random_text(spark):
     # Made-up gibberish, and one very long quoted cell.
     chance = random.Random(11)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "a", " ", "﻿", " "]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "a", " ", "\ufeff", " "]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(4_000)]
     texts.append('x,"' + 'ab""\n,' * 15_000 + '"')
     records = csv_text.split_records(F.col("text"))
@@ -117,7 +118,8 @@ def test_records_are_parsed_and_malformed_ones_quarantined(spark, data, files, t
 
 
 def test_every_file_gets_its_verdict(spark, data, files):
-    assert_same_rows(jobs.validate_uploads(spark, data).collect(), [verdict for _, verdict in files])
+    expected = [verdict for _, verdict in files]
+    assert_same_rows(jobs.validate_uploads(spark, data).collect(), expected)
 
 
 def test_accepted_files_are_scored_and_the_rest_set_aside(spark, data, files, forecasts, tmp_path):
@@ -127,7 +129,8 @@ def test_accepted_files_are_scored_and_the_rest_set_aside(spark, data, files, fo
     extras = [cell for row in written for cell in json.loads(row["extra_columns"] or "[]")]
     assert any(cell["name"] == "Remarks" and cell.get("value") for cell in extras)
     rejected = spark.read.parquet(f"{tmp_path}/quarantine.parquet").select("file_id", "status")
-    assert_same_rows(rejected.collect(), [verdict[:2] for _, verdict in files if verdict[1] != "ok"])
+    expected = [verdict[:2] for _, verdict in files if verdict[1] != "ok"]
+    assert_same_rows(rejected.collect(), expected)
 
 
 def test_stream_keeps_a_ledger_of_every_file(spark, data, files, forecasts):
