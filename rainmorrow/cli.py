@@ -1,16 +1,18 @@
 """Train a model, score reports with it, or run any other job by name."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rainmorrow.jobs import JOBS
 from rainmorrow.model.forecaster import Forecaster
 from rainmorrow.model.store import NEXT_VERSION, ModelStore
 from rainmorrow.network.learning import FULL_SCHEDULE, Schedule
 from rainmorrow.operators.neighbours import APPROXIMATE, EXACT
+from rainmorrow.plans.inputs import SavedModel
 from rainmorrow.plans.scoring.requests import score_file
 from rainmorrow.plans.scoring.uploads import score_uploads
 from rainmorrow.plans.training.whole_model import train_model
@@ -38,15 +40,19 @@ def _parser() -> argparse.ArgumentParser:
     chosen.add_argument("--stations", nargs="+", help="stations to train on (default: all)")
     chosen.add_argument("--station-table", help="Parquet table whose station column lists them")
     train.add_argument("--version", default=NEXT_VERSION)
-    train.add_argument("--epochs", type=int, default=FULL_SCHEDULE.epochs)
-    train.add_argument("--seed", type=int, default=FULL_SCHEDULE.seed)
-    train.add_argument("--approximate", action="store_true", help="oversample by near neighbours")
+    train.add_argument("--progress", help="folder of states from which a stopped run goes on")
+    _add_schedule_options(train, FULL_SCHEDULE)
+    _add_search_option(train)
     train.set_defaults(command=_train)
 
     score = commands.add_parser("score", help="forecast a table or CSV file of reports")
     score.add_argument("source", help="reports: a Parquet table or headered CSV")
     score.set_defaults(command=_score)
 
+    uploads = commands.add_parser("score-uploads", help="forecast CSV files with differing headers")
+    uploads.add_argument("source", help="a folder of CSV files, or a table ending in .parquet")
+    uploads.set_defaults(command=_score_uploads)
+
     for reading in (train, score):
         reading.add_argument(
             "--single-line",
@@ -54,27 +60,55 @@ def _parser() -> argparse.ArgumentParser:
             action="store_false",
             help="no CSV cell holds a line break, so a large file can be split among tasks",
         )
-
-    uploads = commands.add_parser("score-uploads", help="forecast CSV files with differing headers")
-    uploads.add_argument("source", help="a folder of CSV files, or a table ending in .parquet")
-    uploads.set_defaults(command=_score_uploads)
-
     for scoring in (score, uploads):
         scoring.add_argument("output", help="folder to write to; earlier output is replaced")
-        scoring.add_argument("--model", required=True, help="folder of saved models")
-        scoring.add_argument("--version", help="model version (default: the latest)")
+        _add_model_options(scoring, required=True)
 
     run = commands.add_parser("run", help="run a job on a folder of tables")
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        named = jobs.add_parser(name, help=summary, description=job.__doc__)
-        named.add_argument("data", help="folder of Parquet tables")
-        named.add_argument("--result", help="write the result here as Parquet, and do not show it")
-        named.set_defaults(command=_run, job=job)
+        _add_job_options(jobs.add_parser(name, help=summary, description=job.__doc__), job)
     return parser
 
 
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Offer options for those of the common parameters that the job has."""
+    parameters = inspect.signature(job).parameters
+    parser.add_argument("data", help="folder of Parquet tables")
+    parser.add_argument("--result", help="write the result here as Parquet, and do not show it")
+    if "output" in parameters:
+        parser.add_argument("--output", help="folder for what the job stores")
+    if "saved" in parameters:
+        _add_model_options(parser, required=False)
+    if "schedule" in parameters:
+        _add_schedule_options(parser, parameters["schedule"].default)
+    if "search" in parameters:
+        _add_search_option(parser)
+    parser.set_defaults(command=_run, job=job)
+
+
+def _add_model_options(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument("--model", required=required, help="folder of saved models")
+    parser.add_argument("--version", help="model version (default: that folder's latest)")
+
+
+def _add_schedule_options(parser: argparse.ArgumentParser, default: Schedule) -> None:
+    parser.add_argument("--epochs", type=int, default=default.epochs)
+    parser.add_argument("--seed", type=int, default=default.seed)
+
+
+def _add_search_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--approximate",
+        dest="search",
+        action="store_const",
+        const=APPROXIMATE,
+        default=EXACT,
+        help="use near neighbours instead of the nearest, for a very large rarer class",
+    )
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     stations = None
     if options.stations:
@@ -87,17 +121,21 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.history,
         options.model,
         stations,
-        options.version,
-        Schedule(epochs=options.epochs, seed=options.seed),
-        APPROXIMATE if options.approximate else EXACT,
-        options.multiline,
+        version=options.version,
+        schedule=Schedule(epochs=options.epochs, seed=options.seed),
+        search=options.search,
+        multiline=options.multiline,
+        progress=options.progress,
     )
     summary.show(vertical=True)
 
 
 def _load_model(spark: SparkSession, options: argparse.Namespace) -> Forecaster:
-    store = ModelStore(spark, options.model)
-    return store.forecaster(options.version or store.latest_version())
+    return ModelStore(spark, options.model).forecaster(_version(spark, options))
+
+
+def _version(spark: SparkSession, options: argparse.Namespace) -> str:
+    return options.version or ModelStore(spark, options.model).latest_version()
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,7 +152,12 @@ def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = options.job(spark, options.data)
+    settings = {name: getattr(options, name) for name in ("output", "search") if name in options}
+    if "epochs" in options:
+        settings["schedule"] = Schedule(epochs=options.epochs, seed=options.seed)
+    if "model" in options and (options.model or options.version):
+        settings["saved"] = SavedModel(_version(spark, options), options.model)
+    result = options.job(spark, options.data, **settings)
     if options.result:
         write_table(result, options.result)
     else:

@@ -1,19 +1,21 @@
 """The steps from usable rows to trained networks, shared by every job that trains."""
 
+import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rainmorrow.functions.metrics import mean_absolute_error, mean_squared_error
-from rainmorrow.model.forecaster import Predictor
+from rainmorrow.model.forecaster import CLASSIFIER, REGRESSOR, Predictor
 from rainmorrow.model.preprocessor import Preprocessor
 from rainmorrow.network.dense import RELU, SIGMOID, Network
 from rainmorrow.network.inference import outputs
 from rainmorrow.network.learning import Schedule
 from rainmorrow.network.shards import Shards
+from rainmorrow.network.state_log import StateLog
 from rainmorrow.network.training import train
 from rainmorrow.operators.curves import best_threshold
 from rainmorrow.operators.neighbours import EXACT, Search
@@ -89,19 +91,27 @@ class TrainingSet:
         keys = ["is_synthetic", "row_id"]
         return Shards.pack(balanced, keys, "rained", 2 * balance.majority_rows, np.float32)
 
-    def train_regressor(self, schedule: Schedule) -> Network:
-        return train(self.shards("rainfall_tomorrow"), initial_regressor(schedule.seed), schedule)
+    def train_regressor(self, schedule: Schedule, progress: str | None = None) -> Network:
+        shards, initial = self.shards("rainfall_tomorrow"), initial_regressor(schedule.seed)
+        return self._train(shards, initial, schedule, progress)
 
-    def train_classifier(self, schedule: Schedule, search: Search = EXACT) -> Network:
-        balanced = self.balanced_shards(schedule.seed, search)
-        return train(balanced, initial_classifier(schedule.seed), schedule)
+    def train_classifier(
+        self, schedule: Schedule, search: Search = EXACT, progress: str | None = None
+    ) -> Network:
+        shards = self.balanced_shards(schedule.seed, search)
+        return self._train(shards, initial_classifier(schedule.seed), schedule, progress)
 
-    def train_predictor(self, schedule: Schedule, search: Search = EXACT) -> Predictor:
-        """Train both networks side by side."""
+    def train_predictor(
+        self, schedule: Schedule, search: Search = EXACT, progress: str | None = None
+    ) -> Predictor:
+        """Train both networks side by side.
+
+        With a ``progress`` folder, a stopped run goes on from its last merge.
+        """
         networks = run_together(
             self.rows.sparkSession,
-            lambda: self.train_regressor(schedule),
-            lambda: self.train_classifier(schedule, search),
+            lambda: self.train_regressor(schedule, progress),
+            lambda: self.train_classifier(schedule, search, progress),
         )
         return Predictor(self.preprocessor, *networks)
 
@@ -120,6 +130,24 @@ class TrainingSet:
         )
         return errors.collect()[0]
 
+    def _train(
+        self, shards: Shards, initial: Network, schedule: Schedule, progress: str | None
+    ) -> Network:
+        if progress is None:
+            return train(shards, initial, schedule)
+        name = CLASSIFIER if initial.is_classifier else REGRESSOR
+        folder = f"{progress}/{name}-{self._fingerprint(schedule)}"
+        return StateLog(self.rows.sparkSession, folder).train(shards, initial, schedule)
+
+    def _fingerprint(self, schedule: Schedule) -> str:
+        """Keeps a run from taking up the states of one with other rows or settings."""
+        totals = sorted(self.totals)
+        sums = [group.rainfall for group in totals]
+        sums += [scale.feature_scale for scale in self.preprocessor.scaler.scales]
+        # The last digits of a sum depend on the order in which tasks finish.
+        traits = [group.row_count for group in totals], [f"{value:.8g}" for value in sums]
+        return f"{zlib.crc32(repr((traits, replace(schedule, epochs=1))).encode()):08x}"
+
 
 def with_output(rows: DataFrame, network: Network, name: str) -> DataFrame:
     """Add a network's output for ``features`` under ``name``."""

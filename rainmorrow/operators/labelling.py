@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from rainmorrow.functions.encoding import encode_flag, is_encodable
 from rainmorrow.functions.values import present_count
 from rainmorrow.operators.lookup import Lookup
-from rainmorrow.operators.ordered import with_next_row
+from rainmorrow.operators.ordered import Cuts, with_next_row
 from rainmorrow.schema import READINGS
-from rainmorrow.workspace import materialize
+from rainmorrow.workspace import checkpoint
 
 # A row is too sparse to keep with fewer than half of these values, rounded down.
 COUNTED_VALUES = (
@@ -49,9 +49,14 @@ def station_list(stations: DataFrame) -> Lookup:
     return Lookup.measure(names.withColumn("listed", F.lit(True)), ["station"])
 
 
-def with_next_report(reports: DataFrame) -> DataFrame:
+def series_cuts(history: DataFrame) -> Cuts:
+    """Where to divide long series. The cuts also serve for any part of the history."""
+    return Cuts.balancing(history, ["station"], _SERIES_ORDER)
+
+
+def with_next_report(reports: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """Add ``next_obs_id``, ``next_date`` and ``rainfall_tomorrow`` of the station's next report."""
-    return with_next_row(reports, ["station"], _SERIES_ORDER, _FROM_NEXT_REPORT)
+    return with_next_row(reports, ["station"], _SERIES_ORDER, _FROM_NEXT_REPORT, cuts)
 
 
 def with_checks(reports: DataFrame) -> DataFrame:
@@ -62,9 +67,9 @@ def with_checks(reports: DataFrame) -> DataFrame:
     return with_month(reports).withColumns(checks)
 
 
-def label(reports: DataFrame) -> DataFrame:
+def label(reports: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """Check and link the reports. Checking first keeps unneeded readings out of the shuffle."""
-    return with_next_report(with_checks(reports))
+    return with_next_report(with_checks(reports), cuts)
 
 
 def is_sparse() -> Column:
@@ -85,9 +90,9 @@ def rained() -> Column:
     return encode_flag(F.col("rain_tomorrow"))
 
 
-def prepare(labelled: DataFrame) -> DataFrame:
-    """The rows of ``label`` that have both targets and are not too sparse."""
-    return labelled.where(is_prepared())
+def prepare(reports: DataFrame, cuts: Cuts | None = None) -> DataFrame:
+    """Label the reports, and keep those that have both targets and are not too sparse."""
+    return label(reports, cuts).where(is_prepared())
 
 
 def keep_usable(prepared: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ def relink(history: DataFrame, arrivals: DataFrame) -> DataFrame:
         arrivals.withColumn("_new", F.lit(True))
     )
     taken = {**_FROM_NEXT_REPORT, "_next_is_new": "_new"}
-    linked = with_next_row(materialize(merged), ["station"], _SERIES_ORDER, taken)
+    linked = with_next_row(checkpoint(merged), ["station"], _SERIES_ORDER, taken)
     return linked.where("_new OR _next_is_new").drop("_new", "_next_is_new")
 
 

@@ -24,7 +24,7 @@ from rainmorrow.session import task_count
 MIN_ROWS_PER_RANGE = 4_096
 RANGES_PER_TASK = 4
 MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 16
+SAMPLES_PER_RANGE = 32
 
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -39,8 +39,19 @@ class Cuts:
 
     columns: Sequence[str]
     # The keys as JSON values, and the type of an array of them.
-    keys: list[dict]
-    kind: ArrayType
+    keys: Sequence[dict] = ()
+    kind: ArrayType | None = None
+
+    @classmethod
+    def balancing(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Cuts":
+        """Cuts that give every task a few ranges, or none if no group is larger than a range."""
+        sizes = rows.groupBy(*group).count().selectExpr("sum(count)", "max(count)")
+        row_count, largest = (size or 0 for size in sizes.collect()[0])
+        ranges = min(RANGES_PER_TASK * task_count(rows.sparkSession), MAX_RANGES)
+        if largest <= max(row_count / ranges, 2 * MIN_ROWS_PER_RANGE):
+            return cls([*group, *order])
+        ranges = min(ranges, row_count // MIN_ROWS_PER_RANGE)
+        return cls.sample(rows, [*group, *order], row_count, ranges)
 
     @classmethod
     def sample(
@@ -77,32 +88,41 @@ class Cuts:
             placed = placed.withColumn(name, 2 * F.col(name) + next_bit)
         return placed.drop("_key")
 
+    def deal(self, placed: DataFrame, name: str) -> DataFrame:
+        """Deal the ranges out to the tasks in turn, which is more even than hashing them."""
+        tasks = min(task_count(placed.sparkSession), len(self.keys) + 1)
+        return placed.repartitionById(tasks, name)
+
     def opens(self, range_no: Column) -> Column:
         """Whether a row is the very one at which its range was cut."""
         return _sort_key(self.columns).eqNullSafe(F.get(self._constant(self.keys), range_no - 1))
 
-    def _constant(self, keys: list[dict]) -> Column:
+    def _constant(self, keys: Sequence[dict]) -> Column:
         return json_constant(json.dumps(keys), self.kind)
 
 
 def with_next_row(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], taken: Mapping[str, str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    taken: Mapping[str, str],
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add values of the group's following row; ``taken`` maps each new column to its source.
 
     ``order`` must not tie within a group. A group's last row gets nulls, and so does a row with
-    a null in ``group``, which belongs to none.
+    a null in ``group``, which belongs to none. With ``cuts`` made beforehand, for instance from
+    the table that the rows were picked from, the rows are read only once.
     """
-    cuts = _balanced_cuts(rows, group, order)
-    if cuts is None:
+    cuts = cuts or Cuts.balancing(rows, group, order)
+    if not cuts.keys:
         placed = rows.withColumns({"_copy_no": F.lit(0), "_range": F.lit(0)})
     else:
         # A copy of the row at each cut ends the range before, whose last row needs to see it.
         own = F.col("_own_range")
         homes = F.when(cuts.opens(own), F.array(own, own - 1)).otherwise(F.array(own))
-        placed = cuts.place(rows, "_own_range").select(
-            "*", F.posexplode_outer(homes).alias("_copy_no", "_range")
-        )
+        copies = F.posexplode_outer(homes).alias("_copy_no", "_range")
+        placed = cuts.deal(cuts.place(rows, "_own_range").select("*", copies), "_range")
     series = Window.partitionBy(*group, "_range").orderBy(*map(F.asc_nulls_last, order))
     grouped = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in group))
     following = {
@@ -120,14 +140,14 @@ def with_running_total(
     The weight must not be null. Nulls in ``group`` are values like any other, and rows that tie
     in ``order`` are added up in no particular order.
     """
-    cuts = _balanced_cuts(rows, group, order)
-    placed = cuts.place(rows, "_range") if cuts else rows.withColumn("_range", F.lit(0))
+    cuts = Cuts.balancing(rows, group, order)
+    placed = cuts.place(rows, "_range")
     piece = Window.partitionBy(*group, "_range")
     so_far = piece.orderBy(*map(F.asc_nulls_last, order)).rowsBetween(Window.unboundedPreceding, 0)
     within_pieces = placed.withColumns(
         {"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(piece)}
     )
-    if cuts is None:
+    if not cuts.keys:
         return within_pieces.drop("_range")
 
     # A struct is never null, so it joins even where a group column is.
@@ -159,10 +179,9 @@ def with_running_total(
 
 def sorted_and_numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort all rows across partitions and number them from 1, in a single shuffle of the rows."""
-    cuts = _balanced_cuts(rows, [], order)
-    ranges = len(cuts.keys) + 1 if cuts else 1
-    placed = cuts.place(rows, "_range") if cuts else rows.withColumn("_range", F.lit(0))
-    sizes = dict(placed.groupBy("_range").count().collect()) if cuts else {}
+    cuts = Cuts.balancing(rows, [], order)
+    ranges, placed = len(cuts.keys) + 1, cuts.place(rows, "_range")
+    sizes = dict(placed.groupBy("_range").count().collect()) if cuts.keys else {}
     offsets = list(accumulate((sizes.get(number, 0) for number in range(ranges)), initial=0))
     within_range = Window.partitionBy("_range").orderBy(*map(F.asc_nulls_last, order))
     offset = F.get(json_constant(str(offsets), "array<bigint>"), "_range")
@@ -174,17 +193,6 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[str], name: str) -> Dat
     )
 
 
-def _balanced_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Cuts that give every task a few ranges, or None if no group exceeds a task's fair share."""
-    sizes = rows.groupBy(*group).count().selectExpr("sum(count)", "max(count)")
-    row_count, largest = (size or 0 for size in sizes.collect()[0])
-    tasks = task_count(rows.sparkSession)
-    if largest <= max(row_count / tasks, 2 * MIN_ROWS_PER_RANGE):
-        return None
-    ranges = min(RANGES_PER_TASK * tasks, MAX_RANGES, row_count // MIN_ROWS_PER_RANGE)
-    return Cuts.sample(rows, [*group, *order], row_count, ranges)
-
-
 def _sort_key(columns: Sequence[str]) -> Column:
     """One comparable value that orders like ``columns`` with nulls last."""
     fields = (

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from rainmorrow.functions import metrics
 from rainmorrow.operators import curves
 from rainmorrow.plans.evaluation.predictions import predict_history, predictions_and_threshold
+from rainmorrow.plans.inputs import CURRENT, SavedModel
 from rainmorrow.workspace import materialize
 
 CALIBRATION_BINS = 10
 
 
-def classifier_metrics(spark: SparkSession, data: str) -> DataFrame:
+def classifier_metrics(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Log loss and accuracy, and the confusion counts and F1 at the saved threshold."""
-    predictions, threshold = predictions_and_threshold(spark, data)
+    predictions, threshold = predictions_and_threshold(spark, data, saved)
     rained, probability = F.col("rained"), F.col("rain_prob")
     counts = metrics.confusion_counts(rained, probability >= threshold)
     return predictions.agg(
@@ -25,28 +26,27 @@ def classifier_metrics(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def roc_curve_auc(spark: SparkSession, data: str) -> DataFrame:
+def roc_curve_auc(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """The ROC curve at 200 thresholds, with the area under it on every row."""
-    curve = curves.roc_curve(_counts_at_every_threshold(spark, data, curves.ROC_GRID))
+    counts = _counts_at_every_threshold(predict_history(spark, data, saved), curves.ROC_GRID)
+    curve = curves.roc_curve(counts)
     return curve.select("threshold_no", "threshold", "tp", "fp", "tpr", "fpr", "auc")
 
 
-def tune_threshold(spark: SparkSession, data: str) -> DataFrame:
+def tune_threshold(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """F1 at 100 candidate thresholds, with the best one marked."""
-    curve = curves.f1_curve(_counts_at_every_threshold(spark, data, curves.F1_GRID))
+    counts = _counts_at_every_threshold(predict_history(spark, data, saved), curves.F1_GRID)
+    curve = curves.f1_curve(counts)
     return curve.select("threshold_no", "threshold", "tp", "fp", "fn", "f1", "is_best")
 
 
-def _counts_at_every_threshold(
-    spark: SparkSession, data: str, grid: curves.ThresholdGrid
-) -> DataFrame:
-    counts = curves.count_by_threshold(predict_history(spark, data), grid)
-    return curves.with_empty_thresholds(counts, grid)
+def _counts_at_every_threshold(predictions: DataFrame, grid: curves.ThresholdGrid) -> DataFrame:
+    return curves.with_empty_thresholds(curves.count_by_threshold(predictions, grid), grid)
 
 
-def station_thresholds(spark: SparkSession, data: str) -> DataFrame:
+def station_thresholds(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Each station's best threshold and its F1, beside the F1 of the saved threshold."""
-    predictions, threshold = predictions_and_threshold(spark, data)
+    predictions, threshold = predictions_and_threshold(spark, data, saved)
     saved = metrics.confusion_counts(F.col("rained"), F.col("rain_prob") >= threshold)
     threshold_no = curves.F1_GRID.last_cleared(F.col("rain_prob")).alias("threshold_no")
     counts = predictions.groupBy("station", threshold_no).agg(
@@ -65,13 +65,13 @@ def station_thresholds(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def calibration_table(spark: SparkSession, data: str) -> DataFrame:
+def calibration_table(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Forecast probabilities beside how often it really rained, in ten bins.
 
     A classifier that learnt from balanced classes overstates rain; this shows by how much.
     """
     bin_no = f"int(least(floor(rain_prob * {CALIBRATION_BINS}), {CALIBRATION_BINS - 1})) AS bin_no"
-    binned = predict_history(spark, data).selectExpr(bin_no, "rain_prob", "rained")
+    binned = predict_history(spark, data, saved).selectExpr(bin_no, "rain_prob", "rained")
     # One row of nulls per bin keeps the empty bins in the result.
     every_bin = spark.range(CALIBRATION_BINS, numPartitions=1).selectExpr("int(id) AS bin_no")
     return (
@@ -86,9 +86,11 @@ def calibration_table(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def approx_auc_by_station(spark: SparkSession, data: str, tolerance: float = 0.005) -> DataFrame:
+def approx_auc_by_station(
+    spark: SparkSession, data: str, tolerance: float = 0.005, saved: SavedModel = CURRENT
+) -> DataFrame:
     """How often a rainy day outranks a dry one, at each station and, under null, at all."""
-    predictions = materialize(predict_history(spark, data).select("station", "rained", "rain_prob"))
+    predictions = predict_history(spark, data, saved).select("station", "rained", "rain_prob")
     scopes = "explode(array(struct(station), struct(string(NULL) AS station))) AS scope"
-    areas = curves.rank_area(predictions.selectExpr("*", scopes), ["scope"], tolerance)
+    areas = curves.rank_area(materialize(predictions).selectExpr("*", scopes), ["scope"], tolerance)
     return areas.select("scope.station", "rain_rows", "dry_rows", "auc")

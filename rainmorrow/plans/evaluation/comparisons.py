@@ -12,7 +12,7 @@ from rainmorrow.network.diagnostics import errors_by_muted_feature
 from rainmorrow.operators.labelling import with_month
 from rainmorrow.operators.tiers import GROUP_KEYS, aggregate_by_tier
 from rainmorrow.plans.evaluation.predictions import predictions_and_threshold
-from rainmorrow.plans.inputs import rows_and_model, usable_rows
+from rainmorrow.plans.inputs import CURRENT, SavedModel, usable_rows
 from rainmorrow.schema import READINGS
 from rainmorrow.session import run_together
 
@@ -30,20 +30,24 @@ def _scorecard(threshold: Column | float) -> list[Column]:
     ]
 
 
-def station_month_scorecard(spark: SparkSession, data: str) -> DataFrame:
+def station_month_scorecard(
+    spark: SparkSession, data: str, saved: SavedModel = CURRENT
+) -> DataFrame:
     """Where and when the saved model is weak: metrics by station and month, month and overall."""
-    predictions, threshold = predictions_and_threshold(spark, data)
+    predictions, threshold = predictions_and_threshold(spark, data, saved)
     return aggregate_by_tier(with_month(predictions), *_scorecard(threshold)).select(
         "tier", *GROUP_KEYS, "row_count", "mse", "mae", "log_loss", "accuracy", "f1"
     )
 
 
-def error_by_filled_readings(spark: SparkSession, data: str) -> DataFrame:
+def error_by_filled_readings(
+    spark: SparkSession, data: str, saved: SavedModel = CURRENT
+) -> DataFrame:
     """The saved model's metrics by how many of a row's readings had to be filled.
 
     Scoring accepts a request however empty it is; this shows how far to trust such a forecast.
     """
-    usable, model = rows_and_model(spark, data, usable_rows, ModelStore.forecaster)
+    usable, model = saved.load_with(spark, data, usable_rows, ModelStore.forecaster)
     filled_count = len(READINGS) - present_count(READINGS)
     return (
         model.predictor.predict(usable)
@@ -53,18 +57,22 @@ def error_by_filled_readings(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def compare_model_versions(spark: SparkSession, data: str) -> DataFrame:
+def compare_model_versions(
+    spark: SparkSession, data: str, saved: SavedModel | None = None
+) -> DataFrame:
     """Every saved model's metrics on the rows that all of them can predict.
 
     ``only_right`` counts the rows that a version alone labels correctly. The versions are applied
-    one after another to the same rows, so comparing them needs no join.
+    one after another to the same rows, so comparing them needs no join. A model ``saved``
+    elsewhere joins the comparison, in place of any of the same version.
     """
-    store = ModelStore(spark, data)
-    versions = store.versions()
+    versions = {version: SavedModel(version) for version in ModelStore(spark, data).versions()}
+    if saved:
+        versions[saved.version] = saved
     rows, *models = run_together(
         spark,
         lambda: usable_rows(spark, data),
-        *(partial(store.forecaster, version) for version in versions),
+        *(partial(model.load, spark, data, ModelStore.forecaster) for model in versions.values()),
     )
     verdicts = [f"verdict_{place}" for place in range(len(versions))]
     for column, version, model in zip(verdicts, versions, models, strict=True):
@@ -90,9 +98,9 @@ def compare_model_versions(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, data: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Both networks' errors with each feature held at its mean, beside their errors as they are."""
-    usable, model = rows_and_model(spark, data, usable_rows, ModelStore.predictor)
+    usable, model = saved.load_with(spark, data, usable_rows, ModelStore.predictor)
     rows = model.preprocessor.transform_complete(usable)
     feature = F.get(F.lit(model.preprocessor.scaler.feature_names), "place")
     return errors_by_muted_feature(rows, model.regressor, model.classifier).select(

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainmorrow.model.forecaster import Predictor
 from rainmorrow.model.store import ModelStore
-from rainmorrow.plans.inputs import rows_and_model, usable_rows
+from rainmorrow.plans.inputs import CURRENT, SavedModel, usable_rows
 
 
-def predict_history(spark: SparkSession, data: str) -> DataFrame:
+def predict_history(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Both networks' outputs for every usable row whose features the saved model can complete."""
-    return _predict(*rows_and_model(spark, data, usable_rows, ModelStore.predictor))
+    return _predict(*saved.load_with(spark, data, usable_rows, ModelStore.predictor))
 
 
-def predictions_and_threshold(spark: SparkSession, data: str) -> tuple[DataFrame, float]:
+def predictions_and_threshold(
+    spark: SparkSession, data: str, saved: SavedModel = CURRENT
+) -> tuple[DataFrame, float]:
     """``predict_history`` and the saved model's threshold."""
-    usable, model = rows_and_model(spark, data, usable_rows, ModelStore.forecaster)
+    usable, model = saved.load_with(spark, data, usable_rows, ModelStore.forecaster)
     return _predict(usable, model.predictor), model.threshold
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainmorrow.plans.evaluation.predictions import predict_history
+from rainmorrow.plans.inputs import CURRENT, SavedModel
 
 # A sketched percentile is off by at most one part in this many of the rows.
 _SKETCH_ACCURACY = 5_000
 
 
-def regression_metrics(spark: SparkSession, data: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Squared, absolute and signed error over all rows, and over rainy and dry days apart."""
 
     def segment(name: str, belongs: str) -> Column:
@@ -24,17 +25,21 @@ def regression_metrics(spark: SparkSession, data: str) -> DataFrame:
     segments = F.array(
         segment("all", "true"), segment("rain", "rained = 1"), segment("dry", "rained = 0")
     )
-    return predict_history(spark, data).agg(segments.alias("segments")).select(F.inline("segments"))
+    totals = predict_history(spark, data, saved).agg(segments.alias("segments"))
+    return totals.select(F.inline("segments"))
 
 
 def approx_error_quantiles(
-    spark: SparkSession, data: str, percentiles: Sequence[int] = (50, 90, 99)
+    spark: SparkSession,
+    data: str,
+    percentiles: Sequence[int] = (50, 90, 99),
+    saved: SavedModel = CURRENT,
 ) -> DataFrame:
     """Typical and extreme absolute errors by month, which a mean hides on a long-tailed target."""
     error = F.expr("abs(predicted_mm - rainfall_tomorrow)")
     shares = [percentile / 100 for percentile in percentiles]
     return (
-        predict_history(spark, data)
+        predict_history(spark, data, saved)
         .groupBy(F.month("obs_date").alias("month_no"))
         .agg(
             F.count("*").alias("row_count"),
@@ -46,10 +51,12 @@ def approx_error_quantiles(
     )
 
 
-def skill_against_baselines(spark: SparkSession, data: str) -> DataFrame:
+def skill_against_baselines(
+    spark: SparkSession, data: str, saved: SavedModel = CURRENT
+) -> DataFrame:
     """Per station, the network's error beside that of "always dry" and of the mean so far."""
     days = (
-        predict_history(spark, data)
+        predict_history(spark, data, saved)
         .withColumnRenamed("rainfall_tomorrow", "rain")
         .groupBy("station", "obs_date")
         .agg(

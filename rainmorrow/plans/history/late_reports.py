@@ -8,6 +8,7 @@ from rainmorrow.operators import labelling
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.plans.inputs import study_stations
 from rainmorrow.schema import READING_TYPES, ddl
+from rainmorrow.session import run_together
 from rainmorrow.sources.commits import KeyedTable
 from rainmorrow.sources.tables import read_observations
 from rainmorrow.workspace import output_folder
@@ -45,9 +46,15 @@ def merge_late_observations(spark: SparkSession, data: str, output: str | None =
     reports, stations = read_observations(spark, data), study_stations(spark, data)
     punctual, late = reports.where(~is_late()), reports.where(is_late())
     table = training_table(spark, output_folder(spark, output, "training_table"))
-    linked = stations.join(labelling.label(punctual), "left_semi")
-    table.commit(0, labelling.prepare(linked))
-    table.commit(1, training_changes(punctual, late, stations))
+
+    def store_punctual() -> None:
+        listed = stations.join(punctual, "left_semi")
+        table.commit(0, labelling.prepare(listed, labelling.series_cuts(reports)))
+
+    _, changes = run_together(
+        spark, store_punctual, lambda: training_changes(punctual, late, stations)
+    )
+    table.commit(1, changes)
 
     old = table.read(before=1).selectExpr(
         "obs_id", "station AS old_station", "rainfall_tomorrow AS old_target"

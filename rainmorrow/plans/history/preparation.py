@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rainmorrow.operators import labelling
-from rainmorrow.plans.inputs import linked_history, prepared_rows, study_stations, usable_rows
+from rainmorrow.plans.inputs import prepared_rows, study_stations, usable_rows
 from rainmorrow.schema import RAINY_DAY_MM
+from rainmorrow.session import run_together
 from rainmorrow.sources.tables import read_observations, write_table
 from rainmorrow.workspace import output_folder
 
@@ -46,7 +47,11 @@ def prepare_training_rows(spark: SparkSession, data: str, output: str | None = N
 
 def preparation_funnel(spark: SparkSession, data: str) -> DataFrame:
     """Count each station's reports by the first thing that keeps them out of training."""
-    linked, stations = linked_history(spark, data)
+    linked, stations = run_together(
+        spark,
+        lambda: labelling.label(read_observations(spark, data)),
+        lambda: study_stations(spark, data),
+    )
     fate = (
         F.when(labelling.is_sparse(), "sparse")
         .when(~labelling.has_both_targets(), "unlabelled")

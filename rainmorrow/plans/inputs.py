@@ -1,39 +1,34 @@
 """The starting points that many jobs share."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainmorrow.model.fitting import TRAINING_COLUMNS, TrainingSet
-from rainmorrow.model.store import ModelStore
-from rainmorrow.operators.labelling import keep_usable, label, prepare, station_list
+from rainmorrow.model.store import CURRENT_VERSION, PREVIOUS_VERSION, ModelStore
+from rainmorrow.operators.labelling import keep_usable, prepare, series_cuts, station_list
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.session import run_together
 from rainmorrow.sources.tables import read_observations, read_study_stations
 from rainmorrow.workspace import materialize
 
 Rows, Piece = TypeVar("Rows"), TypeVar("Piece")
+Loader = Callable[[ModelStore, str], Piece]
 
 
 def study_stations(spark: SparkSession, data: str) -> Lookup:
     return station_list(read_study_stations(spark, data))
 
 
-def linked_history(spark: SparkSession, data: str) -> tuple[DataFrame, Lookup]:
-    """Every report, checked and linked to its station's next one, and the study stations."""
-    linked, stations = run_together(
-        spark,
-        lambda: label(read_observations(spark, data)),
-        lambda: study_stations(spark, data),
+def prepared_rows(spark: SparkSession, data: str, listed: bool = True) -> DataFrame:
+    """The labelled reports that are not too sparse, of the study stations or of all others."""
+    history = read_observations(spark, data)
+    cuts, stations = run_together(
+        spark, lambda: series_cuts(history), lambda: study_stations(spark, data)
     )
-    return linked, stations
-
-
-def prepared_rows(spark: SparkSession, data: str) -> DataFrame:
-    """The labelled reports of the study stations that are not too sparse."""
-    linked, stations = linked_history(spark, data)
-    return prepare(stations.join(linked, "left_semi"))
+    return prepare(stations.join(history, "left_semi" if listed else "left_anti"), cuts)
 
 
 def usable_rows(spark: SparkSession, data: str) -> DataFrame:
@@ -50,14 +45,29 @@ def training_set(spark: SparkSession, data: str, seed: int) -> TrainingSet:
     return TrainingSet.split_at_random(stored_usable_rows(spark, data), seed)
 
 
-def rows_and_model(
-    spark: SparkSession,
-    data: str,
-    read: Callable[[SparkSession, str], Rows],
-    load: Callable[[ModelStore], Piece],
-) -> tuple[Rows, Piece]:
-    """Open some rows and load a piece of the saved model at the same time."""
-    rows, piece = run_together(
-        spark, lambda: read(spark, data), lambda: load(ModelStore(spark, data))
-    )
-    return rows, piece
+@dataclass(frozen=True)
+class SavedModel:
+    """The model that a job uses. Without a ``folder``, it lies among the job's own tables."""
+
+    version: str = CURRENT_VERSION
+    folder: str | None = None
+
+    def load(self, spark: SparkSession, data: str, piece: Loader[Piece]) -> Piece:
+        """Load the part of the model that a method of ``ModelStore`` gives."""
+        return piece(ModelStore(spark, self.folder or data), self.version)
+
+    def load_with(
+        self,
+        spark: SparkSession,
+        data: str,
+        read: Callable[[SparkSession, str], Rows],
+        piece: Loader[Piece],
+    ) -> tuple[Rows, Piece]:
+        """Open some rows and ``load`` at the same time."""
+        rows, loaded = run_together(
+            spark, lambda: read(spark, data), lambda: self.load(spark, data, piece)
+        )
+        return rows, loaded
+
+
+PREVIOUS, CURRENT = SavedModel(PREVIOUS_VERSION), SavedModel(CURRENT_VERSION)

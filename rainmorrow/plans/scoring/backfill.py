@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rainmorrow.model.forecaster import Forecaster
-from rainmorrow.model.store import CURRENT_VERSION, PREVIOUS_VERSION, ModelStore
+from rainmorrow.model.store import ModelStore
+from rainmorrow.plans.inputs import CURRENT, PREVIOUS, SavedModel
 from rainmorrow.schema import FORECAST_TYPES, FORECASTS, ddl
 from rainmorrow.session import run_together
 from rainmorrow.sources.commits import CommitLog, KeyedTable
@@ -70,24 +71,20 @@ class ForecastArchive:
 
 
 def rescore_after_model_change(
-    spark: SparkSession,
-    data: str,
-    old_version: str = PREVIOUS_VERSION,
-    new_version: str = CURRENT_VERSION,
+    spark: SparkSession, data: str, saved: SavedModel = CURRENT, previous: SavedModel = PREVIOUS
 ) -> DataFrame:
     """Backfill an archive of old forecasts, stopping and resuming halfway; show what changed."""
-    store = ModelStore(spark, data)
     requests, old_model, new_model = run_together(
         spark,
         lambda: read_requests(spark, data),
-        lambda: store.forecaster(old_version),
-        lambda: store.forecaster(new_version),
+        lambda: previous.load(spark, data, ModelStore.forecaster),
+        lambda: saved.load(spark, data, ModelStore.forecaster),
     )
     folder = output_folder(spark, None, "forecast_archive")
     archive = ForecastArchive(spark, folder)
-    archive.store(requests, old_model, old_version)
-    list(islice(archive.backfill(requests, new_model, new_version), PORTIONS // 2))
-    list(ForecastArchive(spark, folder).backfill(requests, new_model, new_version))
+    archive.store(requests, old_model, previous.version)
+    list(islice(archive.backfill(requests, new_model, saved.version), PORTIONS // 2))
+    list(ForecastArchive(spark, folder).backfill(requests, new_model, saved.version))
 
     old_names = {name: name.replace("pred_", "old_") for name in FORECASTS}
     old = archive.table.read(before=1).withColumnsRenamed(old_names).drop("model_version")

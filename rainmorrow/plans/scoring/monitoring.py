@@ -9,7 +9,7 @@ from rainmorrow.model.store import ModelStore
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.operators.tiers import TIERS
 from rainmorrow.operators.verification import STATION_DAY, deciding_reports, outcome
-from rainmorrow.plans.inputs import rows_and_model
+from rainmorrow.plans.inputs import CURRENT, SavedModel
 from rainmorrow.schema import NO, RAINY_DAY_MM, READINGS, YES
 from rainmorrow.session import run_together
 from rainmorrow.sources.tables import read_observations, read_requests
@@ -36,9 +36,9 @@ def unscorable_requests(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def fill_tier_usage(spark: SparkSession, data: str) -> DataFrame:
+def fill_tier_usage(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """For each reading, how many requests bring it and how many get it from each tier of fills."""
-    requests, fills = rows_and_model(spark, data, read_requests, ModelStore.fills)
+    requests, fills = saved.load_with(spark, data, read_requests, ModelStore.fills)
     usages = []
     for name in READINGS:
         # The rows that have a value once none, one, two and all three tiers have been tried.
@@ -56,9 +56,9 @@ def fill_tier_usage(spark: SparkSession, data: str) -> DataFrame:
     return totals.select(F.inline("usages"))
 
 
-def feature_drift(spark: SparkSession, data: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Mean and deviation of each scaled feature by month; in training they were 0 and 1."""
-    requests, preprocessor = rows_and_model(spark, data, read_requests, ModelStore.preprocessor)
+    requests, preprocessor = saved.load_with(spark, data, read_requests, ModelStore.preprocessor)
     dated = requests.where("obs_date IS NOT NULL")
     return (
         preprocessor.transform(dated)
@@ -77,17 +77,17 @@ def feature_drift(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def issued_forecasts(spark: SparkSession, data: str) -> DataFrame:
+def issued_forecasts(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """The saved model's forecast for each distinct request."""
-    requests, model = rows_and_model(spark, data, read_requests, ModelStore.forecaster)
+    requests, model = saved.load_with(spark, data, read_requests, ModelStore.forecaster)
     return model.forecast_once(requests)
 
 
-def forecast_disagreement(spark: SparkSession, data: str) -> DataFrame:
+def forecast_disagreement(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Per station, the forecasts whose label and amount of rain contradict each other."""
     label, is_wet = F.col("pred_rain"), F.col("pred_rainfall_mm") > RAINY_DAY_MM
     return (
-        issued_forecasts(spark, data)
+        issued_forecasts(spark, data, saved)
         .groupBy("station")
         .agg(
             F.count("*").alias("request_count"),
@@ -99,7 +99,7 @@ def forecast_disagreement(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def verify_forecasts(spark: SparkSession, data: str) -> DataFrame:
+def verify_forecasts(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Check each forecast against the rain that its station reported for the next calendar day."""
 
     def observed_rainfall() -> Lookup:
@@ -111,7 +111,7 @@ def verify_forecasts(spark: SparkSession, data: str) -> DataFrame:
         return Lookup.store(observed, STATION_DAY)
 
     observed, forecasts = run_together(
-        spark, observed_rainfall, lambda: issued_forecasts(spark, data)
+        spark, observed_rainfall, lambda: issued_forecasts(spark, data, saved)
     )
     return observed.join(forecasts).select(
         "request_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainmorrow.model.forecaster import Forecaster
 from rainmorrow.model.store import ModelStore
 from rainmorrow.operators.lookup import Lookup
-from rainmorrow.plans.inputs import rows_and_model
+from rainmorrow.plans.inputs import CURRENT, SavedModel
 from rainmorrow.schema import FORECAST_HEADERS, FORECASTS
 from rainmorrow.session import run_together
 from rainmorrow.sources.csv_files import HEADER_OF_COLUMN, write_csv
@@ -61,9 +61,11 @@ def score_uploads(uploads: DataFrame, output: str, model: Forecaster) -> DataFra
     return scored.forecasts.select("file_id", "record_no", *FORECASTS)
 
 
-def score_uploaded_files(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def score_uploaded_files(
+    spark: SparkSession, data: str, output: str | None = None, saved: SavedModel = CURRENT
+) -> DataFrame:
     """Score the uploads table with the saved model, setting broken files aside."""
-    uploads, model = rows_and_model(spark, data, read_uploads, ModelStore.forecaster)
+    uploads, model = saved.load_with(spark, data, read_uploads, ModelStore.forecaster)
     return score_uploads(uploads, output_folder(spark, output, "scored_uploads"), model)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainmorrow.model.forecaster import Forecaster
 from rainmorrow.model.store import ModelStore
-from rainmorrow.plans.inputs import rows_and_model
+from rainmorrow.plans.inputs import CURRENT, SavedModel
 from rainmorrow.plans.scoring.uploads import ScoredUploads
 from rainmorrow.schema import FORECAST_TYPES, READINGS, UPLOAD_TYPES, YES, ddl
 from rainmorrow.session import run_together
@@ -120,22 +120,24 @@ class UploadScorer(StreamJob):
         return self._ledger.read().drop("commit_no")
 
 
-def stream_score_requests(spark: SparkSession, data: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Replay the requests through ``RequestScorer``: one forecast per distinct request."""
-    feed, model = rows_and_model(spark, data, request_feed, ModelStore.forecaster)
+    feed, model = saved.load_with(spark, data, request_feed, ModelStore.forecaster)
     folder = output_folder(spark, None, "request_stream")
     return replay(RequestScorer(feed.stream, folder, model), feed)
 
 
-def stream_current_forecasts(spark: SparkSession, data: str) -> DataFrame:
+def stream_current_forecasts(
+    spark: SparkSession, data: str, saved: SavedModel = CURRENT
+) -> DataFrame:
     """Replay the requests through ``CurrentForecasts``: one forecast per station and day."""
-    feed, model = rows_and_model(spark, data, request_feed, ModelStore.forecaster)
+    feed, model = saved.load_with(spark, data, request_feed, ModelStore.forecaster)
     folder = output_folder(spark, None, "current_forecasts")
     return replay(CurrentForecasts(feed.stream, folder, model), feed)
 
 
-def stream_score_uploads(spark: SparkSession, data: str) -> DataFrame:
+def stream_score_uploads(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Replay the uploads through ``UploadScorer``: a ledger of what became of each file."""
-    feed, model = rows_and_model(spark, data, upload_feed, ModelStore.forecaster)
+    feed, model = saved.load_with(spark, data, upload_feed, ModelStore.forecaster)
     folder = output_folder(spark, None, "upload_stream")
     return replay(UploadScorer(feed.stream, folder, model), feed)

@@ -16,12 +16,12 @@ from rainmorrow.network.training import TrainingState, train_epochs
 from rainmorrow.operators import labelling
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.operators.tiers import GROUP_KEYS, TierStatistics
-from rainmorrow.plans.inputs import study_stations
+from rainmorrow.plans.inputs import CURRENT, SavedModel, study_stations
 from rainmorrow.schema import NUMERIC_READINGS, READING_TYPES, TEXT_READINGS, ddl
 from rainmorrow.session import run_together
 from rainmorrow.sources.commits import CommitLog, KeyedTable, RollingTable
 from rainmorrow.streaming.base import StreamJob
-from rainmorrow.streaming.replay import observation_feed, replay
+from rainmorrow.streaming.replay import observation_feed, rainfall_feed, replay
 from rainmorrow.workspace import checkpoint, output_folder
 
 LEARNING_DELIVERIES = 5
@@ -132,7 +132,7 @@ class OnlineClassifier(StreamJob):
 
 def stream_next_rainfall_target(spark: SparkSession, data: str) -> DataFrame:
     """Replay the history through ``TargetLabeller``: the label of every report that has one."""
-    feed = observation_feed(spark, data)
+    feed = rainfall_feed(spark, data)
     return replay(TargetLabeller(feed.stream, output_folder(spark, None, "label_stream")), feed)
 
 
@@ -142,13 +142,15 @@ def stream_refresh_fills(spark: SparkSession, data: str) -> DataFrame:
     return replay(FillRefresher(feed.stream, output_folder(spark, None, "fill_stream")), feed)
 
 
-def stream_update_classifier(spark: SparkSession, data: str) -> DataFrame:
+def stream_update_classifier(
+    spark: SparkSession, data: str, saved: SavedModel = CURRENT
+) -> DataFrame:
     """Replay the history through ``OnlineClassifier``: each probability before learning from it."""
-    feed, saved, stations = run_together(
+    feed, model, stations = run_together(
         spark,
         lambda: observation_feed(spark, data, LEARNING_DELIVERIES),
-        ModelStore(spark, data).predictor,
+        lambda: saved.load(spark, data, ModelStore.predictor),
         lambda: study_stations(spark, data),
     )
     folder = output_folder(spark, None, "online_classifier")
-    return replay(OnlineClassifier(feed.stream, folder, saved, stations), feed)
+    return replay(OnlineClassifier(feed.stream, folder, model, stations), feed)

@@ -11,11 +11,12 @@ from rainmorrow.model.forecaster import Forecaster
 from rainmorrow.model.store import ModelStore
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.operators.verification import STATION_DAY, deciding_reports, outcome
+from rainmorrow.plans.inputs import CURRENT, SavedModel
 from rainmorrow.schema import READINGS, ddl
 from rainmorrow.session import run_together
 from rainmorrow.sources.commits import KeyedTable, RollingTable
 from rainmorrow.streaming.base import StreamJob
-from rainmorrow.streaming.replay import observation_feed, replay, request_feed
+from rainmorrow.streaming.replay import rainfall_feed, replay, request_feed
 from rainmorrow.workspace import output_folder
 
 # The column that counts each outcome of a forecast.
@@ -180,22 +181,22 @@ def _on_days_concerned(batch: DataFrame) -> Column:
     return F.col("obs_date").between(first, last) | F.isnull("obs_date")
 
 
-def stream_input_monitor(spark: SparkSession, data: str) -> DataFrame:
+def stream_input_monitor(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Replay the requests through ``InputMonitor``: the input's health on each day of arrival."""
-    feed, known_stations = run_together(
-        spark, lambda: request_feed(spark, data), ModelStore(spark, data).known_stations
-    )
+    feed, known_stations = saved.load_with(spark, data, request_feed, ModelStore.known_stations)
     folder = output_folder(spark, None, "input_monitor")
     return replay(InputMonitor(feed.stream, folder, known_stations), feed)
 
 
-def stream_verify_forecasts(spark: SparkSession, data: str) -> DataFrame:
+def stream_verify_forecasts(
+    spark: SparkSession, data: str, saved: SavedModel = CURRENT
+) -> DataFrame:
     """Replay requests and history through ``ForecastVerifier``: each station's outcomes."""
     requests, observations, model = run_together(
         spark,
         lambda: request_feed(spark, data),
-        lambda: observation_feed(spark, data),
-        ModelStore(spark, data).forecaster,
+        lambda: rainfall_feed(spark, data),
+        lambda: saved.load(spark, data, ModelStore.forecaster),
     )
     folder = output_folder(spark, None, "verification_stream")
     verifier = ForecastVerifier(requests.stream, observations.stream, folder, model)

@@ -49,6 +49,13 @@ def observation_feed(spark: SparkSession, data: str, deliveries: int = DELIVERIE
     return Feed.of(read_observations(spark, data), OBSERVATION_TYPES, deliveries)
 
 
+def rainfall_feed(spark: SparkSession, data: str, deliveries: int = DELIVERIES) -> Feed:
+    """The reports with no reading but their rainfall."""
+    names = ("obs_id", "received_at", "obs_date", "station", "rainfall")
+    types = {name: OBSERVATION_TYPES[name] for name in names}
+    return Feed.of(read_observations(spark, data), types, deliveries)
+
+
 def request_feed(spark: SparkSession, data: str, deliveries: int = DELIVERIES) -> Feed:
     return Feed.of(read_requests(spark, data), REQUEST_TYPES, deliveries)
 

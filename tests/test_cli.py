@@ -4,9 +4,10 @@ import pytest
 
 from rainmorrow.cli import main
 from rainmorrow.jobs import JOBS
+from rainmorrow.model.store import ModelStore
 from rainmorrow.sources.csv_files import write_history_csv
 from rainmorrow.sources.tables import read_observations
-from tests.support import read_csv_folder
+from tests.support import read_csv_folder, stated
 
 
 def test_train_from_csv_then_score_files(spark, awkward_data, tmp_path):
@@ -30,6 +31,15 @@ def test_any_job_runs_by_name(spark, awkward_data, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 20
 
 
+def test_job_takes_a_model_from_another_folder(spark, awkward_data, tmp_path):
+    model, result = str(tmp_path / "model"), str(tmp_path / "result")
+    ModelStore(spark, model).save("mine", ModelStore(spark, awkward_data).forecaster("v1"))
+    main(["run", "classifier_metrics", awkward_data, "--model", model, "--result", result])
+    errors = stated("history_errors", awkward_data).filter("model_version = 'v1'")
+    (expected,) = errors.aggregate("count(*), avg(loss)").fetchall()
+    assert spark.read.parquet(result).first()[:2] == pytest.approx(expected)
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
