@@ -22,6 +22,8 @@ from rainmorrow.functions.values import json_constant
 from rainmorrow.session import task_count
 
 MIN_ROWS_PER_RANGE = 4_096
+# A task gets through this many rows in less time than it takes to find and apply cuts.
+QUICK_ROWS = 100_000
 RANGES_PER_TASK = 4
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 32
@@ -44,11 +46,13 @@ class Cuts:
 
     @classmethod
     def balancing(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Cuts":
-        """Cuts that give every task a few ranges, or none if no group is larger than a range."""
+        """Cuts that give every task a few ranges, or none if no group would hold a task up."""
         sizes = rows.groupBy(*group).count().selectExpr("sum(count)", "max(count)")
         row_count, largest = (size or 0 for size in sizes.collect()[0])
-        ranges = min(RANGES_PER_TASK * task_count(rows.sparkSession), MAX_RANGES)
-        if largest <= max(row_count / ranges, 2 * MIN_ROWS_PER_RANGE):
+        tasks = task_count(rows.sparkSession)
+        ranges = min(RANGES_PER_TASK * tasks, MAX_RANGES)
+        fits_a_range = largest <= max(row_count / ranges, 2 * MIN_ROWS_PER_RANGE)
+        if fits_a_range or largest <= min(row_count / tasks, QUICK_ROWS):
             return cls([*group, *order])
         ranges = min(ranges, row_count // MIN_ROWS_PER_RANGE)
         return cls.sample(rows, [*group, *order], row_count, ranges)
@@ -64,7 +68,7 @@ class Cuts:
     ) -> "Cuts":
         """Cut the order of ``columns`` into ``ranges`` parts of similar size."""
         share = min(1.0, ranges * samples_per_range / max(row_count, 1))
-        sample = rows.select(_sort_key(columns).alias("key")).sample(share, seed=0)
+        sample = rows.select(_sort_key(columns).alias("key")).sample(fraction=share, seed=0)
         evenly_spaced = (
             f"transform(array_repeat(0, {ranges - 1}),"
             f" (_, n) -> get(keys, int((n + 1L) * size(keys) DIV {ranges})))"

@@ -105,8 +105,15 @@ class KeyedTable(RollingTable):
     Keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, is_deleted boolean")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        cluster_by: str | None = None,
+    ):
+        super().__init__(spark, path, f"{schema}, is_deleted boolean", cluster_by)
         self._keys = list(keys)
 
     def commit(self, number: int, rows: DataFrame) -> None:
@@ -126,6 +133,10 @@ class KeyedTable(RollingTable):
             rows = (self._condense(changes) if len(later) > 1 else changes).unionByName(untouched)
         return rows.where("NOT is_deleted").drop("is_deleted", "added_in", "commit_no")
 
+    def every_version(self, before: int | None = None) -> DataFrame:
+        """The current rows and some outdated ones: a plain scan, into which filters are pushed."""
+        return super().read(before)
+
     def _condense(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("added_in"))
         aged = rows.withColumn("_age", F.row_number().over(newest_first))

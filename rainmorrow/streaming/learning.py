@@ -31,24 +31,40 @@ class TargetLabeller(StreamJob):
     """Keeps every report's next rainfall in the table ``labels``.
 
     A report may come any time late. It gets its own label and corrects that of the report before.
+    Each station's last report has no label yet, and is kept in the table ``waiting``.
     """
 
     def __init__(self, observations: DataFrame, folder: str):
         reports = observations.select("obs_id", "station", "obs_date", "rainfall")
         super().__init__(reports.dropna(subset="station"), folder)
-        report = "obs_id bigint, station string, obs_date date"
-        label = f"{report}, next_obs_id bigint, rainfall_tomorrow double"
-        self._reports = RollingTable(self.spark, f"{folder}/reports", f"{report}, rainfall double")
-        self._labels = KeyedTable(self.spark, f"{folder}/labels", label, ["obs_id"])
+        report = "obs_id bigint, station string, obs_date date, rainfall double"
+        label = f"{report}, next_obs_id bigint, next_date date, rainfall_tomorrow double"
+        self._labels = KeyedTable(self.spark, f"{folder}/labels", label, ["obs_id"], "next_date")
+        self._waiting = KeyedTable(self.spark, f"{folder}/waiting", report, ["station"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._reports.commit(batch_id, batch)
-        history, arrivals = self._reports.read(before=batch_id), self._reports.added_in(batch_id)
-        affected = labelling.relink(history, arrivals)
-        self._labels.commit(batch_id, affected.where("next_obs_id IS NOT NULL"))
+        history = checkpoint(self._possible_neighbours(batch, batch_id))
+        affected = checkpoint(labelling.relink(history, batch))
+        run_together(
+            self.spark,
+            lambda: self._labels.commit(batch_id, affected.where("next_obs_id IS NOT NULL")),
+            lambda: self._waiting.commit(batch_id, affected.where("next_obs_id IS NULL")),
+        )
+
+    def _possible_neighbours(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored reports, but for those whose next one lies before the batch's first day.
+
+        An outdated label can only let one more true report through, so none is sorted out.
+        """
+        day_no = batch.agg(F.min(F.unix_date("obs_date"))).collect()[0][0]
+        first_day = F.date_from_unix_date(F.lit(day_no))
+        is_open = (F.col("next_date") >= first_day) | F.isnull("next_date")
+        labelled = self._labels.every_version(before=batch_id).where(is_open)
+        waiting = self._waiting.read(before=batch_id)
+        return labelled.select(*batch.columns).distinct().unionByName(waiting)
 
     def result(self) -> DataFrame:
-        return self._labels.read()
+        return self._labels.read().drop("rainfall", "next_date")
 
 
 class FillRefresher(StreamJob):

@@ -66,6 +66,7 @@ def test_cuts_split_even_a_single_hot_day_evenly(spark):
     cuts = Cuts.sample(table, ["name", "day", "id"], 40_000, ranges=20)
     sizes = [row["count"] for row in cuts.place(table, "part").groupBy("part").count().collect()]
     assert len(sizes) == 20 and max(sizes) < 2 * 40_000 / 20
+    assert Cuts.sample(table, ["name", "day", "id"], 40_000, ranges=20) == cuts
 
 
 def test_no_rows_give_no_rows(spark):

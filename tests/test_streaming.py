@@ -1,5 +1,8 @@
 """Streams reach the same result in any order of arrival, and when a batch has to be repeated."""
 
+from dataclasses import replace
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from rainmorrow.sources.tables import table_path
 from rainmorrow.streaming import forecasting, learning, monitoring
 from rainmorrow.streaming.base import StreamJob, read_inbox
 from rainmorrow.streaming.replay import observation_feed, replay, upload_feed
-from tests.support import assert_matches_definition, assert_same_rows
+from tests.support import assert_matches_definition, assert_same_rows, report, reports_table
 
 BUILDERS = {
     "stream_score_requests": lambda requests, reports, folder, store: forecasting.RequestScorer(
@@ -74,6 +77,45 @@ def test_shuffled_arrival_and_a_crash_change_nothing(spark, awkward_data, tmp_pa
     assert_matches_definition(restarted.result(), name, awkward_data)
 
 
+def test_labeller_finds_neighbours_far_outside_the_days_of_a_batch(as_if_huge, spark, tmp_path):
+    deliveries = [
+        [report(1, day=2), report(2, day=3), report(3, day=30), report(4, "Bexley", day=1)],
+        [report(5, day=20), report(6, "Bexley", day=25)],
+        [report(9, day=None), report(10, None)],
+        [report(8, day=None), report(7, day=31)],
+        [report(11, day=1), report(0, day=20)],
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = learning.TargetLabeller(read_inbox(spark, str(inbox), OBSERVATION_TYPES), str(tmp_path))
+    for number, reports in enumerate(deliveries):
+        reports_table(spark, reports).write.parquet(f"{inbox}/{number}")
+        job.catch_up()
+    expected = [*pairwise([11, 1, 2, 0, 5, 3, 7, 8, 9]), (4, 6)]
+    assert_same_rows(job.result().select("obs_id", "next_obs_id").collect(), expected)
+
+
+def test_verifier_revises_an_outcome_from_a_batch_of_one_report(spark, small_data, tmp_path):
+    types = {"requests": REQUEST_TYPES, "reports": OBSERVATION_TYPES}
+    for inbox in types:
+        (tmp_path / inbox).mkdir()
+    streams = [read_inbox(spark, f"{tmp_path}/{inbox}", types[inbox]) for inbox in types]
+    always_rain = replace(ModelStore(spark, small_data).forecaster(), threshold=0.0)
+    job = monitoring.ForecastVerifier(*streams, f"{tmp_path}/job", always_rain)
+
+    def counts_after(inbox: str, row: dict) -> tuple[int, ...]:
+        rows = reports_table(spark, [row]).withColumn("request_id", F.col("obs_id"))
+        rows.write.mode("append").parquet(f"{tmp_path}/{inbox}")
+        job.catch_up()
+        return job.result().select("unscored", "unverified", "hits", "false_alarms").first()
+
+    assert counts_after("requests", report(1, day=None)) == (1, 0, 0, 0)
+    assert counts_after("requests", report(2, day=5)) == (1, 1, 0, 0)
+    assert counts_after("reports", report(1, day=6, rainfall=9.0)) == (1, 0, 1, 0)
+    assert counts_after("reports", report(2, day=6, rainfall=0.0)) == (1, 0, 0, 1)
+    assert counts_after("requests", report(1, day=None)) == (1, 0, 0, 1)
+
+
 def test_repeated_upload_batch_doubles_nothing(spark, awkward_data, tmp_path):
     feed, model = upload_feed(spark, awkward_data, 1), ModelStore(spark, awkward_data).forecaster()
     job = forecasting.UploadScorer(feed.stream, str(tmp_path), model)
