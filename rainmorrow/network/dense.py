@@ -44,7 +44,11 @@ class Network:
 
     @classmethod
     def initial(cls, widths: Sequence[int], output_activation: str, seed: int) -> "Network":
-        """Glorot-uniform weights and zero biases, with ReLU after each hidden layer."""
+        """Glorot-uniform weights and zero biases, with ReLU after each hidden layer.
+
+        An output ReLU that starts at 0 for all rows gets no gradient and never recovers. So if it
+        is off for most standardized inputs, its weights take the other, equally likely, sign.
+        """
         random = np.random.default_rng(seed)
         activations = [RELU] * (len(widths) - 2) + [output_activation]
         layers = []
@@ -52,6 +56,9 @@ class Network:
             limit = np.sqrt(6 / (inputs + units))
             weights = random.uniform(-limit, limit, (inputs, units))
             layers.append(Layer(weights, np.zeros(units), activation))
+        typical_inputs = random.standard_normal((TILE_ROWS, widths[0]))
+        if np.median(cls(tuple(layers)).predict(typical_inputs)) == 0:
+            layers[-1] = layers[-1]._replace(weights=-layers[-1].weights)
         return cls(tuple(layers))
 
     @classmethod

@@ -32,11 +32,13 @@ class CommitLog:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The complete commits in order, optionally only those below ``before``."""
+    def has(self, number: int) -> bool:
+        return filesystem.exists(self.spark, f"{self._folder(number)}/{_MARKER}")
+
+    def numbers(self) -> list[int]:
+        """The complete commits in order."""
         markers = filesystem.glob(self.spark, f"{self._folder('*')}/{_MARKER}")
-        numbers = (int(marker.split("/")[-2].split("=")[1]) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(int(marker.split("/")[-2].split("=")[1]) for marker in markers)
 
     def write(self, number: int, rows: DataFrame) -> None:
         write_output(rows.selectExpr(*self.columns), self._folder(number), "parquet")
@@ -91,11 +93,18 @@ class RollingTable:
         return rows
 
     def _live(self, before: int | None) -> list[int]:
-        """The commits that no later one has taken in, newest first."""
-        live: list[int] = []
-        for number in reversed(self._log.numbers(before)):
-            if not live or number <= live[-1] - _span(live[-1]):
+        """The commits that no later one has taken in, newest first.
+
+        Counting back from ``before`` spares a running job the listing of all that it ever wrote.
+        """
+        live = []
+        number = max(self._log.numbers(), default=-1) if before is None else before - 1
+        while number >= 0:
+            if self._log.has(number):
                 live.append(number)
+                number -= _span(number)
+            else:
+                number -= 1
         return live
 
 

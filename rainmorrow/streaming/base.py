@@ -10,9 +10,14 @@ from rainmorrow.schema import ddl
 from rainmorrow.sources.tables import conform
 
 
-def read_inbox(spark: SparkSession, inbox: str, types: Mapping[str, str]) -> DataFrame:
-    """The Parquet files that appear anywhere below ``inbox``, under a declared schema."""
-    reader = spark.readStream.schema(ddl(types)).option("recursiveFileLookup", True)
+def read_inbox(
+    spark: SparkSession, inbox: str, types: Mapping[str, str], **options: int | str
+) -> DataFrame:
+    """The Parquet files that appear anywhere below ``inbox``, under a declared schema.
+
+    ``options`` go to Spark's file source, such as ``maxBytesPerTrigger`` to bound a batch.
+    """
+    reader = spark.readStream.schema(ddl(types)).options(recursiveFileLookup=True, **options)
     # By default Spark would ignore a file that is a week older than the newest one.
     return conform(reader.option("maxFileAge", "36500d").parquet(inbox), types, inbox)
 

@@ -64,6 +64,12 @@ def test_equal_rows_get_identical_outputs_wherever_they_stand():
     assert network.predict(np.tile(rows, (143, 1))).tolist() == alone * 143
 
 
+def test_no_seed_starts_a_regressor_that_is_off_for_most_rows():
+    rows = np.random.default_rng(1).normal(size=(2_000, 25))
+    for seed in range(100):
+        assert np.mean(Network.initial([25, 64, 32, 1], RELU, seed).predict(rows) > 0) > 0.4
+
+
 def test_first_adam_step_moves_by_the_learning_rate():
     optimizer = Adam.starting_at(np.zeros(3))
     optimizer.step(np.array([4.0, -0.01, 0.0]), learning_rate=0.001)
