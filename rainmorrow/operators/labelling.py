@@ -50,7 +50,7 @@ def station_list(stations: DataFrame) -> Lookup:
 
 
 def series_cuts(history: DataFrame) -> Cuts:
-    """Where to divide long series. The cuts also serve for any part of the history."""
+    """Where to divide long series. The cuts also serve for any choice of whole stations."""
     return Cuts.balancing(history, ["station"], _SERIES_ORDER)
 
 

@@ -115,8 +115,8 @@ def with_next_row(
     """Add values of the group's following row; ``taken`` maps each new column to its source.
 
     ``order`` must not tie within a group. A group's last row gets nulls, and so does a row with
-    a null in ``group``, which belongs to none. With ``cuts`` made beforehand, for instance from
-    the table that the rows were picked from, the rows are read only once.
+    a null in ``group``, which belongs to none. With ``cuts`` made beforehand the rows are read
+    only once. Since then only whole groups may have been dropped, as a cut needs its own row.
     """
     cuts = cuts or Cuts.balancing(rows, group, order)
     if not cuts.keys:

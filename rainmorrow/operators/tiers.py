@@ -24,6 +24,8 @@ GROUP_KEYS = ("station", "month_no")
 # The most rows of one station-month that are ever gathered in one place.
 GATHER_LIMIT = 10_000
 
+_SKETCH_SALTS = 256
+
 
 @dataclass(frozen=True)
 class TierStatistics:
@@ -59,15 +61,30 @@ class TierStatistics:
         return self._gathered().unionByName(self._counted(crowded_rows, [STATION_MONTH]))
 
     def sketched(self, rank_error: float) -> DataFrame:
-        """``all_tiers`` for numbers, with a quantile sketch in place of a group's value counts."""
-        aggregates = [F.count("*").alias("row_count")]
+        """``all_tiers`` for numbers, with a quantile sketch in place of a group's value counts.
+
+        Every value enters one KLL sketch (Karnin et al., 2016), and higher tiers merge sketches.
+        Their size keeps a median within ``rank_error`` of the middle 99 times in 100.
+        """
+        size = math.ceil(3 / rank_error)
+        sketches, merges, medians = ["count(*) AS row_count"], ["sum(row_count) AS row_count"], []
         for name in self.numbers:
-            aggregates += [
-                F.expr(f"percentile_approx({name}, 0.5, {math.ceil(1 / rank_error)}) AS {name}"),
-                F.expr(f"count({name}) AS {name}_values"),
+            sketches.append(f"kll_sketch_agg_double({name}, {size}) AS {name}")
+            merges.append(f"kll_merge_agg_double({name}, {size}) AS {name}")
+            count = f"kll_sketch_get_n_double({name})"
+            medians += [
+                f"if({count} > 0, kll_sketch_get_quantile_double({name}, 0.5), NULL) AS {name}",
+                f"{count} AS {name}_values",
             ]
-        rows = self._marked_rows.withColumn("station", F.expr("if(_crowded, station, NULL)"))
-        return self._gathered().unionByName(aggregate_by_tier(rows, *aggregates))
+        station = F.expr("if(_crowded, station, NULL) AS station")
+        # Without a salt, one task would have to merge a month's sketches from all other tasks.
+        salt = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SALTS))
+        groups = self._marked_rows.withColumn("_salt", salt).groupBy(station, "month_no", "_salt")
+        finest = groups.agg(*map(F.expr, sketches))
+        merged = aggregate_by_tier(finest, *map(F.expr, merges))
+        return self._gathered().unionByName(
+            merged.selectExpr("tier", *GROUP_KEYS, "row_count", *medians)
+        )
 
     @cached_property
     def _crowded(self) -> Lookup:

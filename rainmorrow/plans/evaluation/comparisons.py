@@ -9,11 +9,11 @@ from rainmorrow.functions import metrics
 from rainmorrow.functions.values import present_count
 from rainmorrow.model.store import ModelStore
 from rainmorrow.network.diagnostics import errors_by_muted_feature
-from rainmorrow.operators.labelling import with_month
+from rainmorrow.operators.labelling import keep_usable, prepare
 from rainmorrow.operators.tiers import GROUP_KEYS, aggregate_by_tier
-from rainmorrow.plans.evaluation.predictions import predictions_and_threshold
-from rainmorrow.plans.inputs import CURRENT, SavedModel, usable_rows
-from rainmorrow.schema import READINGS
+from rainmorrow.plans.evaluation.predictions import predictions_and_threshold, usable_predictions
+from rainmorrow.plans.inputs import CURRENT, SavedModel, study_history, usable_rows
+from rainmorrow.schema import READINGS, YES
 from rainmorrow.session import run_together
 
 
@@ -35,7 +35,7 @@ def station_month_scorecard(
 ) -> DataFrame:
     """Where and when the saved model is weak: metrics by station and month, month and overall."""
     predictions, threshold = predictions_and_threshold(spark, data, saved)
-    return aggregate_by_tier(with_month(predictions), *_scorecard(threshold)).select(
+    return aggregate_by_tier(predictions, *_scorecard(threshold)).select(
         "tier", *GROUP_KEYS, "row_count", "mse", "mae", "log_loss", "accuracy", "f1"
     )
 
@@ -47,14 +47,10 @@ def error_by_filled_readings(
 
     Scoring accepts a request however empty it is; this shows how far to trust such a forecast.
     """
-    usable, model = saved.load_with(spark, data, usable_rows, ModelStore.forecaster)
-    filled_count = len(READINGS) - present_count(READINGS)
-    return (
-        model.predictor.predict(usable)
-        .where("rain_prob IS NOT NULL")
-        .groupBy(filled_count.alias("filled_count"))
-        .agg(*_scorecard(model.threshold))
-    )
+    (reports, cuts), model = saved.load_with(spark, data, study_history, ModelStore.forecaster)
+    counted = reports.withColumn("filled_count", len(READINGS) - present_count(READINGS))
+    predictions = usable_predictions(model.predictor, counted, cuts)
+    return predictions.groupBy("filled_count").agg(*_scorecard(model.threshold))
 
 
 def compare_model_versions(
@@ -69,19 +65,20 @@ def compare_model_versions(
     versions = {version: SavedModel(version) for version in ModelStore(spark, data).versions()}
     if saved:
         versions[saved.version] = saved
-    rows, *models = run_together(
+    (rows, cuts), *models = run_together(
         spark,
-        lambda: usable_rows(spark, data),
+        lambda: study_history(spark, data),
         *(partial(model.load, spark, data, ModelStore.forecaster) for model in versions.values()),
     )
     verdicts = [f"verdict_{place}" for place in range(len(versions))]
     for column, version, model in zip(verdicts, versions, models, strict=True):
+        said_rain = F.col("rain_prob") >= model.threshold
         verdict = F.struct(
             F.lit(version).alias("model_version"),
             F.lit(model.threshold).alias("threshold"),
             "predicted_mm",
             "rain_prob",
-            ((F.col("rain_prob") >= model.threshold) == (F.col("rained") == 1)).alias("is_right"),
+            (said_rain == (F.col("rain_tomorrow") == YES)).alias("is_right"),
         )
         predicted = model.predictor.predict(rows)
         rows = predicted.withColumn(column, verdict).drop("predicted_mm", "rain_prob")
@@ -89,7 +86,8 @@ def compare_model_versions(
     right_versions = F.expr(" + ".join(f"int({column}.is_right)" for column in verdicts))
     only_right = F.expr("count_if(is_right AND right_versions = 1) AS only_right")
     return (
-        rows.withColumn("right_versions", right_versions)
+        keep_usable(prepare(rows, cuts))
+        .withColumn("right_versions", right_versions)
         .where("right_versions IS NOT NULL")
         .select("rained", "rainfall_tomorrow", "right_versions", F.inline(F.array(*verdicts)))
         .groupBy("model_version")

@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainmorrow.model.forecaster import Predictor
 from rainmorrow.model.store import ModelStore
-from rainmorrow.plans.inputs import CURRENT, SavedModel, usable_rows
+from rainmorrow.operators.labelling import keep_usable, prepare
+from rainmorrow.operators.ordered import Cuts
+from rainmorrow.plans.inputs import CURRENT, SavedModel, study_history
 
 
 def predict_history(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Both networks' outputs for every usable row whose features the saved model can complete."""
-    return _predict(*saved.load_with(spark, data, usable_rows, ModelStore.predictor))
+    history, predictor = saved.load_with(spark, data, study_history, ModelStore.predictor)
+    return usable_predictions(predictor, *history).select(
+        "obs_id", "station", "obs_date", "rained", "rainfall_tomorrow", "predicted_mm", "rain_prob"
+    )
 
 
 def predictions_and_threshold(
     spark: SparkSession, data: str, saved: SavedModel = CURRENT
 ) -> tuple[DataFrame, float]:
-    """``predict_history`` and the saved model's threshold."""
-    usable, model = saved.load_with(spark, data, usable_rows, ModelStore.forecaster)
-    return _predict(usable, model.predictor), model.threshold
+    """The rows of ``predict_history`` and the saved model's threshold."""
+    history, model = saved.load_with(spark, data, study_history, ModelStore.forecaster)
+    return usable_predictions(model.predictor, *history), model.threshold
 
 
-def _predict(usable: DataFrame, predictor: Predictor) -> DataFrame:
-    predicted = predictor.predict(usable).where("rain_prob IS NOT NULL")
-    return predicted.select(
-        "obs_id", "station", "obs_date", "rained", "rainfall_tomorrow", "predicted_mm", "rain_prob"
-    )
+def usable_predictions(predictor: Predictor, reports: DataFrame, cuts: Cuts) -> DataFrame:
+    """Predict before labelling, so that the shuffle carries two outputs and not 20 readings."""
+    return keep_usable(prepare(predictor.predict(reports), cuts)).where("rain_prob IS NOT NULL")

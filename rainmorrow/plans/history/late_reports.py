@@ -49,7 +49,7 @@ def merge_late_observations(spark: SparkSession, data: str, output: str | None =
 
     def store_punctual() -> None:
         listed = stations.join(punctual, "left_semi")
-        table.commit(0, labelling.prepare(listed, labelling.series_cuts(reports)))
+        table.commit(0, labelling.prepare(listed, labelling.series_cuts(punctual)))
 
     _, changes = run_together(
         spark, store_punctual, lambda: training_changes(punctual, late, stations)

@@ -10,6 +10,7 @@ from rainmorrow.model.fitting import TRAINING_COLUMNS, TrainingSet
 from rainmorrow.model.store import CURRENT_VERSION, PREVIOUS_VERSION, ModelStore
 from rainmorrow.operators.labelling import keep_usable, prepare, series_cuts, station_list
 from rainmorrow.operators.lookup import Lookup
+from rainmorrow.operators.ordered import Cuts
 from rainmorrow.session import run_together
 from rainmorrow.sources.tables import read_observations, read_study_stations
 from rainmorrow.workspace import materialize
@@ -22,13 +23,18 @@ def study_stations(spark: SparkSession, data: str) -> Lookup:
     return station_list(read_study_stations(spark, data))
 
 
-def prepared_rows(spark: SparkSession, data: str, listed: bool = True) -> DataFrame:
-    """The labelled reports that are not too sparse, of the study stations or of all others."""
+def study_history(spark: SparkSession, data: str, listed: bool = True) -> tuple[DataFrame, Cuts]:
+    """The reports of the study stations or of all others, and where to cut their series."""
     history = read_observations(spark, data)
     cuts, stations = run_together(
         spark, lambda: series_cuts(history), lambda: study_stations(spark, data)
     )
-    return prepare(stations.join(history, "left_semi" if listed else "left_anti"), cuts)
+    return stations.join(history, "left_semi" if listed else "left_anti"), cuts
+
+
+def prepared_rows(spark: SparkSession, data: str, listed: bool = True) -> DataFrame:
+    """The labelled reports of ``study_history`` that are not too sparse."""
+    return prepare(*study_history(spark, data, listed))
 
 
 def usable_rows(spark: SparkSession, data: str) -> DataFrame:

@@ -23,9 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="rainmorrow-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    # The setting cannot be changed once the session runs.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rainmorrow-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:

@@ -14,7 +14,8 @@ from tests.awkward import write_awkward_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task gets two attempts, as it would get several on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # On tables this small, the optimizing compiler costs more time than it saves.
@@ -27,7 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

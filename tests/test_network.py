@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from rainmorrow.errors import NotEnoughDataError
 from rainmorrow.network.dense import RELU, SIGMOID, Layer, Network
@@ -118,6 +119,19 @@ def test_averaged_shards_learn_the_same_in_any_partitioning(as_if_huge, spark, o
     assert loss_of(network, first) < 0.3 * loss_of(network, network.parameters())
 
 
+def test_retried_tasks_train_the_same_network(as_if_huge, spark):
+    def lose_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    shards, schedule = packed(spark, AMOUNTS), Schedule(epochs=2)
+    blocks = shards.blocks.mapInArrow(lose_first_attempts, shards.blocks.schema)
+    flaky = replace(shards, blocks=blocks)
+    steady, retried = (train(rows, small_network(RELU), schedule) for rows in (shards, flaky))
+    assert retried.parameters().tolist() == steady.parameters().tolist()
+
+
 def test_training_resumes_from_the_last_complete_state(spark, tmp_path):
     shards, start = packed(spark, AMOUNTS), TrainingState.starting_from(small_network(RELU))
     schedule = Schedule(epochs=4, epochs_per_merge=1)

@@ -1,6 +1,7 @@
 """Order-dependent operators against plain Python, with one group that must be cut into ranges."""
 
 import random
+from functools import partial
 from itertools import accumulate, groupby
 
 import pytest
@@ -46,6 +47,14 @@ def test_next_row_crosses_cuts_but_not_groups(table, rows):
     assert_same_rows(linked.collect(), expected)
 
 
+def test_cuts_of_a_table_serve_for_some_of_its_groups(table):
+    cuts = Cuts.balancing(table, ["name"], ["day", "id"])
+    link = partial(with_next_row, group=["name"], order=["day", "id"], taken={"next_id": "id"})
+    chosen = F.col("name").isin("hot", "Z")
+    linked = link(table.where(chosen), cuts=cuts)
+    assert_same_rows(linked.collect(), link(table).where(chosen).collect())
+
+
 def test_running_total_treats_null_as_a_group(table, rows):
     expected = []
     for _, members in groupby(rows, lambda row: row[0]):
