@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainmorrow.llm import byte_pairs
+from rainmorrow.llm.decontamination import benchmark_matches
+from rainmorrow.llm.language_model import BloomLanguageModel
 from rainmorrow.llm.licence_texts import FAMILY_NAMES
 from rainmorrow.llm.licences import scan_licences
+from rainmorrow.llm.near_duplicates import duplicate_classes
 from rainmorrow.llm.quality import CompressionClassifier
+from rainmorrow.llm.repeated_passages import remove_repeated_passages
 from rainmorrow.llm.sharding import assign_shards, shard_of
 from rainmorrow.llm.texts import text_or_empty
 from rainmorrow.llm.vector_search import nearest_neighbours
@@ -41,6 +45,16 @@ def fit_quality_classifier(docs: DataFrame, data: str) -> CompressionClassifier:
     return CompressionClassifier.fit(docs, labels.where(~in_fold(0, 5)))
 
 
+def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
+    """How probable each document is under a model of six sevenths of the corpus."""
+    docs = read(spark, data, "documents").withColumn("held_out", in_fold(2, 7))
+    model = BloomLanguageModel.fit(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.smoothing.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs, keep=["doc_id", "held_out"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def similar_embeddings(spark: SparkSession, data: str, every: int = 50, k: int = 5) -> DataFrame:
     """The ``k`` nearest other embeddings of each one whose id is divisible by ``every``."""
     embeddings = read(spark, data, "embeddings")
@@ -54,6 +68,20 @@ def quality_scores(spark: SparkSession, data: str) -> DataFrame:
     return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 
+def repeated_passage_report(spark: SparkSession, data: str) -> DataFrame:
+    """How many words each document loses as repeats, and a digest of the words that stay."""
+    cleaned = remove_repeated_passages(read(spark, data, "documents"))
+    single_spaced = F.trim(F.regexp_replace(text_or_empty(), r"[\t-\r][\t-\r ]*| [\t-\r ]+", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def near_duplicate_classes(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's class of near copies, and whether an earlier document stands for it."""
+    classes = duplicate_classes(read(spark, data, "documents"))
+    return classes.selectExpr("doc_id", "class_id", "doc_id != class_id AS is_duplicate")
+
+
 def token_digests(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     docs = read(spark, data, "documents")
@@ -81,6 +109,18 @@ def licence_report(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def contamination_report(spark: SparkSession, data: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and its greatest similarity."""
+    found = benchmark_matches(read(spark, data, "documents"), read(spark, data, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "contaminated",
+        "size(matches) AS n_items",
+        "array_join(cast(matches.item_id AS array<string>), ',') AS items",
+        "coalesce(array_max(matches.similarity), 0D) AS similarity",
+    )
+
+
 def shard_manifest(spark: SparkSession, data: str, shards: int = 40) -> DataFrame:
     """Where each document goes among equal shards, and where it would go with one shard more."""
     content = text_or_empty().cast("binary")

@@ -2,10 +2,11 @@
 
 One dictionary is trained on text labelled good and one on text labelled bad. The bytes that the
 good one saves over the bad one, per byte of text, become a probability through a logistic curve
-(Platt, 1999) fitted on labelled rows that neither dictionary has seen.
+fitted on labelled rows that neither dictionary has seen. The curve allows for the two kinds of text
+on which no dictionary can save much: very short ones, and those that only repeat themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,13 +14,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainmorrow.llm.texts import map_texts, named, text_or_empty
+from rainmorrow.llm.texts import map_texts, text_or_empty, whole_row
 from rainmorrow.workspace import checkpoint
 
 SIZE_COLUMNS = "n_bytes bigint, good_bytes bigint, bad_bytes bigint"
 
 # A text of this many bytes is judged half by its own evidence, and half by what short texts are.
 SHORT_TEXT_BYTES = 64
+MIN_DICTIONARY_BYTES = 1024
+MIN_TRAINING_CHUNKS = 8
 NEWTON_STEPS = 50
 RIDGE = 1e-4
 
@@ -52,7 +55,7 @@ class CompressionClassifier:
     good_dictionary: bytes
     bad_dictionary: bytes
     settings: QualitySettings
-    coefficients: tuple[float, ...] = (0.0, 0.0, 0.0)
+    coefficients: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
     @classmethod
     def fit(
@@ -64,13 +67,13 @@ class CompressionClassifier:
         ignored. A class without text gets an empty dictionary. With no labels all scores are 0.5.
         """
         sample = _labelled_sample(docs, labels, settings.sample_rows)
-        good, bad = (
-            _train_dictionary(sample.where(f"NOT calibrates AND quality = {label}"), settings)
+        chunks = [
+            _sampled_chunks(sample.where(f"NOT calibrates AND quality = {label}"), settings)
             for label in (1, 0)
-        )
-        untuned = cls(good, bad, settings)
+        ]
+        untuned = cls(*_dictionaries(chunks, settings), settings)
         sizes = untuned.compressed_sizes(sample.where("calibrates"), keep=["quality"])
-        points = np.array(sorted(sizes.select("quality", *_evidence()).collect())).reshape(-1, 4)
+        points = np.array(sorted(sizes.select("quality", *_evidence()).collect())).reshape(-1, 5)
         return replace(untuned, coefficients=_fit_curve(points[:, 1:], points[:, 0]))
 
     def compressed_sizes(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -99,19 +102,19 @@ class CompressionClassifier:
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows that ``score`` predicts to be good, with all their columns unchanged."""
-        whole = docs.select("text", F.struct(*map(named, docs.columns)).alias("row"))
+        whole = docs.select("text", whole_row(docs))
         return self.score(whole, keep=["row"]).where("predicted = 1").select("row.*")
 
     def _probability(self) -> Column:
         terms = zip(self.coefficients, _evidence(), strict=True)
-        return 1 / (1 + F.exp(-sum(coefficient * term for coefficient, term in terms)))
+        return (1 + F.tanh(sum(coefficient * term for coefficient, term in terms) / 2)) / 2
 
 
 def _evidence() -> list[Column]:
-    """The terms of the curve: a constant, the normalised saving, and how short the text is."""
+    """The terms of the curve: a constant, the normalised saving, shortness and compressed size."""
     length = F.col("n_bytes") + SHORT_TEXT_BYTES
     saving = F.col("bad_bytes") - F.col("good_bytes")
-    return [F.lit(1.0), saving / length, SHORT_TEXT_BYTES / length]
+    return [F.lit(1.0), saving / length, SHORT_TEXT_BYTES / length, F.col("good_bytes") / length]
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
@@ -130,7 +133,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame
     return checkpoint(texts.distinct().withColumn("calibrates", F.xxhash64("text") % 2 == 0))
 
 
-def _train_dictionary(texts: DataFrame, settings: QualitySettings) -> bytes:
+def _sampled_chunks(texts: DataFrame, settings: QualitySettings) -> list[bytes]:
     size = settings.chunk_bytes
     chosen = (
         texts.where("text != ''")
@@ -141,14 +144,19 @@ def _train_dictionary(texts: DataFrame, settings: QualitySettings) -> bytes:
         .orderBy(F.xxhash64("chunk"), "chunk")
         .limit(settings.sample_chunks)
     )
-    chunks = [bytes(row.chunk) for row in chosen.collect()]
-    if sum(map(len, chunks)) <= settings.dictionary_bytes:
-        # There is nothing to select from so little text: it is its own dictionary.
-        return b"".join(chunks)
-    trained = zstandard.train_dictionary(
-        settings.dictionary_bytes, chunks, k=200, d=6, split_point=1.0, level=settings.level
-    )
-    return trained.as_bytes()
+    return [bytes(row.chunk) for row in chosen.collect()]
+
+
+def _dictionaries(classes: Sequence[list[bytes]], settings: QualitySettings) -> Iterator[bytes]:
+    """Both get the size that the rarer class can fill, or the larger one would always win."""
+    rarer = min(sum(map(len, chunks)) for chunks in classes)
+    size = min(settings.dictionary_bytes, max(rarer // 2, MIN_DICTIONARY_BYTES))
+    for chunks in classes:
+        if len(chunks) < MIN_TRAINING_CHUNKS or sum(map(len, chunks)) <= size:
+            yield b"".join(chunks)[:size]
+        else:
+            trainer = {"k": 200, "d": 6, "split_point": 1.0, "level": settings.level}
+            yield zstandard.train_dictionary(size, chunks, **trainer).as_bytes()
 
 
 def _compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
@@ -162,18 +170,16 @@ def _even_chunks(text: bytes, limit: int) -> list[bytes]:
 
 
 def _fit_curve(terms: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton's method, on Platt's softened labels."""
-    good = labels.sum()
-    targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
+    """Logistic regression by Newton's method. The ridge keeps it finite on separable labels."""
 
     def loss(weights: np.ndarray) -> float:
         logits = terms @ weights
-        return (np.logaddexp(0, logits) - targets * logits).sum() + RIDGE * weights @ weights / 2
+        return (np.logaddexp(0, logits) - labels * logits).sum() + RIDGE * weights @ weights / 2
 
     weights = np.zeros(terms.shape[1])
     for _ in range(NEWTON_STEPS):
         fitted = (1 + np.tanh(terms @ weights / 2)) / 2
         curvature = (terms.T * fitted * (1 - fitted)) @ terms + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, terms.T @ (fitted - targets) + RIDGE * weights)
+        step = np.linalg.solve(curvature, terms.T @ (fitted - labels) + RIDGE * weights)
         weights = min((weights - step / 4**shortening for shortening in range(8)), key=loss)
     return tuple(weights.tolist())

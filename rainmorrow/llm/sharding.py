@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainmorrow.llm.texts import carried, named
+from rainmorrow.llm.texts import Output, named
 from rainmorrow.session import task_count
 from rainmorrow.sources.tables import write_table
 
@@ -45,8 +45,9 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     """
     ranges = math.ceil(RANGES_PER_TASK * task_count(rows.sparkSession) / len(weights))
     order = F.xxhash64(named(key).cast("string"))
+    output = Output.of(rows, rows.columns, "shard int, slot bigint")
     dealt = rows.select(
-        carried(rows.columns, ["shard", "slot"]),
+        output.carried(),
         named(key).alias("key"),
         F.coalesce(shard_of(named(key), weights), F.lit(0)).alias("shard"),
         order.alias("order"),
@@ -62,7 +63,7 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
         Window.partitionBy("shard", "range").orderBy("order", "key", F.expr("string(carried)"))
     )
     slot = F.col("skip") + place - 1
-    return dealt.join(offsets, ["shard", "range"]).select("carried.*", "shard", slot.alias("slot"))
+    return output.flatten(dealt.join(offsets, ["shard", "range"]).withColumn("slot", slot))
 
 
 def planned_moves(

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rainmorrow.llm.kernels import portions
 
@@ -77,17 +78,43 @@ def small_batches(
             yield batch[rows]
 
 
-def carried(keep: Sequence[str], replaced: Sequence[str]) -> Column:
-    """The columns to keep as one struct, without those whose name a new column takes."""
-    taken = {name.lower() for name in replaced}
-    return F.struct(*(named(name) for name in keep if name.lower() not in taken)).alias("carried")
+def arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def with_carried(
-    source: pa.RecordBatch, columns: Sequence, schema: pa.Schema
-) -> pa.RecordBatch:
-    """A batch of new columns, behind the ``carried`` struct of the rows that they belong to."""
-    return pa.record_batch(list(columns), schema=schema).add_column(0, "carried", source["carried"])
+def table_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
+    columns = list(zip(*rows, strict=True))
+    return pa.table(columns, schema=schema) if columns else schema.empty_table()
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as the struct ``row``, where their names cannot clash with working columns."""
+    return F.struct(*map(named, docs.columns)).alias("row")
+
+
+@dataclass(frozen=True)
+class Output:
+    """Kept columns, which travel as the struct ``carried``, and new ones that replace namesakes."""
+
+    schema: StructType
+    arrow_schema: pa.Schema
+
+    @classmethod
+    def of(cls, docs: DataFrame, keep: Sequence[str], columns: str) -> "Output":
+        added = StructType.fromDDL(columns)
+        kept = docs.select(*(named(name) for name in keep if name.lower() not in added.names))
+        schema = StructType([StructField("carried", kept.schema.toNullable()), *added])
+        return cls(schema, to_arrow_schema(schema))
+
+    def carried(self) -> Column:
+        return F.struct(*map(named, self.schema["carried"].dataType.names)).alias("carried")
+
+    def table(self, source: pa.RecordBatch | pa.Table, columns: Sequence) -> pa.Table:
+        """The new columns, behind the ``carried`` struct of the rows that they belong to."""
+        return pa.table([source["carried"], *columns], schema=self.arrow_schema)
+
+    def flatten(self, rows: DataFrame) -> DataFrame:
+        return rows.select("carried.*", *self.schema.names[1:])
 
 
 def map_texts(
@@ -101,13 +128,10 @@ def map_texts(
 
     ``columns`` declares the new ones, which replace kept columns of the same name.
     """
-    added = StructType.fromDDL(columns)
-    arrow_schema = to_arrow_schema(added)
-    rows = for_python(docs, carried(keep, added.names))
+    output = Output.of(docs, keep, columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, batch_bytes):
-            yield with_carried(batch, compute(as_bytes(batch["text"])), arrow_schema)
+            yield from output.table(batch, compute(as_bytes(batch["text"]))).to_batches()
 
-    schema = StructType([rows.schema["carried"], *added]).toNullable()
-    return rows.mapInArrow(run, schema).select("carried.*", *added.names)
+    return output.flatten(for_python(docs, output.carried()).mapInArrow(run, output.schema))
