@@ -81,8 +81,8 @@ class LicenceScanner:
         self.name_count, self.max_gap, self.min_coverage = len(names), max_gap, min_coverage
         self.min_match = min_match
         self.names_ending = [
-            [number for number, end in ends if number < len(names) and end == self.sizes[number]]
-            for ends in self.automaton.ends
+            [number for number in self.automaton.whole_suffixes(state) if number < len(names)]
+            for state in range(len(self.automaton.moves))
         ]
         self.ends_name = np.array([bool(numbers) for numbers in self.names_ending])
 

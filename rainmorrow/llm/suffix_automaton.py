@@ -3,7 +3,7 @@
 The construction is that of Blumer et al. (1985), started afresh at the root for each sequence.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -20,12 +20,14 @@ class SuffixAutomaton:
     def __init__(self, sequences: Iterable[Sequence[int]]):
         self.moves: list[dict[int, int]] = [{}]
         self.links, self.lengths = [UNKNOWN], [0]
+        self._finishing: dict[int, list[int]] = {}
         prefixes = []
         for number, sequence in enumerate(sequences):
             state = ROOT
             for count, token in enumerate(sequence, 1):
                 state = self._extend(state, token)
                 prefixes.append((state, (number, count)))
+            self._finishing.setdefault(state, []).append(number)
 
         self.ends: list[list[tuple[int, int]]] = [[] for _ in self.moves]
         for state, place in prefixes:
@@ -36,6 +38,12 @@ class SuffixAutomaton:
         pairs = [first << 32 | second for first, state in firsts for second in self.moves[state]]
         self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
 
+    def whole_suffixes(self, state: int) -> Iterator[int]:
+        """The sequences with which the longest stretch of a state ends."""
+        while state != ROOT:
+            yield from self._finishing.get(state, ())
+            state = self.links[state]
+
     def matching_statistics(self, tokens: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         """The longest known stretch that ends at each token, as rows of lengths and of states.
 
