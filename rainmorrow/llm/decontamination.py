@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from rainmorrow.llm.simhash import MAX_SEGMENTS, STRIDES, window_fingerprints
 from rainmorrow.llm.texts import text_or_empty, whole_row
-from rainmorrow.operators import lookup
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.workspace import checkpoint
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 BLOCKS, BLOCK_BITS = 4, 16
 MIN_SEGMENTS = 3
+INDEX_BYTES_AT_ONCE = 128 * 2**20
 TAG_DIGITS = 9
 
 
@@ -158,7 +158,7 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
         shapes[shape[0]].append(shape[1])
 
     index = Lookup.store(_index(sized, shapes, radius), ["block"])
-    parts = math.ceil(index.size_in_bytes / max(lookup.BROADCAST_LIMIT_BYTES, 2**20)) or 1
+    parts = math.ceil(index.size_in_bytes / INDEX_BYTES_AT_ONCE) or 1
     windows = window_fingerprints(docs.select(_text_key(), _words()), shapes)
     probes = windows.select("*", F.explode(_blocks()).alias("block"))
 
