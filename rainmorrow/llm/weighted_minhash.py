@@ -27,8 +27,12 @@ class Shingles(NamedTuple):
         return [slice(start, end) for start, end in pairwise(self.bounds.tolist())]
 
     def weights(self, frequencies: np.ndarray, documents: int) -> np.ndarray:
-        """Each count times its smoothed inverse document frequency."""
-        return self.counts * (1 + np.log((1 + documents) / (1 + frequencies)))
+        """Each count times the square root of its smoothed inverse document frequency.
+
+        Near copies raise the frequency of the very text that they share. Without the root, they
+        would look less alike the more of them there are, and the largest groups would fall apart.
+        """
+        return self.counts * np.sqrt(1 + np.log((1 + documents) / (1 + frequencies)))
 
 
 def shingles_of(texts: Sequence[bytes], width: int) -> Shingles:
@@ -68,7 +72,7 @@ class ConsistentSampler:
         self.shifts = random.random(shape, dtype=np.float32)
 
     def sample(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each sample, a hash of its number, the key drawn and the step of that key's weight."""
+        """For each sample, a hash of its number, the key drawn and the step of its weight."""
         columns = np.arange(self.rates.shape[1])
         least, drawn = np.full(len(columns), np.inf), np.zeros(len(columns), dtype=np.uint64)
         log_weights = np.log(weights).astype(np.float32)[:, None]

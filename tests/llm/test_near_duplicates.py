@@ -26,7 +26,7 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, int]:
         words = plain_words(text, fold_case=True)
         bags[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     frequencies = Counter(shingle for bag in bags.values() for shingle in bag)
-    rarity = {key: 1 + math.log((1 + len(bags)) / (1 + n)) for key, n in frequencies.items()}
+    rarity = {k: math.sqrt(1 + math.log((1 + len(bags)) / (1 + n))) for k, n in frequencies.items()}
     totals = {text: sum(n * rarity[key] for key, n in bag.items()) for text, bag in bags.items()}
 
     def linked(one: str, other: str) -> bool:
@@ -51,8 +51,8 @@ def families() -> dict[int, str | None]:
 
 def test_classes_equal_those_of_all_pairs(spark, any_size):
     texts = families()
-    found = duplicate_classes(documents(spark, texts.items())).select("doc_id", "class_id").collect()
-    assert sorted(found) == sorted(brute_force(texts).items())
+    found = duplicate_classes(documents(spark, texts.items())).select("doc_id", "class_id")
+    assert sorted(found.collect()) == sorted(brute_force(texts).items())
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
@@ -61,8 +61,8 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    found = Counter(row[:3] for row in kept.collect())
-    assert found == Counter((*row, "mine") for row in [(3, text), (8, "c"), (None, text), (9, None)])
+    expected = [(*row, "mine") for row in [(3, text), (8, "c"), (None, text), (9, None)]]
+    assert Counter(row[:3] for row in kept.collect()) == Counter(expected)
 
 
 def test_empty_table(spark):
