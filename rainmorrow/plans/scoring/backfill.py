@@ -10,7 +10,6 @@ from rainmorrow.model.forecaster import Forecaster
 from rainmorrow.model.store import ModelStore
 from rainmorrow.plans.inputs import CURRENT, PREVIOUS, SavedModel
 from rainmorrow.schema import FORECAST_TYPES, FORECASTS, ddl
-from rainmorrow.session import run_together
 from rainmorrow.sources.commits import CommitLog, KeyedTable
 from rainmorrow.sources.tables import read_requests, small_table
 from rainmorrow.workspace import output_folder
@@ -18,7 +17,8 @@ from rainmorrow.workspace import output_folder
 PORTIONS = 4
 
 _FORECAST_SCHEMA = f"request_id bigint, model_version string, {ddl(FORECAST_TYPES)}"
-_PLAN_SCHEMA = "first_id bigint, last_id bigint, planned_commit bigint"
+_PLAN_SCHEMA = "first_id bigint, last_id bigint, model_version string, first_commit bigint"
+_PROGRESS_SCHEMA = "stored_in bigint"
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 
 
@@ -28,66 +28,86 @@ class ForecastArchive:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self.table = KeyedTable(spark, f"{folder}/forecasts", _FORECAST_SCHEMA, ["request_id"])
+        self._plans = CommitLog(spark, f"{folder}/backfills", _PLAN_SCHEMA)
 
-    def store(self, requests: DataFrame, model: Forecaster, version: str) -> None:
-        """Forecast the requests and store them in one commit."""
-        self._commit(self._next_commit(), requests, model, version)
+    def store(self, requests: DataFrame, model: Forecaster, version: str) -> int:
+        """Forecast the requests and store them in one commit, whose number is returned."""
+        number = self._next_commit()
+        forecasts = model.forecast_once(requests).withColumn("model_version", F.lit(version))
+        self.table.commit(number, forecasts)
+        return number
 
     def backfill(
         self, requests: DataFrame, model: Forecaster, version: str, portions: int = PORTIONS
     ) -> Iterator[Row]:
         """Replace the forecasts one range of ids at a time, yielding each portion once stored.
 
-        The first run stores a plan that reserves a commit for every portion. A later run for the
-        same version skips the portions whose commit is there. Nothing else may write to the
-        archive until the backfill is through.
+        Each backfill has a number, under which its finished portions are recorded. If the latest
+        one was to the same version it is resumed, and otherwise a new one begins. Forecasts that
+        another version has stored in the meantime are replaced at the end. It fails if some remain
+        because ``requests`` lacks them.
         """
-        finished = set(self.table.commit_numbers())
-        for portion in self._plan(requests, version, portions):
-            if portion.planned_commit not in finished:
+        plan = self._latest_plan()
+        if not plan or plan[0].model_version != version:
+            plan = self._new_plan(requests, version, portions)
+        folder = f"{self._folder}/progress/backfill_no={plan[0].commit_no}"
+        progress = CommitLog(self._spark, folder, _PROGRESS_SCHEMA)
+        for number, portion in enumerate(plan):
+            if not progress.has(number):
                 ids = F.col("request_id").between(portion.first_id, portion.last_id)
-                self._commit(portion.planned_commit, requests.where(ids), model, version)
+                record = {"stored_in": self.store(requests.where(ids), model, version)}
+                progress.write(number, small_table(self._spark, [record], _PROGRESS_SCHEMA))
                 yield portion
 
-    def _plan(self, requests: DataFrame, version: str, portions: int) -> list[Row]:
-        plan = CommitLog(self._spark, f"{self._folder}/backfills/{version}", _PLAN_SCHEMA)
-        if not plan.numbers():
-            shares = [number / portions for number in range(portions)]
-            quantiles = requests.agg(F.percentile_approx("request_id", shares)).collect()[0][0]
-            starts = sorted({_LOWEST_ID, *(quantiles or [])[1:], _HIGHEST_ID + 1})
-            records = [
-                {"first_id": start, "last_id": end - 1, "planned_commit": number}
-                for number, (start, end) in enumerate(pairwise(starts), self._next_commit())
-            ]
-            plan.write(0, small_table(self._spark, records, _PLAN_SCHEMA))
-        return sorted(plan.read().collect())
+        if not (outdated := self._outdated(version)).isEmpty():
+            self.store(requests.join(outdated, "request_id", "left_semi"), model, version)
+            if left := self._outdated(version).count():
+                raise LookupError(f"{left} stored forecasts have no request to rescore")
+
+    def before_latest_backfill(self) -> DataFrame:
+        return self.table.read(before=self._latest_plan()[0].first_commit)
+
+    def _outdated(self, version: str) -> DataFrame:
+        return self.table.read().where(F.col("model_version") != version)
+
+    def _latest_plan(self) -> list[Row]:
+        return sorted(self._plans.read(self._plans.numbers()[-1:]).collect())
+
+    def _new_plan(self, requests: DataFrame, version: str, portions: int) -> list[Row]:
+        shares = [number / portions for number in range(portions)]
+        quantiles = requests.agg(F.percentile_approx("request_id", shares)).collect()[0][0]
+        starts = sorted({_LOWEST_ID, *(quantiles or [])[1:], _HIGHEST_ID + 1})
+        common = {"model_version": version, "first_commit": self._next_commit()}
+        records = [{"first_id": at, "last_id": end - 1, **common} for at, end in pairwise(starts)]
+        plan = small_table(self._spark, records, _PLAN_SCHEMA)
+        self._plans.write(len(self._plans.numbers()), plan)
+        return self._latest_plan()
 
     def _next_commit(self) -> int:
         return max(self.table.commit_numbers(), default=-1) + 1
 
-    def _commit(self, number: int, requests: DataFrame, model: Forecaster, version: str) -> None:
-        forecasts = model.forecast_once(requests).withColumn("model_version", F.lit(version))
-        self.table.commit(number, forecasts)
-
 
 def rescore_after_model_change(
-    spark: SparkSession, data: str, saved: SavedModel = CURRENT, previous: SavedModel = PREVIOUS
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    saved: SavedModel = CURRENT,
+    previous: SavedModel = PREVIOUS,
 ) -> DataFrame:
-    """Backfill an archive of old forecasts, stopping and resuming halfway; show what changed."""
-    requests, old_model, new_model = run_together(
-        spark,
-        lambda: read_requests(spark, data),
-        lambda: previous.load(spark, data, ModelStore.forecaster),
-        lambda: saved.load(spark, data, ModelStore.forecaster),
-    )
-    folder = output_folder(spark, None, "forecast_archive")
+    """Backfill the archive ``output``, stopping and resuming halfway; show what changed.
+
+    An archive that does not exist yet is first filled with the forecasts of ``previous``.
+    """
+    requests, new_model = saved.load_with(spark, data, read_requests, ModelStore.forecaster)
+    folder = output_folder(spark, output, "forecast_archive")
     archive = ForecastArchive(spark, folder)
-    archive.store(requests, old_model, previous.version)
+    if not archive.table.commit_numbers():
+        archive.store(requests, previous.load(spark, data, ModelStore.forecaster), previous.version)
     list(islice(archive.backfill(requests, new_model, saved.version), PORTIONS // 2))
     list(ForecastArchive(spark, folder).backfill(requests, new_model, saved.version))
 
     old_names = {name: name.replace("pred_", "old_") for name in FORECASTS}
-    old = archive.table.read(before=1).withColumnsRenamed(old_names).drop("model_version")
+    old = archive.before_latest_backfill().withColumnsRenamed(old_names).drop("model_version")
     return old.join(archive.table.read(), "request_id").selectExpr(
         "request_id",
         "model_version",
