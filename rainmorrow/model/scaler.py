@@ -25,15 +25,17 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str]) -> "Scaler":
         """Learn from the named columns, skipping nulls. A constant one is only shifted to 0."""
-        values = rows.selectExpr(f"posexplode(array({', '.join(names)})) AS (place, value)")
-        is_constant = "min(value) = max(value)"
-        moments = values.groupBy("place").agg(
-            F.expr(f"if({is_constant}, min(value), avg(value))"),
-            F.expr(f"if({is_constant}, 1, stddev_pop(value))"),
-            F.count("value"),
+        moments = (
+            f"struct(min({name}), max({name}), avg({name}), stddev_pop({name}), count({name}))"
+            for name in names
         )
-        fitted = sorted(moments.collect())
-        return cls(tuple(FeatureScale(names[place], *figures) for place, *figures in fitted))
+        scales = []
+        for name, figures in zip(names, rows.selectExpr(*moments).collect()[0], strict=True):
+            least, most, mean, deviation, count = figures
+            if count and least == most:
+                mean, deviation = float(least), 1.0
+            scales.append(FeatureScale(name, mean, deviation, count))
+        return cls(tuple(scales))
 
     @property
     def feature_names(self) -> list[str]:

@@ -1,6 +1,6 @@
 """Joining many rows, with possibly very uneven keys, to a table with one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -22,12 +22,14 @@ class Lookup:
     """A table with at most one row per key, and the memory that its rows take once decoded.
 
     It is broadcast if it is small enough. Otherwise the join is shuffled, and the rows of the
-    commonest keys are spread over several tasks.
+    commonest keys are spread over several tasks. Finding those takes a pass over the rows, unless
+    ``hot_keys`` gives them.
     """
 
     table: DataFrame
     keys: Sequence[str]
     size_in_bytes: int
+    hot_keys: Callable[[], DataFrame] | None = None
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -55,16 +57,7 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         key_hash = F.xxhash64(*self.keys).alias("_key_hash")
-        wanted = F.ceil(F.col("count") / ROWS_PER_SALT)
-        salts = F.least(wanted, F.lit(task_count(rows.sparkSession))).cast("int")
-        hot_keys = checkpoint(
-            rows.groupBy(key_hash)
-            .count()
-            .where(F.col("count") > ROWS_PER_SALT)
-            .orderBy(F.desc("count"), "_key_hash")
-            .limit(SALTED_KEYS)
-            .select("_key_hash", salts.alias("_salts"))
-        )
+        hot_keys = self.hot_keys() if self.hot_keys else find_hot_keys(rows, self.keys)
 
         def with_salt_count(side: DataFrame) -> DataFrame:
             marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
@@ -78,6 +71,20 @@ class Lookup:
         return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of at most ``SALTED_KEYS`` common keys, and over how many tasks to spread each."""
+    wanted = F.ceil(F.col("count") / ROWS_PER_SALT)
+    salts = F.least(wanted, F.lit(task_count(rows.sparkSession))).cast("int")
+    return checkpoint(
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(SALTED_KEYS)
+        .select("_key_hash", salts.alias("_salts"))
+    )
+
+
 def _width(name: str, kind: DataType) -> str:
     """A SQL expression for the bytes that one value takes in Spark's row format."""
     if isinstance(kind, StringType | BinaryType):
