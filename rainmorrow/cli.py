@@ -12,6 +12,7 @@ from rainmorrow.model.forecaster import Forecaster
 from rainmorrow.model.store import NEXT_VERSION, ModelStore
 from rainmorrow.network.learning import FULL_SCHEDULE, Schedule
 from rainmorrow.operators.neighbours import APPROXIMATE, EXACT
+from rainmorrow.plans.history.storage import import_history
 from rainmorrow.plans.inputs import SavedModel
 from rainmorrow.plans.scoring.requests import score_file
 from rainmorrow.plans.scoring.uploads import score_uploads
@@ -53,6 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("source", help="a folder of CSV files, or a table ending in .parquet")
     uploads.set_defaults(command=_score_uploads)
 
+    archive = commands.add_parser("import", help="load CSV histories into one Parquet table")
+    archive.add_argument("output", help="table to write; earlier output is replaced")
+    archive.add_argument(
+        "--source", nargs=2, action="append", required=True, metavar=("PATH", "DATE_FORMAT")
+    )
+    archive.set_defaults(command=_import)
+
     for reading in (train, score):
         reading.add_argument(
             "--single-line",
@@ -60,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
             action="store_false",
             help="no CSV cell holds a line break, so a large file can be split among tasks",
         )
+        reading.add_argument("--date-format", help="Spark pattern of CSV dates, as MM/dd/yyyy")
     for scoring in (score, uploads):
         scoring.add_argument("output", help="folder to write to; earlier output is replaced")
         _add_model_options(scoring, required=True)
@@ -96,6 +105,11 @@ def _add_model_options(parser: argparse.ArgumentParser, required: bool) -> None:
 def _add_schedule_options(parser: argparse.ArgumentParser, default: Schedule) -> None:
     parser.add_argument("--epochs", type=int, default=default.epochs)
     parser.add_argument("--seed", type=int, default=default.seed)
+    parser.add_argument("--rows-per-shard", type=int, default=default.rows_per_shard)
+
+
+def _schedule(options: argparse.Namespace) -> Schedule:
+    return Schedule(options.epochs, seed=options.seed, rows_per_shard=options.rows_per_shard)
 
 
 def _add_search_option(parser: argparse.ArgumentParser) -> None:
@@ -122,14 +136,19 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.model,
         stations,
         version=options.version,
-        schedule=Schedule(epochs=options.epochs, seed=options.seed),
+        schedule=_schedule(options),
         search=options.search,
         multiline=options.multiline,
         progress=options.progress,
+        date_format=options.date_format,
     )
     summary.show(vertical=True)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    import_history(spark, options.source, options.output)
+
+
 def _load_model(spark: SparkSession, options: argparse.Namespace) -> Forecaster:
     return ModelStore(spark, options.model).forecaster(_version(spark, options))
 
@@ -140,7 +159,7 @@ def _version(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     model = _load_model(spark, options)
-    score_file(spark, options.source, options.output, model, options.multiline)
+    score_file(spark, options.source, options.output, model, options.multiline, options.date_format)
 
 
 def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -154,7 +173,7 @@ def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {name: getattr(options, name) for name in ("output", "search") if name in options}
     if "epochs" in options:
-        settings["schedule"] = Schedule(epochs=options.epochs, seed=options.seed)
+        settings["schedule"] = _schedule(options)
     if "model" in options and (options.model or options.version):
         settings["saved"] = SavedModel(_version(spark, options), options.model)
     result = options.job(spark, options.data, **settings)

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """One of the files, not empty, that Spark would read for a path or glob pattern."""
+    system, location = _resolve(spark, pattern)
+
+    def search(entries) -> Iterator[str]:
+        for entry in entries:
+            if entry.isDirectory():
+                inside = system.listStatus(entry.getPath())
+                yield from search(e for e in inside if e.getPath().getName()[0] not in "_.")
+            elif entry.getLen():
+                yield entry.getPath().toString()
+
+    return next(search(system.globStatus(location) or ()), None)
+
+
+def starts_with(spark: SparkSession, path: str, signature: bytes) -> bool:
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return all(stream.read() == byte for byte in signature)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     system, location = _resolve(spark, pattern)
@@ -63,3 +91,10 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made under a name of its own, never one it was given."""
+    system, location = _resolve(spark, path)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)

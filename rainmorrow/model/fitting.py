@@ -80,25 +80,26 @@ class TrainingSet:
         sizes = {group.rained: group.row_count for group in self.totals if group.split == TRAIN}
         return ClassBalance.of_sizes("rained", sizes.get(0, 0), sizes.get(1, 0))
 
-    def shards(self, target: str, split: str = TRAIN) -> Shards:
+    def shards(self, target: str, schedule: Schedule, split: str = TRAIN) -> Shards:
         """A split's rows as they are."""
-        return Shards.pack(self.split(split), ["obs_id"], target, self.size(split), np.float32)
+        rows = self.split(split)
+        return Shards.pack(rows, ["obs_id"], target, self.size(split), np.float32, schedule)
 
-    def balanced_shards(self, seed: int, search: Search = EXACT) -> Shards:
+    def balanced_shards(self, schedule: Schedule, search: Search = EXACT) -> Shards:
         """The train rows, with synthetic ones drawn from them until the classes are equal."""
         balance = self.train_balance
-        balanced = oversample(self.split(TRAIN), "obs_id", balance, seed, search)
+        rows = oversample(self.split(TRAIN), "obs_id", balance, schedule.seed, search)
         keys = ["is_synthetic", "row_id"]
-        return Shards.pack(balanced, keys, "rained", 2 * balance.majority_rows, np.float32)
+        return Shards.pack(rows, keys, "rained", 2 * balance.majority_rows, np.float32, schedule)
 
     def train_regressor(self, schedule: Schedule, progress: str | None = None) -> Network:
-        shards, initial = self.shards("rainfall_tomorrow"), initial_regressor(schedule.seed)
-        return self._train(shards, initial, schedule, progress)
+        shards = self.shards("rainfall_tomorrow", schedule)
+        return self._train(shards, initial_regressor(schedule.seed), schedule, progress)
 
     def train_classifier(
         self, schedule: Schedule, search: Search = EXACT, progress: str | None = None
     ) -> Network:
-        shards = self.balanced_shards(schedule.seed, search)
+        shards = self.balanced_shards(schedule, search)
         return self._train(shards, initial_classifier(schedule.seed), schedule, progress)
 
     def train_predictor(

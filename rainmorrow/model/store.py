@@ -26,7 +26,7 @@ from rainmorrow.schema import (
     ddl,
 )
 from rainmorrow.session import run_together
-from rainmorrow.sources.outputs import withdraw_output, write_output
+from rainmorrow.sources.outputs import require_replaceable, write_output
 from rainmorrow.sources.tables import read_table, small_table, table_path
 
 # The versions that jobs use unless they are told another.
@@ -66,6 +66,23 @@ class ModelStore:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def for_saving(cls, spark: SparkSession, folder: str) -> "ModelStore":
+        """The store, once it is sure that saving would displace nothing but saved models."""
+        store = cls(spark, folder)
+        if filesystem.is_file(spark, folder):
+            raise FileExistsError(f"{folder} is a file, not a folder of models")
+        for table in filter(store._has, TABLE_TYPES):
+            require_replaceable(spark, table_path(folder, table), single_file=True)
+            store._read_all(table)
+        return store
+
+    def next_version(self, after: str) -> str:
+        """A name whose number is above that of ``after`` and of every version saved here."""
+        names = [after, *(self.versions() if self._has("model_config") else ())]
+        numbers = re.findall(r"\d+", " ".join(names))
+        return f"v{max(map(int, numbers), default=0) + 1}"
+
     def versions(self) -> list[str]:
         """The saved versions, oldest first: ``v9`` comes before ``v10``."""
         names = [row.model_version for row in self._read_all("model_config").collect()]
@@ -105,7 +122,10 @@ class ModelStore:
 
     def known_stations(self, version: str = CURRENT_VERSION) -> Lookup:
         """The stations for which the model has fill values."""
-        return station_list(self._read("station_fills", version))
+        stations = station_list(self._read("station_fills", version))
+        if stations.is_empty():
+            self._require(version in self.versions(), version, "its row in model_config")
+        return stations
 
     def scaler(self, version: str = CURRENT_VERSION) -> Scaler:
         rows = sorted(self._read("model_scaler", version).collect())
@@ -128,13 +148,13 @@ class ModelStore:
         return rows[0].threshold
 
     def save(self, version: str, model: Forecaster, stations: DataFrame | None = None) -> None:
-        """Write a model in place of the folder's earlier save of the same version.
+        """Write a model beside the folder's other versions, in place of any of the same name.
 
         The threshold is withdrawn first and written last, so a save that stops midway cannot be
         loaded as a forecaster.
         """
-        self._refuse_to_replace_others("model_config", version)
-        withdraw_output(self.spark, table_path(self.folder, "model_config"))
+        if self._has("model_config") and version in self.versions():
+            self._write_records("model_config", version, [])
         roles = {
             "numeric_readings": NUMERIC_READINGS,
             "text_readings": TEXT_READINGS,
@@ -172,6 +192,9 @@ class ModelStore:
     def save_threshold(self, version: str, threshold: float) -> None:
         self._write_records("model_config", version, [{"threshold": threshold}])
 
+    def _has(self, table: str) -> bool:
+        return filesystem.first_data_file(self.spark, table_path(self.folder, table)) is not None
+
     def _read_all(self, table: str) -> DataFrame:
         path = table_path(self.folder, table)
         if not filesystem.exists(self.spark, path):
@@ -190,18 +213,11 @@ class ModelStore:
         self._write(table, version, small_table(self.spark, records, ddl(TABLE_TYPES[table])))
 
     def _write(self, table: str, version: str, rows: DataFrame) -> None:
-        self._refuse_to_replace_others(table, version)
         versioned = rows.select(F.lit(version).alias("model_version"), *TABLE_TYPES[table])
-        write_output(versioned, table_path(self.folder, table), "parquet")
-
-    def _refuse_to_replace_others(self, table: str, version: str) -> None:
-        if not filesystem.exists(self.spark, table_path(self.folder, table)):
-            return
-        saved = self.spark.read.schema("model_version string").parquet(
-            table_path(self.folder, table)
-        )
-        if not saved.where(F.col("model_version") != version).isEmpty():
-            raise FileExistsError(f"{self.folder} holds other versions; save {version} elsewhere")
+        if self._has(table):
+            others = self._read_all(table).where(F.col("model_version") != version)
+            versioned = others.unionByName(versioned, allowMissingColumns=True)
+        write_output(versioned, table_path(self.folder, table), "parquet", single_file=True)
 
 
 def _is_whole(network: Network) -> bool:

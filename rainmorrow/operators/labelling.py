@@ -33,7 +33,8 @@ _FROM_NEXT_REPORT = {
     "rainfall_tomorrow": "rainfall",
 }
 # Undated reports come last in a series.
-_DAY_NO = f"coalesce(unix_date(obs_date), {2**31 - 1})"
+UNDATED = 2**31 - 1
+_DAY_NO = f"coalesce(unix_date(obs_date), {UNDATED})"
 
 
 def with_month(reports: DataFrame) -> DataFrame:
@@ -107,9 +108,12 @@ def relink(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     each station's series that the arrivals fall into is shuffled. An arrival that the history
     already holds counts once.
     """
-    around = _stretches_around(history, arrivals).join(
-        arrivals.select("obs_id"), "obs_id", "left_anti"
-    )
+    return link_arrivals(_stretches_around(history, arrivals), arrivals)
+
+
+def link_arrivals(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``relink``, given distinct reports that include those right before and after each arrival."""
+    around = neighbours.join(arrivals.select("obs_id"), "obs_id", "left_anti")
     merged = around.withColumn("_new", F.lit(False)).unionByName(
         arrivals.withColumn("_new", F.lit(True))
     )

@@ -20,12 +20,11 @@ from rainmorrow.workspace import checkpoint
 
 TIERS = STATION_MONTH, MONTH, GLOBAL = "station_month", "month", "global"
 GROUP_KEYS = ("station", "month_no")
+VALUE_KEYS = ("place", "number", "text")
 
 # The most rows of one station-month that are ever gathered in one place.
 GATHER_LIMIT = 10_000
 
-_SKETCH_SALTS = 256
-
 
 @dataclass(frozen=True)
 class TierStatistics:
@@ -42,7 +41,7 @@ class TierStatistics:
     texts: Sequence[str] = ()
 
     def all_tiers(self) -> DataFrame:
-        return self._gathered().unionByName(self._counted(self._marked_rows, TIERS))
+        return self._gathered().unionByName(self._counted(self._marked_rows))
 
     def stored_values(self) -> DataFrame:
         """The keys and statistics of ``all_tiers`` as a checkpoint, both routes running at once."""
@@ -50,18 +49,12 @@ class TierStatistics:
         gathered, counted = run_together(
             self.rows.sparkSession,
             lambda: checkpoint(self._gathered().selectExpr(*columns)),
-            lambda: checkpoint(self._counted(marked_rows, TIERS).selectExpr(*columns)),
+            lambda: checkpoint(self._counted(marked_rows).selectExpr(*columns)),
         )
         return gathered.unionByName(counted)
 
-    def station_months(self) -> DataFrame:
-        if self._crowded.is_empty():
-            return self._gathered()
-        crowded_rows = self._marked_rows.where("_crowded")
-        return self._gathered().unionByName(self._counted(crowded_rows, [STATION_MONTH]))
-
     def sketched(self, rank_error: float) -> DataFrame:
-        """``all_tiers`` for numbers, with a quantile sketch in place of a group's value counts.
+        """``all_tiers`` for numbers, with a quantile sketch for every group of any size.
 
         Every value enters one KLL sketch (Karnin et al., 2016), and higher tiers merge sketches.
         Their size keeps a median within ``rank_error`` of the middle 99 times in 100.
@@ -76,15 +69,9 @@ class TierStatistics:
                 f"if({count} > 0, kll_sketch_get_quantile_double({name}, 0.5), NULL) AS {name}",
                 f"{count} AS {name}_values",
             ]
-        station = F.expr("if(_crowded, station, NULL) AS station")
-        # Without a salt, one task would have to merge a month's sketches from all other tasks.
-        salt = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SALTS))
-        groups = self._marked_rows.withColumn("_salt", salt).groupBy(station, "month_no", "_salt")
-        finest = groups.agg(*map(F.expr, sketches))
+        finest = self.rows.groupBy(*GROUP_KEYS).agg(*map(F.expr, sketches))
         merged = aggregate_by_tier(finest, *map(F.expr, merges))
-        return self._gathered().unionByName(
-            merged.selectExpr("tier", *GROUP_KEYS, "row_count", *medians)
-        )
+        return merged.selectExpr("tier", *GROUP_KEYS, "row_count", *medians)
 
     @cached_property
     def _crowded(self) -> Lookup:
@@ -127,44 +114,51 @@ class TierStatistics:
             .selectExpr(f"'{STATION_MONTH}' AS tier", *GROUP_KEYS, "row_count", *statistics)
         )
 
-    def _counted(self, rows: DataFrame, tiers: Sequence[str]) -> DataFrame:
+    def _counted(self, rows: DataFrame) -> DataFrame:
         """Statistics of crowded station-months and of the higher tiers, from value counts."""
-        group = ["tier", *GROUP_KEYS]
-        counts = checkpoint(self._value_counts(rows).where(F.col("tier").isin(*tiers)))
-        summaries = _summarize_counts(counts, [*group, "place"])
-
-        def pick(field: str, place: int, name: str) -> Column:
-            return F.expr(f"by_place[{place}].{field} AS {name}")
-
-        columns = [pick("row_count", 0, "row_count")]
-        for place, name in enumerate([*self.numbers, *self.texts]):
-            columns.append(pick("median" if name in self.numbers else "mode", place, name))
-            columns.append(pick("value_count", place, f"{name}_values"))
-            if name in self.texts:
-                columns.append(pick("votes", place, f"{name}_votes"))
-        summary = F.struct("place", "row_count", "value_count", "median", "mode", "votes")
-        return (
-            summaries.groupBy(*group)
-            .agg(F.sort_array(F.collect_list(summary)).alias("by_place"))
-            .select(*group, *columns)
-        )
+        only_crowded = rows.withColumn("station", F.expr("if(_crowded, station, NULL)"))
+        finest = count_values(only_crowded, self.numbers, self.texts)
+        counts = aggregate_by_tier(finest, F.sum("weight").alias("weight"), also_by=VALUE_KEYS)
+        stored = checkpoint(counts)
+        return statistics_of_counts(stored, ["tier", *GROUP_KEYS], self.numbers, self.texts)
 
-    def _value_counts(self, rows: DataFrame) -> DataFrame:
-        """How often each value, null included, occurs in each column of each counted group."""
-        cells = [f"struct(double({name}) AS number, string(NULL) AS text)" for name in self.numbers]
-        cells += [f"struct(double(NULL) AS number, {name} AS text)" for name in self.texts]
-        value = ["place", "number", "text"]
-        finest = (
-            rows.selectExpr(
-                "if(_crowded, station, NULL) AS station",
-                "month_no",
-                f"posexplode(array({', '.join(cells)})) AS (place, cell)",
-            )
-            .select(*GROUP_KEYS, "place", "cell.*")
-            .groupBy(*GROUP_KEYS, *value)
-            .count()
-        )
-        return aggregate_by_tier(finest, F.sum("count").alias("weight"), also_by=value)
+
+def count_values(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """The ``weight`` of each value, null included, in each column of each station and month.
+
+    ``place`` numbers the columns, and the value is a ``number`` or a ``text``.
+    """
+    cells = [f"struct(double({name}) AS number, string(NULL) AS text)" for name in numbers]
+    cells += [f"struct(double(NULL) AS number, {name} AS text)" for name in texts]
+    return (
+        rows.selectExpr(*GROUP_KEYS, f"posexplode(array({', '.join(cells)})) AS (place, cell)")
+        .select(*GROUP_KEYS, "place", "cell.*")
+        .groupBy(*GROUP_KEYS, *VALUE_KEYS)
+        .agg(F.count("*").alias("weight"))
+    )
+
+
+def statistics_of_counts(
+    counts: DataFrame, group: Sequence[str], numbers: Sequence[str], texts: Sequence[str]
+) -> DataFrame:
+    """The columns of ``TierStatistics`` from stored counts with one row per group and value."""
+
+    def pick(field: str, place: int, name: str) -> Column:
+        return F.expr(f"by_place[{place}].{field} AS {name}")
+
+    columns = [pick("row_count", 0, "row_count")]
+    for place, name in enumerate([*numbers, *texts]):
+        columns.append(pick("median" if name in numbers else "mode", place, name))
+        columns.append(pick("value_count", place, f"{name}_values"))
+        if name in texts:
+            columns.append(pick("votes", place, f"{name}_votes"))
+    summary = F.struct("place", "row_count", "value_count", "median", "mode", "votes")
+    return (
+        _summarize_counts(counts, [*group, "place"])
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(summary)).alias("by_place"))
+        .select(*group, *columns)
+    )
 
 
 def aggregate_by_tier(

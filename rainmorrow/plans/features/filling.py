@@ -36,7 +36,7 @@ def fit_mode_tiers(spark: SparkSession, data: str, output: str | None = None) ->
 
 
 def approx_median_tiers(spark: SparkSession, data: str, rank_error: float = 0.002) -> DataFrame:
-    """``fit_median_tiers`` with sketches for the large groups, however finely values are measured.
+    """``fit_median_tiers`` from sketches of bounded size, however finely values are measured.
 
     A fill value almost always lies within ``rank_error`` of the middle of its group's values. The
     sketches are random, so two runs may differ by that much.

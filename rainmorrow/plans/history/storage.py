@@ -1,9 +1,20 @@
 """Storing the history in order, and exchanging it as CSV."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rainmorrow.operators.labelling import with_month
 from rainmorrow.operators.ordered import sorted_and_numbered
-from rainmorrow.sources.csv_files import read_history_csv, write_history_csv
+from rainmorrow.schema import READINGS
+from rainmorrow.sources.csv_files import (
+    HISTORY_TYPES,
+    CsvCells,
+    read_history_csv,
+    write_history_csv,
+)
 from rainmorrow.sources.tables import read_observations, write_table
 from rainmorrow.workspace import output_folder
 
@@ -22,3 +33,24 @@ def export_history_csv(spark: SparkSession, data: str, output: str | None = None
     folder = output_folder(spark, output, "history_csv")
     write_history_csv(read_observations(spark, data), folder)
     return read_history_csv(spark, folder)
+
+
+def import_history(
+    spark: SparkSession, sources: Sequence[tuple[str, str]], output: str
+) -> DataFrame:
+    """Load CSV histories into one table that training can read, and return it as stored.
+
+    A source is a file or folder under any name, and the Spark pattern of its dates, such as
+    ``MM/dd/yyyy``. A date that does not fit fails the import. Every file needs an ``obs_id``, since
+    reports from different sources must be told apart. ``source_no`` counts the sources from 0.
+    """
+    parts = (
+        CsvCells.read(spark, path, date_format=date_format)
+        .with_typed(HISTORY_TYPES)
+        .withColumn("source_no", F.lit(source_no))
+        for source_no, (path, date_format) in enumerate(sources)
+    )
+    history = with_month(reduce(DataFrame.unionByName, parts)).select(
+        "obs_id", "source_no", "obs_date", "month_no", "station", *READINGS, "rain_tomorrow"
+    )
+    return write_table(history, output)

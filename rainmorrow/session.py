@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,9 +38,12 @@ def task_count(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Each action inherits the caller's job group and scheduler pool. The first failure is raised
-    once all actions have ended.
+    Each action inherits the caller's job group, scheduler pool and context variables. The first
+    failure is raised once all actions have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in pending]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainmorrow import filesystem
+from rainmorrow.operators.lookup import Lookup
 from rainmorrow.sources.outputs import write_output
 from rainmorrow.sources.tables import small_table
 
@@ -64,7 +65,7 @@ class RollingTable:
     each power of 16. Files are sorted by ``cluster_by``, so that a filter on it skips row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, cluster_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, cluster_by: Sequence[str] = ()):
         self._log = CommitLog(spark, path, f"{schema}, added_in bigint")
         self._cluster_by = cluster_by
 
@@ -78,7 +79,7 @@ class RollingTable:
             earlier = self._log.read(taken_in).drop("commit_no")
             rows = self._condense(rows.select(*earlier.columns).unionByName(earlier))
         if self._cluster_by:
-            rows = rows.sortWithinPartitions(self._cluster_by)
+            rows = rows.sortWithinPartitions(*self._cluster_by)
         self._log.write(number, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -120,7 +121,7 @@ class KeyedTable(RollingTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        cluster_by: str | None = None,
+        cluster_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, f"{schema}, is_deleted boolean", cluster_by)
         self._keys = list(keys)
@@ -131,13 +132,21 @@ class KeyedTable(RollingTable):
             rows = rows.withColumn("is_deleted", F.lit(False))
         super().commit(number, rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the commit ``before``."""
+    def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
+        """The table as it is, or as it was before the commit ``before``.
+
+        Keys that are not in ``only`` are left out before anything is shuffled.
+        """
+
+        def scan(numbers: Sequence[int]) -> DataFrame:
+            found = self._log.read(numbers)
+            return only.join(found, "left_semi") if only else found
+
         live = self._live(before)
-        rows, later = self._log.read(live[-1:]), live[:-1]
+        rows, later = scan(live[-1:]), live[:-1]
         if later:
             # The first load is often most of the table, and is spared the window.
-            changes = self._log.read(later)
+            changes = scan(later)
             untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
             rows = (self._condense(changes) if len(later) > 1 else changes).unionByName(untouched)
         return rows.where("NOT is_deleted").drop("is_deleted", "added_in", "commit_no")

@@ -22,30 +22,35 @@ log = logging.getLogger(__name__)
 
 
 def write_output(
-    rows: DataFrame, path: str, kind: str, partition_by: Sequence[str] = (), **options: int | str
+    rows: DataFrame,
+    path: str,
+    kind: str,
+    partition_by: Sequence[str] = (),
+    single_file: bool = False,
+    **options: int | str,
 ) -> None:
-    """Make ``path`` a folder of just these rows, in the file format ``kind``."""
+    """Make ``path`` a folder of just these rows, in the file format ``kind``.
+
+    With ``single_file``, the earlier output may also be one plain file.
+    """
     spark = rows.sparkSession
     writer = rows.write.format(kind).mode("append").options(**options).partitionBy(*partition_by)
-    if not _holds_output(spark, path, partition_by):
+    if not require_replaceable(spark, path, partition_by, single_file):
         writer.save(path)
         return
-    successor = f"{_new_place_beside(spark, path)}.unfinished"
-    writer.save(successor)
-    withdraw_output(spark, path, partition_by)
-    filesystem.move(spark, successor, path)
-
-
-def withdraw_output(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Take the output at ``path``, if there is one, out of its readers' sight."""
-    if _holds_output(spark, path, partition_by):
-        kept = _new_place_beside(spark, path)
-        filesystem.move(spark, path, kept)
-        log.info("the earlier %s is kept as %s", path, kept)
+    kept = _new_place_beside(spark, path)
+    writer.save(f"{kept}.unfinished")
+    filesystem.move(spark, path, kept)
+    filesystem.move(spark, f"{kept}.unfinished", path)
+    log.info("the earlier %s is kept as %s", path, kept)
 
 
-def _holds_output(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
-    """False for an absent or empty folder; an error for anything but an earlier output."""
+def require_replaceable(
+    spark: SparkSession, path: str, partition_by: Sequence[str] = (), single_file: bool = False
+) -> bool:
+    """False for an absent or empty folder, true for an earlier output, and else an error."""
+    if single_file and filesystem.is_file(spark, path):
+        return True
     entries = filesystem.count_entries(spark, path)
     own = ",".join([*_OUTPUT_FILES, *(f"{name}=*" for name in partition_by)])
     if entries and entries > filesystem.count_matches(spark, f"{path}/{{{own}}}"):

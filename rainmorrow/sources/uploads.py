@@ -13,7 +13,6 @@ from rainmorrow.functions.values import json_constant
 from rainmorrow.schema import READING_TYPES, READINGS
 from rainmorrow.session import task_count
 from rainmorrow.sources.csv_files import COLUMN_OF_HEADER, with_typed_cells
-from rainmorrow.sources.tables import small_table
 
 RECORD_TYPES = {"obs_date": "date", "station": "string", "month_no": "int", **READING_TYPES}
 ACCEPTED = "ok"
@@ -22,23 +21,30 @@ ACCEPTED = "ok"
 _RECORDS_PER_RUN = 256
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files below a folder in the layout of the uploads table, numbered by path."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+def read_upload_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The files below a folder whose names match ``pattern``, in the layout of the uploads table.
+
+    ``file_id`` is a hash of the path, so a file keeps its id when others come and go.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     texts = files.selectExpr(
         "_metadata.file_path AS file_name",
         "modificationTime AS received_at",
         "make_valid_utf8(string(content)) AS csv_text",
     )
-    # Spark's scan skips files of zero bytes, but its listing has them.
-    listing = [
-        {"file_id": number, "listed_name": name}
-        for number, name in enumerate(sorted(files.inputFiles()), 1)
-    ]
-    listed = small_table(spark, listing, "file_id bigint, listed_name string").select(
-        "file_id", F.regexp_replace("listed_name", r"\A(\w+):///", "$1:/").alias("file_name")
-    )
-    return listed.join(texts, "file_name", "left")
+    # Spark's scan skips files of zero bytes, but its own listing has them.
+    empty = _listing(files).join(texts.select("file_name"), "file_name", "left_anti")
+    both = texts.unionByName(empty, allowMissingColumns=True)
+    return both.select(F.xxhash64("file_name").alias("file_id"), "*")
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The ``file_name`` of all that a scan has listed, without fetching any into Python."""
+    spark = files.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
+    return listed.select(F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("file_name"))
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

@@ -8,6 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainmorrow.schema import ddl
 from rainmorrow.sources.tables import conform
+from rainmorrow.workspace import short_lived_scratch
+
+# No late row is ever dropped, so state only grows, and must not be held on the heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(
@@ -46,14 +55,30 @@ class StreamJob(ABC):
         """The job's main table as it is now."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start from the stored progress, with a trigger such as ``processingTime="1 minute"``."""
+        """Start from the stored progress, with a trigger such as ``processingTime="1 minute"``.
+
+        State is kept in RocksDB, unless the session names another store.
+        """
         writer = (
             self._source.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.process)
+            .foreachBatch(self.process_and_tidy)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        settings = self.spark.conf
+        unset = [name for name in STATE_STORE_SETTINGS if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, STATE_STORE_SETTINGS[name])
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        """``process`` a batch, and free its intermediate results."""
+        with short_lived_scratch(self.spark):
+            self.process(batch, batch_id)

@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainmorrow.model.forecaster import Predictor
@@ -15,12 +15,13 @@ from rainmorrow.network.state_log import StateLog
 from rainmorrow.network.training import TrainingState, train_epochs
 from rainmorrow.operators import labelling
 from rainmorrow.operators.lookup import Lookup
-from rainmorrow.operators.tiers import GROUP_KEYS, TierStatistics
+from rainmorrow.operators.tiers import GROUP_KEYS, VALUE_KEYS, count_values, statistics_of_counts
 from rainmorrow.plans.inputs import CURRENT, SavedModel, study_stations
 from rainmorrow.schema import NUMERIC_READINGS, READING_TYPES, TEXT_READINGS, ddl
 from rainmorrow.session import run_together
 from rainmorrow.sources.commits import CommitLog, KeyedTable, RollingTable
 from rainmorrow.streaming.base import StreamJob
+from rainmorrow.streaming.footprint import near_days, near_months
 from rainmorrow.streaming.replay import observation_feed, rainfall_feed, replay
 from rainmorrow.workspace import checkpoint, output_folder
 
@@ -31,7 +32,8 @@ class TargetLabeller(StreamJob):
     """Keeps every report's next rainfall in the table ``labels``.
 
     A report may come any time late. It gets its own label and corrects that of the report before.
-    Each station's last report has no label yet, and is kept in the table ``waiting``.
+    Each station's last report has no label yet, and is kept in the table ``waiting``, and its first
+    one in ``earliest``. A batch takes up only those, and the links that its own days fall into.
     """
 
     def __init__(self, observations: DataFrame, folder: str):
@@ -39,60 +41,99 @@ class TargetLabeller(StreamJob):
         super().__init__(reports.dropna(subset="station"), folder)
         report = "obs_id bigint, station string, obs_date date, rainfall double"
         label = f"{report}, next_obs_id bigint, next_date date, rainfall_tomorrow double"
-        self._labels = KeyedTable(self.spark, f"{folder}/labels", label, ["obs_id"], "next_date")
+        self._labels = KeyedTable(
+            self.spark, f"{folder}/labels", label, ["obs_id"], ["next_date", "station"]
+        )
         self._waiting = KeyedTable(self.spark, f"{folder}/waiting", report, ["station"])
+        self._earliest = KeyedTable(self.spark, f"{folder}/earliest", report, ["station"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history = checkpoint(self._possible_neighbours(batch, batch_id))
-        affected = checkpoint(labelling.relink(history, batch))
+        neighbours = checkpoint(self._possible_neighbours(batch, batch_id))
+        affected = checkpoint(labelling.link_arrivals(neighbours, batch))
+        marked = batch.withColumn("is_new", F.lit(True))
+        earliest = (
+            marked.unionByName(neighbours, allowMissingColumns=True)
+            .groupBy("station")
+            .agg(F.min_by(F.struct("*"), F.struct(_day_no("obs_date"), "obs_id")).alias("report"))
+            .select("report.*")
+        )
         run_together(
             self.spark,
             lambda: self._labels.commit(batch_id, affected.where("next_obs_id IS NOT NULL")),
             lambda: self._waiting.commit(batch_id, affected.where("next_obs_id IS NULL")),
+            lambda: self._earliest.commit(batch_id, earliest.where("is_new")),
         )
 
     def _possible_neighbours(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The stored reports, but for those whose next one lies before the batch's first day.
+        """Both ends of each station's series, and of each stored link that spans an arrival's day.
 
-        An outdated label can only let one more true report through, so none is sorted out.
+        An outdated link can only let two more true reports through, so none is sorted out.
         """
-        day_no = batch.agg(F.min(F.unix_date("obs_date"))).collect()[0][0]
-        first_day = F.date_from_unix_date(F.lit(day_no))
-        is_open = (F.col("next_date") >= first_day) | F.isnull("next_date")
-        labelled = self._labels.every_version(before=batch_id).where(is_open)
-        waiting = self._waiting.read(before=batch_id)
-        return labelled.select(*batch.columns).distinct().unionByName(waiting)
+        day_sets = batch.groupBy("station").agg(F.collect_set(_day_no("obs_date")).alias("days"))
+        arrivals, nearby = run_together(
+            self.spark,
+            lambda: Lookup.store(day_sets, ["station"]),
+            lambda: near_days(batch, _link_overlaps),
+        )
+        start, end = _day_no("obs_date"), _day_no("next_date")
+        links = arrivals.join(self._labels.every_version(before=batch_id).where(nearby), "inner")
+        ends = links.where(F.exists("days", lambda day: day.between(start, end))).selectExpr(
+            "station",
+            "stack(2, obs_id, obs_date, rainfall, next_obs_id, next_date, rainfall_tomorrow)"
+            " AS (obs_id, obs_date, rainfall)",
+        )
+        for table in (self._waiting, self._earliest):
+            ends = ends.unionByName(table.read(before=batch_id, only=arrivals))
+        return ends.distinct()
 
     def result(self) -> DataFrame:
         return self._labels.read().drop("rainfall", "next_date")
 
 
+def _day_no(date: str) -> Column:
+    return F.coalesce(F.unix_date(date), F.lit(labelling.UNDATED))
+
+
+def _link_overlaps(first: Column, last: Column) -> Column:
+    return F.isnull("next_date") | (F.col("next_date") >= first) & (F.col("obs_date") <= last)
+
+
+class _ValueCounts(RollingTable):
+    """Each batch's ``count_values``. Commits that are rolled up keep one sum per value."""
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        sums = F.sum("weight").alias("weight"), F.max("added_in").alias("added_in")
+        return rows.groupBy(*GROUP_KEYS, *VALUE_KEYS).agg(*sums)
+
+    def totals(self, before: int, nearby: Column, groups: Lookup) -> DataFrame:
+        return self._condense(groups.join(self.read(before).where(nearby), "left_semi"))
+
+
 class FillRefresher(StreamJob):
     """Keeps the exact medians and modes of every station and month in the table ``fills``.
 
-    An exact median needs all its values, so the reports are kept, by month. A batch refits only
-    the station-months that it adds to.
+    The table ``counts`` has how often each value has occurred, so a station-month costs what it has
+    in distinct values, however many reports it gets. A batch refits only those that it adds to.
     """
 
     def __init__(self, observations: DataFrame, folder: str):
         super().__init__(labelling.with_month(observations).dropna(subset=GROUP_KEYS), folder)
-        group, readings = "station string, month_no int", ddl(READING_TYPES)
-        report, fill = f"{group}, {readings}", f"{group}, row_count bigint, {readings}"
-        self._reports = RollingTable(self.spark, f"{folder}/reports", report, cluster_by="month_no")
+        group = "station string, month_no int"
+        count = f"{group}, place int, number double, text string, weight bigint"
+        fill = f"{group}, row_count bigint, {ddl(READING_TYPES)}"
+        self._counts = _ValueCounts(self.spark, f"{folder}/counts", count, ["month_no", "station"])
         self._fills = KeyedTable(self.spark, f"{folder}/fills", fill, GROUP_KEYS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._reports.commit(batch_id, batch)
-        arrivals = self._reports.added_in(batch_id)
-        changed, months = run_together(
+        readings = NUMERIC_READINGS, TEXT_READINGS
+        nearby, changed, _ = run_together(
             self.spark,
-            lambda: Lookup.store(arrivals.select(*GROUP_KEYS).distinct(), GROUP_KEYS),
-            lambda: arrivals.agg(F.collect_set("month_no")).collect()[0][0],
+            lambda: near_months(batch),
+            lambda: Lookup.store(batch.select(*GROUP_KEYS).distinct(), GROUP_KEYS),
+            lambda: self._counts.commit(batch_id, count_values(batch, *readings)),
         )
-        known = self._reports.read(before=batch_id + 1)
-        reports = changed.join(known.where(F.col("month_no").isin(months)), "left_semi")
-        statistics = TierStatistics(reports, NUMERIC_READINGS, TEXT_READINGS)
-        self._fills.commit(batch_id, statistics.station_months())
+        totals = checkpoint(self._counts.totals(batch_id + 1, nearby, changed))
+        self._fills.commit(batch_id, statistics_of_counts(totals, GROUP_KEYS, *readings))
 
     def result(self) -> DataFrame:
         return self._fills.read()
@@ -139,7 +180,7 @@ class OnlineClassifier(StreamJob):
         epoch, row_count = state.epoch + 1, rows.count()
         if row_count == 0:
             return replace(state, epoch=epoch)
-        shards = Shards.pack(rows, ["obs_id"], "rained", row_count, np.float32)
+        shards = Shards.pack(rows, ["obs_id"], "rained", row_count, np.float32, self._schedule)
         return next(train_epochs(shards, state, replace(self._schedule, epochs=epoch)))
 
     def result(self) -> DataFrame:

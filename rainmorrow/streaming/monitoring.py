@@ -1,6 +1,6 @@
 """Running tallies of the scoring input and of how the forecasts fare."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from rainmorrow.schema import READINGS, ddl
 from rainmorrow.session import run_together
 from rainmorrow.sources.commits import KeyedTable, RollingTable
 from rainmorrow.streaming.base import StreamJob
+from rainmorrow.streaming.footprint import near_days
 from rainmorrow.streaming.replay import rainfall_feed, replay, request_feed
 from rainmorrow.workspace import output_folder
 
@@ -96,7 +97,7 @@ class ForecastVerifier(StreamJob):
 
     Either side may come first by any margin, and a report may be corrected, so both are kept.
     When a forecast's deciding report changes, its old outcome is taken back and its new one added.
-    A batch reads back only the stretch of days that it speaks of.
+    A batch reads back only the station-days that it speaks of.
     """
 
     def __init__(
@@ -109,14 +110,15 @@ class ForecastVerifier(StreamJob):
         forecast = f"request_id bigint, {day}, pred_rainfall_mm double, pred_rain string"
         report = f"{day}, report struct<received_at timestamp, obs_id bigint, rainfall double>"
         sums = {**dict.fromkeys(_OUTCOME_COUNTS.values(), "bigint"), "total_error": _ERROR_TYPE}
-        self._forecasts = RollingTable(self.spark, f"{folder}/forecasts", forecast, "obs_date")
-        self._reports = RollingTable(self.spark, f"{folder}/reports", report, "obs_date")
+        order = ["obs_date", "station"]
+        self._forecasts = RollingTable(self.spark, f"{folder}/forecasts", forecast, order)
+        self._reports = RollingTable(self.spark, f"{folder}/reports", report, order)
         self._stations = Tally(self.spark, f"{folder}/stations", {"station": "string"}, sums)
         self._model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         concerned = _on_days_concerned(batch)
-        earlier = self._forecasts.read(before=batch_id).where(concerned)
+        earlier = concerned(self._forecasts.read(before=batch_id))
         forecasts = self._model.forecast_once(batch.where("request_id IS NOT NULL"))
         first_seen = forecasts.join(earlier.select("request_id"), "request_id", "left_anti")
         reports = deciding_reports(batch.where("obs_id IS NOT NULL"))
@@ -138,24 +140,14 @@ class ForecastVerifier(StreamJob):
         )
         self._stations.add(batch_id, increments)
 
-    def _revisions(self, batch_id: int, concerned: Column) -> DataFrame:
+    def _revisions(self, batch_id: int, concerned: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Forecasts with an ``observed_mm`` that now counts (``sign`` 1) or no longer does (-1)."""
-        forecasts = self._forecasts.read(before=batch_id + 1).where(concerned)
-        reports = self._reports.read(before=batch_id + 1).where(concerned)
+        forecasts = concerned(self._forecasts.read(before=batch_id + 1))
+        reports = concerned(self._reports.read(before=batch_id + 1))
         is_new = f"added_in = {batch_id}"
-        touched = (
-            forecasts.where(is_new)
-            .select(*STATION_DAY)
-            .distinct()
-            .unionByName(reports.where(is_new).select(*STATION_DAY))
-        )
-        observed = (
-            reports.join(touched, STATION_DAY, "left_semi")
-            .groupBy(*STATION_DAY)
-            .agg(
-                F.expr("max(report).rainfall AS mm_now"),
-                F.expr(f"(max(report) FILTER (WHERE NOT {is_new})).rainfall AS mm_before"),
-            )
+        observed = reports.groupBy(*STATION_DAY).agg(
+            F.expr("max(report).rainfall AS mm_now"),
+            F.expr(f"(max(report) FILTER (WHERE NOT {is_new})).rainfall AS mm_before"),
         )
         return (
             Lookup.store(observed, STATION_DAY)
@@ -170,15 +162,23 @@ class ForecastVerifier(StreamJob):
         return self._stations.read().withColumn("mae", mae).drop("total_error")
 
 
-def _on_days_concerned(batch: DataFrame) -> Column:
-    """A filter that keeps every stored row that a row of the batch could match or repeat.
+def _on_days_concerned(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps just the stored rows that a row of the batch could match or repeat.
 
     A report decides the forecasts of the day before its own.
     """
-    day_no = F.unix_date("obs_date")
-    ends = batch.agg(F.min(day_no) - 1, F.max(day_no)).collect()[0]
-    first, last = (F.date_from_unix_date(F.lit(end)) for end in ends)
-    return F.col("obs_date").between(first, last) | F.isnull("obs_date")
+
+    def overlaps(first: Column, last: Column) -> Column:
+        return F.col("obs_date").between(first, last) | F.col("obs_date").eqNullSafe(first)
+
+    days = batch.where("request_id IS NOT NULL OR obs_date IS NOT NULL").selectExpr(
+        "station", "if(request_id IS NULL, date_sub(obs_date, 1), obs_date) AS obs_date"
+    )
+    # A struct is never null, so undated requests are found too.
+    key = F.struct(*STATION_DAY).alias("station_day")
+    touched = Lookup.store(days.distinct().select("*", key), ["station_day"])
+    nearby = near_days(touched.table, overlaps)
+    return lambda stored: touched.join(stored.where(nearby).select("*", key), "left_semi")
 
 
 def stream_input_monitor(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:

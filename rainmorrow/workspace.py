@@ -6,6 +6,9 @@ Everything lives under ``spark.checkpoint.dir``, so it outlasts the loss of any
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -35,9 +40,25 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return path.rstrip("/")
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables and checkpoints that are made inside, on leaving."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            filesystem.remove_own_folder(spark, folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, shared_folder(spark), "scratch")
+    """A new shared folder that lasts as long as the application, or ``short_lived_scratch``."""
+    folder = filesystem.make_temporary_folder(spark, shared_folder(spark), "scratch")
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,4 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _short_lived.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored

@@ -33,16 +33,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """About 2,600 reports."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """About 26,000 reports: enough to judge what a network has learnt."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,7 +71,6 @@ def as_if_huge(monkeypatch) -> None:
         "operators.neighbours.MIN_ROWS_PER_CELL": 8,
         "operators.neighbours.MAX_HALVINGS_PER_LEVEL": 2,
         "sources.commits.ROLL_UP_EVERY": 2,
-        "network.shards.MIN_ROWS_PER_SHARD": 20,
         "network.shards.FAN_IN": 3,
     }
     for name, value in limits.items():

@@ -21,7 +21,7 @@ def test_repeated_commit_replaces_and_failed_commit_is_invisible(spark, tmp_path
 
 def test_roll_ups_keep_every_row_once_in_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("rainmorrow.sources.commits.ROLL_UP_EVERY", 2)
-    table = RollingTable(spark, str(tmp_path), "id bigint", cluster_by="id")
+    table = RollingTable(spark, str(tmp_path), "id bigint", cluster_by=["id"])
     numbers = [0, 1, 2, 2, 3, 5, 6, 8, 9]
     for number in numbers:
         table.commit(number, spark.range(number, number + 1, numPartitions=1))

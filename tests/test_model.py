@@ -1,6 +1,8 @@
 """Fills, scaler and the saved form of a model."""
 
+import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +13,13 @@ from rainmorrow.model.preprocessor import Preprocessor
 from rainmorrow.model.scaler import Scaler
 from rainmorrow.model.store import ModelStore
 from rainmorrow.network.dense import Network
+from rainmorrow.plans.evaluation.comparisons import compare_model_versions
+from rainmorrow.plans.training.whole_model import train_model
 from rainmorrow.sources.tables import read_requests
 from tests.support import assert_same_rows, report, reports_table
 
+TABLES = ("station_fills", "fallback_fills", "model_scaler", "model_layers", "model_config")
+
 
 @pytest.fixture(scope="module")
 def model(spark, small_data):
@@ -90,15 +96,31 @@ def test_saving_twice_and_loading_gives_the_same_forecasts(spark, small_data, mo
     requests = read_requests(spark, small_data)
     loaded = store.forecaster(store.latest_version())
     assert_same_rows(loaded.forecast(requests).collect(), model.forecast(requests).collect())
-    tables = ("station_fills", "fallback_fills", "model_scaler", "model_layers", "model_config")
-    for table in tables:
+    for table in TABLES:
         written = spark.read.parquet(f"{tmp_path}/{table}.parquet")
         given = spark.read.parquet(f"{small_data}/{table}.parquet")
         assert written.dtypes == given.dtypes
 
+
+def test_new_version_is_saved_beside_unchanged_ones(spark, small_data, model, tmp_path):
+    for table in Path(small_data).glob("*.parquet"):
+        shutil.copyfile(table, tmp_path / table.name)
+    store = ModelStore.for_saving(spark, str(tmp_path))
+    assert store.next_version(after="v1") == "v3"
+    store.save("v3", replace(model, threshold=0.1))
+    for table in TABLES:
+        now, before = (spark.read.parquet(f"{at}/{table}.parquet") for at in (tmp_path, small_data))
+        assert_same_rows(now.where("model_version != 'v3'").collect(), before.collect())
+    _, second, third = sorted(compare_model_versions(spark, str(tmp_path)).collect())
+    assert third.model_version == "v3" and third.mse == second.mse and third.f1 != second.f1
+
+
+def test_bad_target_is_refused_before_anything_is_read_or_written(spark, tmp_path):
+    (tmp_path / "model_layers.parquet").mkdir()
+    (tmp_path / "model_layers.parquet" / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
-        store.save("another", model)
-    assert store.versions() == ["mine"]
+        train_model(spark, "no such history", str(tmp_path))
+    assert [path.name for path in tmp_path.rglob("*")] == ["model_layers.parquet", "notes.txt"]
 
 
 def test_loading_names_the_absent_piece(spark, small_data, model, tmp_path):

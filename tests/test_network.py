@@ -10,8 +10,8 @@ from rainmorrow.errors import NotEnoughDataError
 from rainmorrow.network.dense import RELU, SIGMOID, Layer, Network
 from rainmorrow.network.diagnostics import classification_by_epoch, regression_by_epoch
 from rainmorrow.network.inference import attribute
-from rainmorrow.network.learning import Adam, Schedule
-from rainmorrow.network.shards import MAX_ROWS_PER_SHARD, Shards, shard_count_for
+from rainmorrow.network.learning import Adam, Backpropagation, Schedule, dropout_masks
+from rainmorrow.network.shards import Shards
 from rainmorrow.network.state_log import StateLog
 from rainmorrow.network.training import TrainingState, descend, train, train_epochs
 from rainmorrow.sources.tables import small_table
@@ -47,7 +47,8 @@ def packed(spark, targets, precision=np.float32, partitions: int = 2) -> Shards:
         for number, (features, target) in enumerate(zip(FEATURES.tolist(), targets, strict=True))
     ]
     rows = small_table(spark, records, "id bigint, features array<double>, target double")
-    return Shards.pack(rows.repartition(partitions), ["id"], "target", len(records), precision)
+    rows, eight_shards = rows.repartition(partitions), Schedule(rows_per_shard=75)
+    return Shards.pack(rows, ["id"], "target", len(records), precision, eight_shards)
 
 
 @pytest.mark.parametrize(("output", "expected"), [(RELU, 0), (SIGMOID, 0.268941)])
@@ -86,9 +87,38 @@ def test_contributions_add_up_to_the_move_from_the_baseline(output):
     assert np.isnan(attribute(network, np.array([[1, np.nan, 1]]))).all()
 
 
-@pytest.mark.parametrize("row_count", [1, 5_000, 10**6, 10**12])
-def test_shards_stay_bounded(row_count):
-    assert 1 <= row_count / shard_count_for(row_count) <= MAX_ROWS_PER_SHARD
+@pytest.mark.parametrize("row_count", [1, 3_071, 3_072, 2**21, 2**21 + 1, 10**12])
+def test_shards_are_the_fewest_that_keep_to_the_schedules_size(row_count):
+    shards = Schedule(rows_per_shard=1_000).shard_count(row_count)
+    assert (shards - 1) * 1_000 < row_count <= shards * 1_000
+
+
+def test_dropout_silences_its_share_of_hidden_units_and_keeps_their_mean():
+    masks = dropout_masks(small_network(RELU), 100, 64, 0.2, np.random.default_rng(1))
+    assert [mask.shape for mask in masks] == [(100, 8, 64), (100, 4, 64)]
+    for mask in masks:
+        assert set(mask.ravel()) == {0, 1.25} and (mask[0] != mask[1]).any()
+        assert np.mean(mask == 0) == pytest.approx(0.2, abs=0.01)
+
+
+def test_gradient_under_dropout_is_that_of_the_thinned_network():
+    network, features, labels = small_network(SIGMOID), FEATURES[:64], LABELS[:64]
+    masks = [mask[0] for mask in dropout_masks(network, 1, 64, 0.5, np.random.default_rng(2))]
+
+    def loss(parameters: np.ndarray) -> float:
+        *hidden, last = network.viewing(parameters).layers
+        signal = features
+        for layer, mask in zip(hidden, masks, strict=True):
+            signal = np.maximum(signal @ layer.weights + layer.bias, 0) * mask.T
+        sums = (signal @ last.weights + last.bias)[:, 0]
+        return np.mean(np.logaddexp(0, sums) - labels * sums)
+
+    parameters = network.parameters()
+    backpropagation = Backpropagation(network, parameters, 64)
+    backpropagation.run(features, labels, masks)
+    nudges = 1e-6 * np.eye(len(parameters))
+    expected = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in nudges]
+    assert backpropagation.gradient == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize("output", [RELU, SIGMOID])

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rainmorrow.operators.tiers import TierStatistics
+from rainmorrow.operators.tiers import TierStatistics, count_values, statistics_of_counts
 from tests.support import assert_same_rows
 
 SCHEMA = "station string, month_no int, coarse double, fine double, word string"
@@ -66,8 +66,9 @@ def test_all_tiers_are_exact(table, rows):
 
 
 def test_station_months_alone(table, rows):
-    tiers = TierStatistics(table, ["coarse", "fine"], ["word"]).station_months()
-    actual = tiers.select("tier", "station", "month_no", *FIGURES).collect()
+    keys, columns = ["station", "month_no"], (["coarse", "fine"], ["word"])
+    tiers = statistics_of_counts(count_values(table.dropna(subset=keys), *columns), keys, *columns)
+    actual = tiers.selectExpr("'station_month'", "station", "month_no", *FIGURES).collect()
     assert_same_rows(actual, [row for row in expected_tiers(rows) if row[0] == "station_month"])
 
 

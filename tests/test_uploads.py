@@ -147,5 +147,7 @@ def test_folder_of_files_reads_like_the_uploads_table(spark, tmp_path):
     (tmp_path / "sub").mkdir()
     for name, content in {**contents, "notes.txt": b"skipped"}.items():
         (tmp_path / name).write_bytes(content)
-    uploads = read_upload_folder(spark, str(tmp_path)).select("file_id", "csv_text")
-    assert sorted(uploads.collect()) == [(1, "x,ü\r\n1,2"), (2, None), (3, "caf�")]
+    uploads = read_upload_folder(spark, str(tmp_path)).orderBy("file_name").collect()
+    assert [row.csv_text for row in uploads] == ["x,ü\r\n1,2", None, "caf�"]
+    with_notes = {row.file_id for row in read_upload_folder(spark, str(tmp_path), "*").collect()}
+    assert len(with_notes) == 4 and with_notes > {row.file_id for row in uploads}
