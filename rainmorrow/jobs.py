@@ -3,8 +3,8 @@
 from rainmorrow.plans.evaluation import classification, comparisons, predictions, rainfall
 from rainmorrow.plans.features import filling, matrix, sampling
 from rainmorrow.plans.history import audits, late_reports, preparation, storage
-from rainmorrow.plans.scoring import backfill, monitoring, requests, uploads
-from rainmorrow.plans.training import experiments, networks, whole_model
+from rainmorrow.plans.scoring import backfill, monitoring, recalibration, requests, uploads
+from rainmorrow.plans.training import challenge, experiments, networks, whole_model
 from rainmorrow.streaming import forecasting, learning
 from rainmorrow.streaming import monitoring as stream_monitoring
 
@@ -32,6 +32,8 @@ _ALL = (
     matrix.fit_scaler,
     matrix.standardize_features,
     matrix.build_training_matrix,
+    matrix.balance_training_matrix,
+    matrix.feature_correlations,
     filling.fit_median_tiers,
     filling.fit_mode_tiers,
     filling.approx_median_tiers,
@@ -40,6 +42,7 @@ _ALL = (
     filling.fill_error_by_tier,
     whole_model.train_and_save_models,
     whole_model.train_then_score,
+    challenge.challenge_saved_model,
     networks.train_rainfall_regressor,
     networks.train_rain_classifier,
     networks.training_history,
@@ -52,6 +55,7 @@ _ALL = (
     requests.score_requests_batch,
     requests.preprocess_requests,
     requests.explain_forecasts,
+    recalibration.recalibrate_forecasts,
     monitoring.unscorable_requests,
     monitoring.fill_tier_usage,
     monitoring.feature_drift,

@@ -7,7 +7,7 @@ import pytest
 from rainmorrow.model.store import NEXT_VERSION, ModelStore
 from rainmorrow.plans.features import sampling
 from rainmorrow.plans.features.filling import approx_median_tiers
-from rainmorrow.plans.features.matrix import build_training_matrix
+from rainmorrow.plans.features.matrix import balance_training_matrix, build_training_matrix
 from rainmorrow.schema import COMPASS_DEGREES, FEATURES, READINGS, TEXT_READINGS, WIND_DIRECTIONS
 from tests.support import assert_same_rows, brute_force_neighbours, stated
 
@@ -107,3 +107,21 @@ def test_approximate_medians_cover_the_same_groups(spark, awkward_data):
     approximate = approx_median_tiers(spark, awkward_data).collect()
     groups = ([(*row[:-1], row[-1] is None) for row in rows] for rows in (approximate, exact))
     assert_same_rows(*groups)
+
+
+def test_balanced_matrix_adds_only_train_rows_between_near_neighbours(spark, medium_data, tmp_path):
+    rows = balance_training_matrix(spark, medium_data, str(tmp_path)).toPandas()
+    real, added = rows[~rows.is_synthetic].set_index("row_id"), rows[rows.is_synthetic]
+    plain = build_training_matrix(spark, medium_data).toPandas().set_index("obs_id")
+    assert len(real) == len(plain) and (plain.split[real.index] == real.split).all()
+    np.testing.assert_allclose(real[[*FEATURES]], plain.loc[real.index, [*FEATURES]], atol=1e-9)
+    assert rows[rows.split == "train"].rained.mean() == 0.5 and set(added.split) == {"train"}
+
+    pool = real[(real.split == "train") & (real.rained == 1)][[*FEATURES]]
+    bases, neighbours = (pool.loc[ids].to_numpy() for ids in (added.base_id, added.neighbour_id))
+    between = bases + added.mix.to_numpy()[:, None] * (neighbours - bases)
+    np.testing.assert_allclose(added[[*FEATURES]], between, atol=1e-9)
+    exact = brute_force_neighbours(pool.index.to_numpy(), pool.to_numpy())
+    fifth = added.base_id.map({base: distance for base, _, _, distance in exact})
+    assert np.mean(np.linalg.norm(neighbours - bases, axis=1) <= fifth + 1e-6) > 0.8
+    assert (tmp_path / "balanced_matrix.parquet" / "split=val").is_dir()
