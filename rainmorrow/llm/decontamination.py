@@ -3,7 +3,7 @@
 1. Items fall into size classes, and each class has a window of about its items' length. Documents
    are cut into such windows at a stride, and items at every word. So wherever an item stands in a
    document, one window of each lines up exactly.
-2. Windows get 64-bit SimHash fingerprints of their words, which are cut into four blocks. Within
+2. Windows get 64-bit SimHash fingerprints of their word pairs, cut into four blocks. Within
    Hamming distance ``r``, some block differs in ``r // 4`` bits at most (Norouzi et al., 2012). The
    index lists all such variants of the items' blocks, so it misses no fingerprint within ``r``.
 3. A candidate is verified on the document's words where the whole item would stand.
@@ -26,6 +26,8 @@ from rainmorrow.operators.lookup import Lookup
 from rainmorrow.workspace import checkpoint
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# With single words as features, a few "the" would decide a fingerprint, and make many alike.
+PAIR_HASHES = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
 BLOCKS, BLOCK_BITS = 4, 16
 MIN_SEGMENTS = 3
 INDEX_BYTES_AT_ONCE = 128 * 2**20
@@ -53,13 +55,14 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated`` and the sorted ``matches``.
 
-    A match has ``item_id``, ``first_word`` (from 0), ``n_words`` and ``similarity``, and is the best
-    and then first place of that item. ``benchmark`` has ``item_id`` and ``text``. Texts and items
-    that are null or have no words match nothing, and an item shorter than a shingle must stand in
-    the text whole. Only the text decides, so rows may repeat and ids may be null. Repeated items
-    count once, and other columns are ignored.
+    A match has ``item_id``, ``first_word`` (from 0), ``n_words`` and ``similarity``, and is the
+    best and then first place of that item. ``benchmark`` has ``item_id`` and ``text``. Texts and
+    items that are null or have fewer than two words match nothing, and an item shorter than a
+    shingle must stand in the text whole. Only the text decides, so rows may repeat and ids may be
+    null. Repeated items count once, and other columns are ignored.
     """
-    best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.expr("(similarity, -first_word)"))
+    place = F.struct("first_word", "n_words", "similarity")
+    best = F.max_by(place, F.struct("similarity", -F.col("first_word")))
     per_text = (
         _verified_matches(docs, benchmark, settings)
         .groupBy("text_key", "item_id")
@@ -92,7 +95,7 @@ def _words() -> Column:
 
 
 def _verified_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    items = benchmark.select("item_id", _words()).where("size(words) > 0").distinct()
+    items = benchmark.select("item_id", _words()).where("size(words) > 1").distinct()
     items = checkpoint(items.withColumn("item", F.xxhash64("item_id", "words")))
     places = _candidates(docs, items, settings.radius).groupBy("text_key")
     places = checkpoint(places.agg(F.collect_set(F.struct("item", "start", "length")).alias("all")))
@@ -149,9 +152,9 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     An index too large for one broadcast is divided by item, and the parts are probed in turn.
     """
     stride = F.greatest(
-        F.lit(1), *(F.when(F.size("words") + 1 >= (MIN_SEGMENTS + 1) * s, s) for s in STRIDES)
+        F.lit(1), *(F.when(F.size("words") >= (MIN_SEGMENTS + 1) * s, s) for s in STRIDES)
     )
-    segments = f"int(least((size(words) + 1) div stride - 1, {MAX_SEGMENTS})) AS segments"
+    segments = f"int(least(size(words) div stride - 1, {MAX_SEGMENTS})) AS segments"
     sized = items.withColumn("stride", stride).selectExpr("*", segments)
     shapes = defaultdict(list)
     for shape in sorted(sized.select("stride", "segments").distinct().collect()) or [(1, 1)]:
@@ -159,15 +162,15 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 
     index = Lookup.store(_index(sized, shapes, radius), ["block"])
     parts = math.ceil(index.size_in_bytes / INDEX_BYTES_AT_ONCE) or 1
-    windows = window_fingerprints(docs.select(_text_key(), _words()), shapes)
-    probes = windows.select("*", F.explode(_blocks()).alias("block"))
+    hashed = docs.select(_text_key(), _words()).selectExpr("text_key", f"{PAIR_HASHES} AS hashes")
+    probes = window_fingerprints(hashed, shapes).select("*", F.explode(_blocks()).alias("block"))
 
     def probe(part: int) -> DataFrame:
         entries = index.table.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
         near = probes.join(F.broadcast(entries), "block").where(
             f"bit_count(fingerprint ^ item_fingerprint) <= {radius}"
         )
-        found = near.selectExpr("text_key", "item", "first_word - offset AS start", "length")
+        found = near.selectExpr("text_key", "item", "place - offset AS start", "length")
         return checkpoint(found.distinct())
 
     return reduce(DataFrame.union, map(probe, range(parts)))
@@ -192,7 +195,7 @@ def _index(items: DataFrame, shapes: dict[int, list[int]], radius: int) -> DataF
         "shift",
         "size(words) AS length",
         "stride * segments AS own_width",
-        "slice(words, shift + 1, size(words)) AS words",
+        f"slice({PAIR_HASHES}, shift + 1, size(words)) AS hashes",
     )
     flips = [
         sum(1 << bit for bit in bits)
@@ -202,7 +205,7 @@ def _index(items: DataFrame, shapes: dict[int, list[int]], radius: int) -> DataF
     return (
         window_fingerprints(shifted, shapes)
         .where("width = own_width")
-        .selectExpr("item", "length", "first_word + shift AS offset", "width", "fingerprint")
+        .selectExpr("item", "length", "place + shift AS offset", "width", "fingerprint")
         .distinct()
         .select("*", F.explode(_blocks()).alias("exact"))
         .select("*", F.explode(F.lit(flips)).alias("flip"))

@@ -1,9 +1,9 @@
-"""SimHash fingerprints (Charikar, 2002) of sliding windows of words, as SQL expressions.
+"""SimHash fingerprints (Charikar, 2002) of sliding windows of hashes, as SQL expressions.
 
-A fingerprint has a bit set where more than half of the words' hashes have it. To count 64 bits at
-once, counters lie side by side in 64-bit numbers. A *segment* of up to 8 words needs four numbers
-of 4-bit counters, and a *window* of up to 6 segments eight numbers of 8-bit counters. The top
-counter of each number counts downwards, so that no sum overflows.
+A fingerprint has a bit set where more than half of a window's hashes have it. To count 64 bits at
+once, counters lie side by side in 64-bit numbers. A *segment* of up to 8 hashes needs four
+numbers of 4-bit counters, and a *window* of up to 6 segments eight numbers of 8-bit counters. The
+top counter of each number counts downwards, so that no sum overflows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,12 +28,12 @@ TOP_BYTE = _signed(0x0100000000000000)
 
 
 def window_fingerprints(rows: DataFrame, shapes: Mapping[int, Sequence[int]]) -> DataFrame:
-    """Replace ``words`` by one row per window, with ``first_word``, ``width`` and ``fingerprint``.
+    """Replace ``hashes`` by one row per window, with ``place``, ``width`` and ``fingerprint``.
 
     ``shapes`` maps each stride, one of ``STRIDES``, to the widths wanted at it, counted in strides.
-    A window starts at every multiple of its stride where it fits. A word's hash is ``xxhash64``.
+    A window starts at every multiple of its stride where it fits.
     """
-    others = [name for name in rows.columns if name != "words"]
+    others = [name for name in rows.columns if name != "hashes"]
     padding = f"array_repeat(0L, {MAX_SEGMENTS})"
     levels = ", ".join(
         f"struct({stride} AS stride, array({', '.join(map(str, sizes))}) AS sizes, "
@@ -49,15 +49,15 @@ def window_fingerprints(rows: DataFrame, shapes: Mapping[int, Sequence[int]]) ->
     ]
     return (
         _segment_counts(rows, others, shapes)
-        .selectExpr(*others, "n_words", f"inline(array({levels}))")
-        .selectExpr("*", "explode(sequence(0, int(n_words div stride))) AS segment")
-        .selectExpr(*others, "n_words", "stride", "sizes", "segment", *reads)
+        .selectExpr(*others, "n_hashes", f"inline(array({levels}))")
+        .selectExpr("*", "explode(sequence(0, int(n_hashes div stride))) AS segment")
+        .selectExpr(*others, "n_hashes", "stride", "sizes", "segment", *reads)
         .selectExpr("*", "explode(sizes) AS size")
-        .where("(segment + size) * stride <= n_words")
+        .where("(segment + size) * stride <= n_hashes")
         .selectExpr("*", "shiftright(size * stride, 1) AS half")
         .selectExpr(
             *others,
-            "segment * stride AS first_word",
+            "segment * stride AS place",
             "size * stride AS width",
             f"{_majority(reach)} AS fingerprint",
         )
@@ -70,28 +70,28 @@ def _segment_counts(rows: DataFrame, others: Sequence[str], strides: Sequence[in
     def vote(word_hash: str, lane: int) -> str:
         return f"shiftright(shiftleft({word_hash}, {3 - lane}) & {NIBBLE_TOPS}, 3)"
 
-    def halved(array: str, term: str) -> str:
+    def halved(array: str, term: str = "{}") -> str:
         pair = f"{term.format(f'{array}[i]')} + {term.format(f'{array}[i + 1]')}"
         return f"transform(sequence(0, size({array}) - 2, 2), i -> {pair})"
 
-    hashes = f"concat(transform(words, word -> xxhash64(word)), array_repeat(0L, {STRIDES[-1]}))"
-    counted = rows.selectExpr(*others, "size(words) AS n_words", f"{hashes} AS hashes").selectExpr(
+    padded = f"concat(hashes, array_repeat(0L, {STRIDES[-1]})) AS hashes"
+    counted = rows.selectExpr(*others, "size(hashes) AS n_hashes", padded).selectExpr(
         "*",
         *(f"transform(hashes, one -> {vote('one', lane)}) AS by_1_{lane}" for lane in LANES),
         *(f"{halved('hashes', vote('{}', lane))} AS by_2_{lane}" for lane in LANES),
     )
     for stride in (4, 8):
-        sums = (f"{halved(f'by_{stride // 2}_{lane}', '{}')} AS by_{stride}_{lane}" for lane in LANES)
+        sums = (halved(f"by_{stride // 2}_{lane}") + f" AS by_{stride}_{lane}" for lane in LANES)
         counted = counted.selectExpr("*", *sums)
     wanted = [f"by_{stride}_{lane}" for stride in strides for lane in LANES]
-    return counted.select(*others, "n_words", *wanted)
+    return counted.select(*others, "n_hashes", *wanted)
 
 
 def _majority(reach: range) -> str:
     """A bias lifts each counter's top bit exactly when it has counted more than ``half``."""
-    lower_bias = f"(127 - half) * {LOWER_BYTES}"
-    low_half = (0, "{} & " + LOW_NIBBLES, f"{lower_bias} - (half + 1) * {TOP_BYTE}")
-    high_half = (4, "shiftright({}, 4) & " + LOW_NIBBLES_AND_SIGN, f"{lower_bias} + half * {TOP_BYTE}")
+    lower = f"(127 - half) * {LOWER_BYTES}"
+    low_half = (0, "{} & " + LOW_NIBBLES, f"{lower} - (half + 1) * {TOP_BYTE}")
+    high_half = (4, "shiftright({}, 4) & " + LOW_NIBBLES_AND_SIGN, f"{lower} + half * {TOP_BYTE}")
     bits = []
     for lane in LANES:
         inside = [f"if(size > {step}, counts_{lane}_{step}, 0L)" for step in reach]

@@ -2,10 +2,15 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from rainmorrow.llm.decontamination import MatchSettings, benchmark_matches, drop_contaminated
+from rainmorrow.llm.decontamination import (
+    PAIR_HASHES,
+    MatchSettings,
+    benchmark_matches,
+    drop_contaminated,
+)
 from rainmorrow.llm.jobs import contamination_report
 from rainmorrow.llm.simhash import window_fingerprints
 from rainmorrow.sources.tables import small_table
@@ -17,15 +22,14 @@ def benchmark_of(spark, items):
     return small_table(spark, records, "item_id bigint, text string, words string")
 
 
-def simhasher(spark, vocabulary):
-    table = small_table(spark, [{"word": word} for word in set(vocabulary)], "word string")
-    hashes = dict(table.select("word", F.xxhash64("word")).collect())
+def simhash(hashes: list[int]) -> int:
+    votes = (sum(value >> bit & 1 for value in hashes) for bit in range(64))
+    return sum((2 * count > len(hashes)) << bit for bit, count in enumerate(votes))
 
-    def simhash(words: list[str]) -> int:
-        votes = (sum(hashes[word] >> bit & 1 for word in words) for bit in range(64))
-        return sum((2 * count > len(words)) << bit for bit, count in enumerate(votes))
 
-    return simhash
+def pair_hashes(spark, texts: list[str]) -> list[list[int]]:
+    table = small_table(spark, [{"words": text.split()} for text in texts], "words array<string>")
+    return [hashes for (hashes,) in table.selectExpr(PAIR_HASHES).collect()]
 
 
 def similarity(one: list[str], other: list[str]) -> float:
@@ -35,59 +39,62 @@ def similarity(one: list[str], other: list[str]) -> float:
 
 
 def test_fingerprints_equal_plain_simhash(spark):
-    words = prose(1, 90) + [word for word in prose(2, 6) for _ in range(56)]
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 150).tolist() + [-1] * 60 + [0] * 60
     shapes = {1: [1, 6], 2: [3], 4: [4, 5], 8: [3, 6]}
-    table = small_table(spark, [{"words": words}, {"words": []}], "words array<string>")
-    found = [(at, width, bits % 2**64) for at, width, bits in window_fingerprints(table, shapes).collect()]
-    simhash = simhasher(spark, words)
-    assert sorted(found) == sorted(
-        (at, size * stride, simhash(words[at : at + size * stride]))
+    table = small_table(spark, [{"hashes": hashes}, {"hashes": []}], "hashes array<bigint>")
+    found = window_fingerprints(table, shapes).collect()
+    assert sorted((at, width, bits % 2**64) for at, width, bits in found) == sorted(
+        (at, size * stride, simhash(hashes[at : at + size * stride]))
         for stride, sizes in shapes.items()
         for size in sizes
-        for at in range(0, len(words) - size * stride + 1, stride)
+        for at in range(0, len(hashes) - size * stride + 1, stride)
     )
 
 
 def test_items_of_any_length_are_found_at_any_offset(spark, any_size):
-    items = {n: [f"i{n}x{place}" for place in range(n)] for n in (1, 4, 7, 14, 15, 30, 31, 62, 150)}
+    items = {n: [f"i{n}x{place}" for place in range(n)] for n in (2, 7, 8, 15, 16, 31, 32, 63, 150)}
     rows, expected = [], {}
     for item_id, item in items.items():
         for offset in range(9):
             planted = prose(offset, offset) + item + prose(item_id, offset % 3 * 11)
             expected[len(rows)] = [(item_id, offset, item_id, 1.0)]
             rows.append((len(rows), ",\n".join(planted).upper()))
-    for text in [*ODD_TEXTS, edited(prose(3, 500)), edited(items[62][:30] + prose(4, 50))]:
+    for text in [*ODD_TEXTS, edited(prose(3, 500)), edited(items[63][:30] + prose(4, 50))]:
         expected[len(rows)] = []
         rows.append((len(rows), text))
     listed = [(item_id, edited(item)) for item_id, item in items.items()]
-    benchmark = benchmark_of(spark, [*listed, listed[0], (200, None), (201, ""), (202, "?!")])
+    benchmark = benchmark_of(spark, [*listed, listed[0], (200, None), (201, ""), (202, "One?!")])
     found = benchmark_matches(documents(spark, rows), benchmark).collect()
     assert sorted(found) == [(doc_id, bool(hits), hits) for doc_id, hits in expected.items()]
 
 
 @pytest.mark.parametrize("radius", [7, 9])
 def test_exactly_the_fingerprints_within_the_radius_are_verified(spark, radius):
-    item = [f"word{place}" for place in range(55)]
-    texts = [edited(item, *range(n % 40, n % 40 + 1 + n % 4), mark=str(n)) for n in range(80)]
-    simhash = simhasher(spark, item + " ".join(texts).split())
-    distances = [(simhash(text.split()[:48]) ^ simhash(item[:48])).bit_count() for text in texts]
-    assert {radius, radius + 1} <= set(distances)
+    # The item has one window of 48 pairs at each of 8 offsets, and so long a text has one window.
+    item = [f"word{place}" for place in range(56)]
+    texts = [edited(item, *range(n % 40, n % 40 + 1 + n % 3), mark=str(n)) for n in range(80)]
+    of_item, *of_texts = pair_hashes(spark, [edited(item), *texts])
+    listed = [simhash(of_item[offset:][:48]) for offset in range(8)]
+    distances = [[(simhash(own[:48]) ^ other).bit_count() for other in listed] for own in of_texts]
+    assert {radius, radius + 1} <= set(map(min, distances))
     settings = MatchSettings(radius=radius, threshold=0.1)
     docs, benchmark = documents(spark, enumerate(texts)), benchmark_of(spark, [(1, edited(item))])
     for doc_id, _, matches in benchmark_matches(docs, benchmark, settings).collect():
-        words = texts[doc_id].split()
-        nearest = min((simhash(words[:48]) ^ simhash(item[at:][:48])).bit_count() for at in range(8))
-        assert bool(matches) == (nearest <= radius)
-        if distances[doc_id] <= radius:
-            assert matches[0].similarity == pytest.approx(similarity(words, item))
-
-
-def test_repeats_count_in_the_similarity_and_word_order_matters(spark):
-    item = ["ha", "hoo"] * 12 + prose(5, 31)
-    swapped, shuffled = item[24:48] + item[:24] + item[48:], sorted(item[:48]) + item[48:]
-    docs = documents(spark, [(1, edited(swapped)), (2, edited(shuffled))])
-    found = benchmark_matches(docs, benchmark_of(spark, [(1, edited(item))]), MatchSettings(7, 5, 0.5))
-    first, second = sorted(found.collect())
+        assert bool(matches) == (min(distances[doc_id]) <= radius)
+        if distances[doc_id][0] <= radius:
+            assert matches[0].similarity == pytest.approx(similarity(texts[doc_id].split(), item))
+
+
+def test_equal_fingerprints_are_verified_on_shingles_with_their_repeats(spark):
+    # Every order of the names between the repeated words gives the same pairs.
+    def chant(names) -> list[str]:
+        return ["ha"] * 20 + [word for name in names for word in (f"n{name}", "ha")] + ["ha"] * 12
+
+    item, reverse = chant(range(12)), chant(reversed(range(12)))
+    swapped = chant([1, 0, *range(2, 12)])
+    docs = documents(spark, [(1, edited(swapped)), (2, edited(reverse))])
+    benchmark = benchmark_of(spark, [(1, edited(item))])
+    first, second = sorted(benchmark_matches(docs, benchmark, MatchSettings(0, 5, 0.5)).collect())
     assert first.matches[0].similarity == pytest.approx(similarity(swapped, item))
     assert not second.contaminated
 
