@@ -21,7 +21,7 @@ from rainmorrow.llm.texts import broadcast, map_texts
 from rainmorrow.llm.words import Words, split_words
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-TEXT_BYTES_AT_ONCE = 2**20
+BYTES_AT_ONCE = 2**20
 # Every worker holds the automaton, which has at most two states for each word of a template.
 MAX_TEMPLATE_WORDS = 500_000
 
@@ -151,7 +151,8 @@ def _chained(matches: Iterable[Chain], max_gap: int) -> list[Chain]:
             advance = match.template_end - earlier.template_end
             gain = min(match.covered, advance, match.end - earlier.end)
             if gain > 0 and advance - match.covered <= max_gap:
-                best = max(best, match._replace(covered=earlier.covered + gain, start=earlier.start))
+                longer = match._replace(covered=earlier.covered + gain, start=earlier.start)
+                best = max(best, longer)
         chains.append(best)
     return chains
 
@@ -167,4 +168,4 @@ def scan_licences(
     repeat and ids may be null. New columns replace their namesakes.
     """
     shared = broadcast(docs.sparkSession, scanner or LicenceScanner())
-    return map_texts(docs, lambda texts: shared.value.scan(texts), COLUMNS, keep, TEXT_BYTES_AT_ONCE)
+    return map_texts(docs, lambda texts: shared.value.scan(texts), COLUMNS, keep, BYTES_AT_ONCE)

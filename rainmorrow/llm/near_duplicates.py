@@ -73,7 +73,9 @@ class SimilaritySettings:
 DEFAULT_SETTINGS = SimilaritySettings()
 
 
-def duplicate_classes(docs: DataFrame, settings: SimilaritySettings = DEFAULT_SETTINGS) -> DataFrame:
+def duplicate_classes(
+    docs: DataFrame, settings: SimilaritySettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """One row per ``doc_id``, with ``class_id``, ``original_id`` and ``n_rows``.
 
     ``class_id`` is the least id that chains of links lead to, and ``original_id`` the least id with
@@ -197,7 +199,9 @@ def _bucket_members(profiles: DataFrame) -> DataFrame:
     """The lead, on turn 0, has the least text of its own, and so is most likely the original."""
     member = F.expr("struct(shared / total AS typical, doc_id, total, shared) AS member")
     members = profiles.select("doc_id", member, F.explode("buckets").alias("bucket"))
-    totals = with_totals(members, "bucket", "doc_id", size=(F.sum, F.lit(1)), lead=(F.max, "member"))
+    totals = with_totals(
+        members, "bucket", "doc_id", size=(F.sum, F.lit(1)), lead=(F.max, "member")
+    )
     queue_place = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32 * F.col("size")
     turn = F.floor(F.log(float(TURN_GROWTH), F.greatest(queue_place, F.lit(1)))) + 1
     is_lead = F.col("doc_id") == F.col("lead.doc_id")
@@ -274,7 +278,7 @@ def _verified(
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = sum(batch[side].field("size").to_numpy() for side in ("content", "pivot_content"))
+            sizes = np.add(batch["content"].field("size"), batch["pivot_content"].field("size"))
             for rows in portions(sizes, BATCH_BYTES):
                 yield batch[rows].select(["pivot_id", "doc_id"]).filter(similar(batch[rows]))
 

@@ -135,7 +135,7 @@ class _Block:
         opens[:1], opens[1:] = True, opens[1:] | (steps != [[0], [0], [1], [1]]).any(axis=0)
         sizes = np.diff(np.flatnonzero(opens), append=len(opens)) + self.window - 1
         own = self._documents_and_starts(rows[opens], places[opens])
-        found = np.column_stack([places[opens], source_ids[opens], source_starts[opens], sizes, *own])
+        found = np.stack([places[opens], source_ids[opens], source_starts[opens], sizes, *own]).T
 
         text, proposals = _SpacedText(self.words), {}
         for place, source_id, source_start, size, *own in found.tolist():
@@ -233,12 +233,13 @@ def _without(words: Words, removed: np.ndarray, is_null: pa.ChunkedArray) -> lis
             if first > words.bounds[row]:
                 pieces.append(data[cursor : words.ends[first - 1]])
                 if end < words.bounds[row + 1]:
-                    gaps = (data[words.ends[word - 1] : words.starts[word]] for word in (first, end))
+                    gaps = (data[words.ends[at - 1] : words.starts[at]] for at in (first, end))
                     pieces.append(max(gaps, key=lambda gap: gap.count(b"\n")))
             cursor = words.starts[end] if end < words.bounds[row + 1] else stop
         texts.append(None if missing else b"".join([*pieces, data[cursor:stop]]))
 
     fields = [firsts - words.bounds[words.text_of(firsts)], ends - firsts]
     spans = pa.StructArray.from_arrays(fields, ["first_word", "n_words"])
+    spans_per_text = pa.ListArray.from_arrays(span_bounds, spans)
     n_removed = np.diff(bounds_of(ends - firsts)[span_bounds])
-    return [as_strings(texts), words.counts(), n_removed, pa.ListArray.from_arrays(span_bounds, spans)]
+    return [as_strings(texts), words.counts(), n_removed, spans_per_text]

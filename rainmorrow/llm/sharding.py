@@ -48,7 +48,6 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     output = Output.of(rows, rows.columns, "shard int, slot bigint")
     dealt = rows.select(
         output.carried(),
-        named(key).alias("key"),
         F.coalesce(shard_of(named(key), weights), F.lit(0)).alias("shard"),
         order.alias("order"),
         F.shiftright(order, 64 - ranges.bit_length()).alias("range"),
@@ -59,9 +58,8 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
         .count()
         .select("shard", "range", (F.sum("count").over(up_to_here) - F.col("count")).alias("skip"))
     )
-    place = F.row_number().over(
-        Window.partitionBy("shard", "range").orderBy("order", "key", F.expr("string(carried)"))
-    )
+    content = F.xxhash64(F.col("carried").cast("string"))
+    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order", content))
     slot = F.col("skip") + place - 1
     return output.flatten(dealt.join(offsets, ["shard", "range"]).withColumn("slot", slot))
 

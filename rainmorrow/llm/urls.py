@@ -134,7 +134,9 @@ def judge_urls(
 
 def _listed_pages(parsed: DataFrame, blocklist: DataFrame, bits_per_key: float) -> DataFrame:
     entries = blocklist.select(canonical_url(F.col("url")).alias("key")).dropna().distinct()
-    probes = parsed.select("page", F.explode(F.array(canonical_url(F.col("page.url")))).alias("key"))
+    # As a plain column, the key would be computed anew in each filter and join condition on it.
+    key = F.explode(F.array(canonical_url(F.col("page.url"))))
+    probes = parsed.select("page", key.alias("key"))
     hits = ScreenedList.build(entries, bits_per_key).hits(probes)
     return hits.select("page", F.lit(True).alias("listed"))
 

@@ -157,7 +157,7 @@ def measure_recall(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
+    typed = rows.selectExpr("bigint(vec_id) vec_id", "cast(embedding AS array<double>) vector")
     finite = "forall(vector, x -> abs(x) < double('infinity'))"
     return typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
@@ -180,13 +180,13 @@ def _search_block(
     if not (len(block) and len(asked)):
         return FOUND.empty_table()
     ids, vectors, norms = _vectors(block.sort_by("vec_id"))
-    query_ids, queries, query_norms = _vectors(asked)
+    query_ids, queries, lengths = _vectors(asked)
     everyone = np.arange(len(ids))
     # So many rows are sure to hold k different ids.
     wanted = k + len(ids) - len(np.unique(ids))
     candidates = hashing.candidates(vectors, queries) if hashing else [everyone] * len(queries)
     found = []
-    for query_id, query, norm, near in zip(query_ids, queries, query_norms, candidates, strict=True):
+    for query_id, query, norm, near in zip(query_ids, queries, lengths, candidates, strict=True):
         near = near[ids[near] != query_id]
         if len(near) < wanted:
             near = everyone[ids != query_id]

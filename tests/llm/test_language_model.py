@@ -66,8 +66,8 @@ def test_model_prefers_held_out_text_in_order_to_the_same_words_reversed(spark):
     def sentences(seed: int) -> list[str]:
         return [word for noun in prose(seed, 60, 30) for word in ("see", "the", noun, "run")]
 
-    model = BloomLanguageModel.fit(documents(spark, [(n, " ".join(sentences(n))) for n in range(40)]))
-    unseen = sentences(100)
+    training = documents(spark, [(seed, " ".join(sentences(seed))) for seed in range(40)])
+    model, unseen = BloomLanguageModel.fit(training), sentences(100)
     rows = documents(spark, [(1, " ".join(unseen)), (2, " ".join(reversed(unseen)))])
     ordered, backwards = sorted(model.score(rows).collect())
     assert ordered.base_score == pytest.approx(backwards.base_score)

@@ -15,7 +15,7 @@ RULES = [
     ("maybe", "net", "/"),
     ("block", None, "/"),
 ]
-LISTED = ["https://www.bad.example/a/?y=2&x=1", "http://example.org/de", None, "no host"] * 2
+LISTED = ["https://www.bad.invalid/a/?y=2&x=1", "http://example.org/de", None, "no host"] * 2
 CASES = [
     ("https://A.Example.ORG/es/1?q#f", "a.example.org", "/es/1", "example.org/es/", "block", False),
     ("https://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block", False),
@@ -25,8 +25,8 @@ CASES = [
     ("https://example.org?u=a://b/es/", "example.org", "", None, "allow", False),
     ("x://a.test", "a.test", "", "test", "block", False),
     ("https://É.example.net/\n", "É.example.net", "/\n", None, "allow", False),
-    ("ftp://u@BAD.example.:80//a?x=1&utm_id=3&y=2#t", "u@bad.example.:80", "//a", None, "block", True),
-    ("https://bad.example/a?x=1", "bad.example", "/a", None, "allow", False),
+    ("a://u@BAD.invalid.:80//a?x=1&utm_id&y=2#t", "u@bad.invalid.:80", "//a", None, "block", True),
+    ("https://bad.invalid/a?x=1", "bad.invalid", "/a", None, "allow", False),
     ("http://" + "a." * 20_000 + "org/", "a." * 20_000 + "org", "/", "org/", "allow", False),
     ("no host", "", "", None, "allow", False),
     ("", "", "", None, "allow", False),
