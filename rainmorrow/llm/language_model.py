@@ -8,6 +8,7 @@ which give a unigram baseline to hold the model against.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,8 @@ from rainmorrow.llm.words import split_words, window_hashes
 from rainmorrow.workspace import checkpoint
 
 BROADCAST_LIMIT_BYTES = 256 * 2**20
+# Scoring takes some forty times its text in working memory, beside the model.
+SCORED_BYTES_AT_ONCE = 3 * 2**19
 
 # A key is a hash followed by three bits that hold the n-gram's length, less one.
 KEY_BITS, LENGTH_BITS = 62, 3
@@ -167,7 +170,8 @@ class BloomLanguageModel:
                     found[:, start:end] = _probe(keys[start:end], highest, *shard.value)
             return found
 
-        return map_texts(docs, lambda texts: smoothing.scores(texts, look_up), SCORE_COLUMNS, keep)
+        scores = partial(smoothing.scores, look_up=look_up)
+        return map_texts(docs, scores, SCORE_COLUMNS, keep, SCORED_BYTES_AT_ONCE)
 
     def _score_at_shards(self, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
         smoothing, highest = self.smoothing, self._highest_level()
