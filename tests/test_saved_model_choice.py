@@ -6,8 +6,11 @@ import pytest
 
 from rainmorrow.errors import IncompleteModelError
 from rainmorrow.jobs import JOBS
+from rainmorrow.model.store import ModelStore
+from rainmorrow.network.learning import Schedule
 from rainmorrow.plans.inputs import SavedModel
 from rainmorrow.schema import FORECASTS
+from rainmorrow.streaming.base import StreamJob
 from tests.support import assert_same_rows, stated
 
 TAKE_A_MODEL = [name for name, job in JOBS.items() if "saved" in inspect.signature(job).parameters]
@@ -19,6 +22,22 @@ def test_absent_model_is_an_error(spark, awkward_data, name):
         JOBS[name](spark, awkward_data, saved=SavedModel("absent"))
 
 
+@pytest.mark.parametrize("name", sorted(set(TAKE_A_MODEL) - {"compare_model_versions"}))
+def test_job_reads_no_other_version(spark, awkward_data, monkeypatch, name):
+    read, versions = ModelStore._read, set()
+
+    def read_and_note(store: ModelStore, table: str, version: str):
+        versions.add(version)
+        return read(store, table, version)
+
+    monkeypatch.setattr(ModelStore, "_read", read_and_note)
+    # A stream holds its model from the start, so it need not be fed.
+    monkeypatch.setattr(StreamJob, "catch_up", lambda job: None)
+    options = {"challenge_saved_model": {"schedule": Schedule(epochs=1)}}.get(name, {})
+    JOBS[name](spark, awkward_data, saved=SavedModel("v1"), **options)
+    assert versions == {"v1"}
+
+
 def test_batch_scoring_gives_the_forecasts_of_the_older_model(spark, awkward_data):
     scored = JOBS["score_requests_batch"](spark, awkward_data, saved=SavedModel("v1"))
     older = stated("rescore_after_model_change", awkward_data).select(
