@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from rainmorrow.session import task_count
 from rainmorrow.workspace import checkpoint
@@ -33,7 +33,7 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Run one job to size a table of plain values and arrays of numbers."""
+        """Run one job to size a table of plain values, and arrays of numbers or their structs."""
         widths = " + ".join(_width(field.name, field.dataType) for field in table.schema)
         return cls(table, keys, table.selectExpr(f"sum(32L + {widths})").collect()[0][0] or 0)
 
@@ -90,5 +90,7 @@ def _width(name: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
         return f"16 + coalesce(octet_length(`{name}`), 0)"
     if isinstance(kind, ArrayType):
-        return f"24 + 8 * coalesce(array_size(`{name}`), 0)"
+        element = kind.elementType
+        each = 16 + 8 * len(element) if isinstance(element, StructType) else 8
+        return f"24 + {each} * coalesce(array_size(`{name}`), 0)"
     return "8"
