@@ -5,6 +5,7 @@
    left out only if its shingles that no other text has already rule out any link.
 3. Members of a bucket are verified exactly, first against the bucket's lead. Those that stay
    outside the lead's class then take turns against the other members, 64 times as many each turn.
+   Their texts are fetched only if a small histogram of their weights leaves a link possible.
 
 Two texts that are already in one class are never compared, so a large group of near copies costs
 about as many comparisons as it has members. Yet the classes are those that comparing all pairs of
@@ -45,15 +46,23 @@ from rainmorrow.workspace import checkpoint
 
 TURN_GROWTH = 64
 MEMBERS_PER_SALT = 64
-ROUNDING = 1e-12
+HISTOGRAM_BINS = 128
+ROUNDING, SINGLE_ROUNDING = 1e-12, 1e-6
 
-# ``shared`` is the part of the ``total`` weight that other texts can match. ``packed`` holds the
-# compressed text, of ``size`` bytes, and the document frequencies of its shingles.
+# ``shared`` is the part of the ``total`` weight that other texts can match, and ``histogram`` splits
+# it by shingle hash. ``packed`` holds the compressed text, of ``size`` bytes, and the document
+# frequencies of its shingles.
 PROFILE = """
-    doc_id bigint, total double, shared double, buckets array<bigint>,
+    doc_id bigint, total double, shared double, histogram array<float>, buckets array<bigint>,
     content struct<size: bigint, packed: binary>
 """
 
+# Two bounds on the weight that a pair can have in common: a cheap one and a tight one.
+_SHARED = "least(pivot.shared, member.shared)"
+_SHARED_BY_BIN = """
+    aggregate(zip_with(pivot_histogram, histogram, (a, b) -> least(a, b)), 0D, (sum, x) -> sum + x)
+"""
+
 
 @dataclass(frozen=True)
 class SimilaritySettings:
@@ -167,14 +176,17 @@ def _profiles(blocks: Blocks, documents: int, settings: SimilaritySettings) -> D
         frequencies[answered] += elsewhere
         frequencies = frequencies[shingles.numbers]
         weights = shingles.weights(frequencies, documents)
+        matchable = weights * (frequencies > 1)
         compress = zstandard.ZstdCompressor(1).compress
         for doc_id, text, own in zip(ids, texts, shingles.per_text(), strict=True):
-            total, shared = weights[own].sum(), weights[own][frequencies[own] > 1].sum()
+            total, shared = weights[own].sum(), matchable[own].sum()
             if shared >= (settings.threshold - ROUNDING) * total:
-                samples = sampler.sample(shingles.keys[shingles.numbers[own]], weights[own])
+                keys = shingles.keys[shingles.numbers[own]]
+                bins = np.bincount(keys % HISTOGRAM_BINS, matchable[own], HISTOGRAM_BINS)
+                samples = sampler.sample(keys, weights[own])
                 buckets = samples.reshape(settings.bands, -1).sum(axis=1).view(np.int64)
                 packed = compress(text + frequencies[own].tobytes())
-                yield doc_id, total, shared, buckets, (len(text), packed)
+                yield doc_id, total, shared, bins.astype(np.float32), buckets, (len(text), packed)
 
     answers = blocks.consult(count_here, count_elsewhere, SHINGLE_BITS)
     return blocks.apply(lambda *sides: table_of(describe(*sides), schema), PROFILE, answers)
@@ -186,10 +198,12 @@ def _linked_roots(profiles: DataFrame, documents: int, settings: SimilaritySetti
     verified = partial(_verified, profiles=profiles, documents=documents, settings=settings)
     members = checkpoint(_bucket_members(profiles))
     with_lead = members.where("turn > 0").selectExpr("lead AS pivot", "member", "size")
-    roots = component_roots(verified(_possible(with_lead, threshold)))
+    roots = component_roots(verified(_distinct(with_lead.where(_may_reach(threshold, _SHARED)))))
+    histograms = profiles.select("doc_id", "histogram")
     for turn in range(1, (members.agg(F.max("turn")).first()[0] or 0) + 1):
-        members = checkpoint(_unsettled(members, roots))
-        pairs = _possible(_pairs_of_turn(members, turn), threshold)
+        members = checkpoint(_unsettled(members, roots).join(histograms, "doc_id"))
+        possible = _may_reach(threshold, _SHARED) & _may_reach(threshold, _SHARED_BY_BIN)
+        pairs = _distinct(_pairs_of_turn(members, turn).where(possible))
         if pairs.count() and (links := checkpoint(verified(pairs))).count():
             roots = component_roots(roots.union(links))
     return roots
@@ -235,6 +249,7 @@ def _pairs_of_turn(members: DataFrame, turn: int) -> DataFrame:
         "bucket",
         F.col("member").alias("pivot"),
         F.col("class_id").alias("pivot_class"),
+        F.col("histogram").alias("pivot_histogram"),
         F.explode(F.sequence(F.lit(0), _salt_count() - 1)).alias("salt"),
     )
     others = members.where(f"turn > 0 AND (turn >= {turn} OR NOT astray)")
@@ -246,16 +261,15 @@ def _pairs_of_turn(members: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _possible(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs that would reach the threshold if all shared weight matched."""
-    common = F.least("pivot.shared", "member.shared")
-    best = common / (F.col("pivot.total") + F.col("member.total") - common)
-    distinct = (
-        pairs.where(best >= threshold - ROUNDING)
-        .groupBy(F.col("pivot.doc_id").alias("pivot_id"), F.col("member.doc_id").alias("doc_id"))
-        .agg(F.max("size").alias("size"))
-    )
-    return checkpoint(distinct)
+def _may_reach(threshold: float, most_in_common: str) -> Column:
+    """A similarity of ``t`` takes the share ``t / (1 + t)`` of both texts' weight in common."""
+    needed = threshold / (1 + threshold) - SINGLE_ROUNDING
+    return F.expr(most_in_common) >= needed * (F.col("pivot.total") + F.col("member.total"))
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
+    ids = F.col("pivot.doc_id").alias("pivot_id"), F.col("member.doc_id").alias("doc_id")
+    return checkpoint(pairs.groupBy(*ids).agg(F.max("size").alias("size")))
 
 
 def _verified(
