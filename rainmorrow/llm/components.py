@@ -1,24 +1,47 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainmorrow.llm.hot_keys import with_totals
 from rainmorrow.workspace import checkpoint
 
+LINKS_PER_TASK = 500_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is no root.
 
     ``links`` has two columns of nodes. The result is itself a table of links with the same
-    components. Rounds grow with the logarithm of a component's size, and never add links.
+    components. Each task first contracts a bounded share of the links. What is left takes rounds,
+    which grow with the logarithm of a component's size and never add links.
     """
     links = checkpoint(_downwards(links))
+    shares = links.repartition(math.ceil(links.count() / LINKS_PER_TASK) or 1)
+    links = checkpoint(shares.mapInArrow(_contract, "node bigint, root bigint"))
     while not _are_stars(links):
         links = checkpoint(_downwards(_small_stars(_large_stars(links))))
     return links
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node to the least one that it reaches by this task's links."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    roots, (one, other) = np.arange(len(nodes)), numbers.reshape(ends.shape)
+    while (one != other).any():
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != (further := roots[roots])).any():
+            roots = further
+        one, other = roots[one], roots[other]
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+
+
 def _downwards(links: DataFrame) -> DataFrame:
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

@@ -69,7 +69,8 @@ def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_components_of_a_long_path_a_large_star_and_a_tangle(spark):
+def test_components_of_a_long_path_a_large_star_and_a_tangle(spark, monkeypatch):
+    monkeypatch.setattr("rainmorrow.llm.components.LINKS_PER_TASK", 60)
     chance = random.Random(3)
     path = chance.sample(range(40), 40)
     links = [*zip(path, path[1:], strict=False), *((150, leaf) for leaf in range(100, 200))]
