@@ -33,8 +33,8 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Run one job to size a table of plain values, and arrays of numbers or their structs."""
-        widths = " + ".join(_width(field.name, field.dataType) for field in table.schema)
+        """Run one job to size a table of plain values, arrays and structs, however nested."""
+        widths = " + ".join(_width(f"`{field.name}`", field.dataType) for field in table.schema)
         return cls(table, keys, table.selectExpr(f"sum(32L + {widths})").collect()[0][0] or 0)
 
     @classmethod
@@ -85,12 +85,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _width(name: str, kind: DataType) -> str:
+def _width(value: str, kind: DataType) -> str:
     """A SQL expression for the bytes that one value takes in Spark's row format."""
     if isinstance(kind, StringType | BinaryType):
-        return f"16 + coalesce(octet_length(`{name}`), 0)"
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = (_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join(["16", *fields])
     if isinstance(kind, ArrayType):
-        element = kind.elementType
-        each = 16 + 8 * len(element) if isinstance(element, StructType) else 8
-        return f"24 + {each} * coalesce(array_size(`{name}`), 0)"
+        each = _width("element", kind.elementType)
+        return f"24 + coalesce(aggregate({value}, 0L, (sum, element) -> sum + {each}), 0)"
     return "8"

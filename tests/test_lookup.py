@@ -30,6 +30,13 @@ def test_size_counts_long_texts(table):
     assert Lookup.measure(table.where("false"), ["key"]).is_empty()
 
 
+@pytest.mark.parametrize("nested", ["struct(text)", "array(text)", "array(struct(array(text)))"])
+def test_size_counts_texts_inside_structs_and_arrays(table, nested):
+    texts = table.withColumn("text", F.lpad("key", 10_000, "x"))
+    measured = Lookup.measure(texts.selectExpr("key", f"{nested} AS value"), ["key"])
+    assert measured.size_in_bytes == pytest.approx(30 * 10_000, rel=0.02)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_large_table_gives_the_rows_of_a_plain_join(as_if_huge, rows, table, how):
     joined = Lookup.measure(table, ["key"]).join(rows, how)
