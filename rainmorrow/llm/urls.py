@@ -122,7 +122,8 @@ def judge_urls(
         .groupBy("page")
         .agg(F.max("fit").alias("fit"), F.max("listed").alias("listed"))
     )
-    return parsed.join(found, "page", "left").select(
+    marked = Lookup.store(found, ["page"]).join(parsed)
+    return marked.select(
         F.col("page.id").alias(id_column),
         "host",
         "path",

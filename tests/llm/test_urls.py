@@ -4,7 +4,7 @@ import pytest
 
 from rainmorrow.llm.urls import ScreenedList, judge_urls
 from rainmorrow.sources.tables import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 RULES = [
     ("allow", "org", "/"),
@@ -62,6 +62,14 @@ def test_exact_join_removes_the_filters_false_positives(spark, bits_per_key, lea
     assert screened.hits(keys).count() == 3_000
 
 
+def test_pages_are_not_shuffled_to_meet_a_few_hits(spark):
+    pages = spark.range(300).selectExpr("id AS page_id", "'a://b/' || id AS url")
+    rules = table(spark, RULES, "verdict string, host string, path string")
+    verdicts = judge_urls(pages, rules, pages.where("page_id = 7"))
+    assert [row.page_id for row in verdicts.collect() if row.verdict == "block"] == [7]
+    assert "Exchange hashpartitioning" not in physical_plan(verdicts)
+
+
 def test_empty_tables(spark):
     assert judged(spark, []) == []
     assert judged(spark, [(1, "a://b/c")], [], []) == [(1, "b", "/c", None, "allow", False)]
