@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from rainmorrow.llm.texts import Output, named
 from rainmorrow.session import task_count
 from rainmorrow.sources.tables import write_table
+from rainmorrow.workspace import checkpoint
 
 RANGES_PER_TASK = 64
+# Each of these is a partition of its own, and a few per task are enough to hash evenly.
+SAMPLED_RANGES_PER_TASK = 8
+MIN_CROWDED_ROWS = 50_000
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
@@ -41,9 +45,12 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     included, share a shard and get neighbouring slots. ``shard`` and ``slot`` replace their
     namesakes, and no other column is looked at.
 
-    No task numbers a whole shard: it is cut into ranges of the hash, whose sizes give offsets.
+    No task numbers a whole shard: it is cut into ranges of the hash, whose sizes give offsets. If
+    one key fills a range with more than a task's share of the rows, the cuts are placed anew and
+    may fall inside that key. The slots are the same either way.
     """
-    ranges = math.ceil(RANGES_PER_TASK * task_count(rows.sparkSession) / len(weights))
+    tasks = task_count(rows.sparkSession)
+    ranges = math.ceil(RANGES_PER_TASK * tasks / len(weights))
     order = F.xxhash64(named(key).cast("string"))
     output = Output.of(rows, rows.columns, "shard int, slot bigint")
     dealt = rows.select(
@@ -51,19 +58,27 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
         F.coalesce(shard_of(named(key), weights), F.lit(0)).alias("shard"),
         order.alias("order"),
         F.shiftright(order, 64 - ranges.bit_length()).alias("range"),
-    )
-    up_to_here = Window.partitionBy("shard").orderBy("range")
-    offsets = (
-        dealt.groupBy("shard", "range")
-        .count()
-        .select("shard", "range", (F.sum("count").over(up_to_here) - F.col("count")).alias("skip"))
-    )
-    content = F.xxhash64(F.col("carried").cast("string"))
-    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order", content))
+    ).withColumn("content", F.xxhash64(F.col("carried").cast("string")))
+    sizes = checkpoint(dealt.groupBy("shard", "range").count())
+    largest, total = (size or 0 for size in sizes.agg(F.max("count"), F.sum("count")).first())
+    if largest > max(total / tasks, MIN_CROWDED_ROWS):
+        dealt = _in_even_ranges(dealt, SAMPLED_RANGES_PER_TASK * tasks)
+        sizes = dealt.groupBy("shard", "range").count()
+
+    up_to_here = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
+    offsets = sizes.select("shard", "range", (up_to_here - F.col("count")).alias("skip"))
+    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order", "content"))
     slot = F.col("skip") + place - 1
     return output.flatten(dealt.join(offsets, ["shard", "range"]).withColumn("slot", slot))
 
 
+def _in_even_ranges(dealt: DataFrame, count: int) -> DataFrame:
+    """Cut at sampled rows. Exact copies differ in the partition that they came from."""
+    traced = dealt.withColumn("origin", F.spark_partition_id())
+    ranges = traced.repartitionByRange(count, "shard", "order", "content", "origin")
+    return checkpoint(ranges.drop("origin").withColumn("range", F.spark_partition_id()))
+
+
 def planned_moves(
     rows: DataFrame, before: Sequence[float], after: Sequence[float], key: str = "doc_id"
 ) -> DataFrame:

@@ -4,10 +4,12 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rainmorrow.llm.jobs import shard_manifest
 from rainmorrow.llm.sharding import assign_shards, planned_moves, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents
+from tests.support import sql_settings
 
 
 def assert_gapless(rows) -> None:
@@ -32,6 +34,19 @@ def test_records_move_only_to_or_from_the_shard_that_changed(spark):
     assert {row.from_shard for row in planned_moves(keys, [1, 1, 1], [1, 0.5, 1]).collect()} == {1}
 
 
+@pytest.mark.parametrize("text", ["'copy'", "string(id)"])
+def test_a_hot_key_is_numbered_by_several_tasks_with_the_same_slots(spark, monkeypatch, text):
+    ids = spark.range(0, 6_000, 1, 12)
+    rows = ids.selectExpr("if(id % 10 = 0, id, NULL) AS doc_id", f"{text} AS text")
+    in_one_task = assign_shards(rows, [1, 2]).collect()
+    monkeypatch.setattr("rainmorrow.llm.sharding.MIN_CROWDED_ROWS", 10)
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        spread = assign_shards(rows, [1, 2]).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(spread)
+    assert Counter(row[:-1] for row in spread) == Counter(map(tuple, in_one_task))
+    assert max(Counter(row.task for row in spread).values()) < 3_000
+
+
 def test_awkward_rows_are_all_stored(spark, tmp_path):
     docs = documents(spark, [*enumerate(ODD_TEXTS), *[(None, "a")] * 3, *[(1, "b")] * 30])
     stored = write_shards(docs.drop("a.b", "`c`"), [1, 1, 1], str(tmp_path / "shards")).collect()
