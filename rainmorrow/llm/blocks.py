@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from rainmorrow.llm.exchange import PARCEL_COLUMNS, Route, for_each_target, shard_of, unpack
 from rainmorrow.llm.kernels import group
-from rainmorrow.llm.texts import for_python
+from rainmorrow.llm.texts import for_python, text_size
+from rainmorrow.workspace import checkpoint
 
 BLOCK_BYTES = 4 * 2**20
 MIN_BLOCK_BYTES = 2**18
@@ -33,27 +34,48 @@ def block_count(spark: SparkSession, size_in_bytes: int) -> int:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Compressed rows, each in the block that a hash of its ``doc_id`` names.
+    """Compressed rows, each ``part`` blocks after the one that a hash of its ``doc_id`` names.
 
-    A block is therefore the same whenever it is computed. A query that goes through the blocks
-    several times shuffles them once.
+    A block is the same whenever it is computed, and holds at most one part of an id. A query that
+    goes through the blocks several times shuffles them once.
     """
 
     packed: DataFrame
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame, size_in_bytes: int, *columns: Column) -> "Blocks":
-        """Blocks of ``text``, ``doc_id`` and further columns. The size is that of the texts."""
-        count = block_count(docs.sparkSession, size_in_bytes)
-        doc_id = F.col("doc_id").cast("bigint")
-        target = _block_of(F.coalesce(doc_id, F.xxhash64("text")), count)
-        rows = for_python(docs, doc_id.alias("doc_id"), target, *columns)
-        return cls(rows.mapInArrow(_pack_rows, "target int, body binary"), count)
-
-    def target_of(self, doc_id: str) -> Column:
-        """The ``target`` that takes a row to the block of this document."""
-        return _block_of(F.col(doc_id), self.count)
+    def of(cls, docs: DataFrame, *columns: Column) -> "Blocks":
+        """Blocks of ``text``, ``doc_id``, ``part`` and further columns.
+
+        Every part is 0, unless the rows of one id, or those without one, would overfill a block.
+        Then rows are dealt out by lot, and stored so that they keep their parts.
+        """
+        per_id = docs.groupBy(F.col("doc_id").cast("bigint")).agg(
+            F.sum(text_size()).alias("size"), F.max(text_size()).alias("longest")
+        )
+        size, repeats = per_id.selectExpr("sum(size)", "max(size - longest)").first()
+        if (repeats or 0) <= BLOCK_BYTES:
+            return cls._pack(docs, size or 0, F.lit(0), columns)
+        dealt = cls._pack(docs, size, F.xxhash64(F.monotonically_increasing_id()), columns)
+        return cls(checkpoint(dealt.packed), dealt.count)
+
+    @classmethod
+    def of_unique_ids(cls, docs: DataFrame, size_in_bytes: int) -> "Blocks":
+        """``of`` without its first pass, for texts of a known size whose ids all differ."""
+        return cls._pack(docs, size_in_bytes, F.lit(0), ())
+
+    @classmethod
+    def _pack(cls, docs: DataFrame, size: int, lot: Column, columns: Sequence[Column]) -> "Blocks":
+        count = block_count(docs.sparkSession, size)
+        doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+        part = F.pmod(lot, F.lit(count)).cast("bigint").alias("part")
+        rows = for_python(docs, doc_id, part, *columns)
+        addressed = rows.select("*", _block_of("doc_id", F.col("part"), count))
+        return cls(addressed.mapInArrow(_pack_rows, "target int, body binary"), count)
+
+    def target_of(self, doc_id: str, part: Column) -> Column:
+        """The ``target`` that takes a row to the block with this part of a document."""
+        return _block_of(doc_id, part, self.count)
 
     def apply(
         self, function: Callable[..., pa.Table], schema: str | StructType, *beside: DataFrame
@@ -105,8 +127,8 @@ class Blocks:
         return back.deliver(for_each_target(there.targets, post_answers, PARCEL_COLUMNS, *sides))
 
 
-def _block_of(doc_id: Column, count: int) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(count)).cast("int").alias("target")
+def _block_of(doc_id: str, part: Column, count: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id) % count + part, F.lit(count)).cast("int").alias("target")
 
 
 def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -194,7 +194,7 @@ class BloomLanguageModel:
 
             return output.table(rows, smoothing.scores(as_bytes(rows["text"]), look_up))
 
-        blocks = Blocks.of(docs, text_bytes(docs), output.carried())
+        blocks = Blocks.of(docs, output.carried())
         answers = blocks.consult(ask, answer, KEY_BITS, self.shard_count, self.shards)
         return output.flatten(blocks.apply(finish, output.schema, answers))
 

@@ -26,13 +26,14 @@ from rainmorrow.llm.blocks import Blocks
 from rainmorrow.llm.components import component_roots
 from rainmorrow.llm.exchange import unpack
 from rainmorrow.llm.hot_keys import salt_by, salted_join, with_totals
-from rainmorrow.llm.kernels import group, portions, run_starts
+from rainmorrow.llm.kernels import group, portions
 from rainmorrow.llm.texts import (
     BATCH_BYTES,
     arrow_schema,
     as_bytes,
     table_of,
     text_or_empty,
+    text_size,
     whole_row,
 )
 from rainmorrow.llm.weighted_minhash import (
@@ -96,7 +97,7 @@ def duplicate_classes(
     """
     texts = checkpoint(_exact_copies(docs))
     count, size = texts.where("doc_id = original_id").agg(F.count("*"), F.sum("size")).first()
-    blocks = Blocks.of(_originals(docs, texts), size or 0)
+    blocks = Blocks.of_unique_ids(_originals(docs, texts), size or 0)
     roots = _linked_roots(checkpoint(_profiles(blocks, count, settings)), count, settings)
     classes = salted_join(
         texts, roots.toDF("original_id", "root"), "original_id", salt_by(texts, "doc_id"), "left"
@@ -128,7 +129,7 @@ def _digest() -> Column:
 
 
 def _exact_copies(docs: DataFrame) -> DataFrame:
-    text = F.struct(_digest(), (F.octet_length(text_or_empty()) + 8).alias("size"))
+    text = F.struct(_digest(), text_size().alias("size"))
     by_id = (
         docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
         .where("doc_id IS NOT NULL")
@@ -140,18 +141,16 @@ def _exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def _originals(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The first document with each text. Rows that are repeated exactly are still there."""
-    special = texts.where("doc_id != original_id OR n_rows > 1").selectExpr(
-        "doc_id", "if(doc_id = original_id, digest, binary('')) AS wanted"
-    )
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    marked = Lookup.measure(special, ["doc_id"]).join(rows)
-    return marked.where(F.col("wanted").isNull() | (F.col("wanted") == _digest()))
-
-
-def _one_per_id(rows: pa.Table) -> tuple[list[int], list[bytes]]:
-    rows = rows.take(run_starts(rows["doc_id"].to_numpy()))
-    return rows["doc_id"].to_pylist(), as_bytes(rows["text"])
+    """One row of the first document with each text. Repeated rows merge before any shuffle."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).dropna()
+    special = texts.where("doc_id != original_id OR n_rows > 1")
+    single = Lookup.measure(special.select("doc_id"), ["doc_id"]).join(rows, "left_anti")
+    key = ["doc_id", "digest"]
+    repeated = Lookup.measure(special.where("doc_id = original_id").select(*key), key)
+    if repeated.is_empty():
+        return single
+    copies = repeated.join(rows.select("*", _digest()), "left_semi")
+    return single.union(copies.select("doc_id", "text").distinct())
 
 
 def _profiles(blocks: Blocks, documents: int, settings: SimilaritySettings) -> DataFrame:
@@ -160,7 +159,7 @@ def _profiles(blocks: Blocks, documents: int, settings: SimilaritySettings) -> D
     schema = arrow_schema(PROFILE)
 
     def count_here(rows: pa.Table) -> list[np.ndarray]:
-        shingles = shingles_of(_one_per_id(rows)[1], settings.shingle_words)
+        shingles = shingles_of(as_bytes(rows["text"]), settings.shingle_words)
         return [shingles.keys, np.bincount(shingles.numbers)]
 
     def count_elsewhere(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -169,7 +168,7 @@ def _profiles(blocks: Blocks, documents: int, settings: SimilaritySettings) -> D
         return [elsewhere > 0, elsewhere]
 
     def describe(rows: pa.Table, answers: pa.Table) -> Iterator[tuple]:
-        ids, texts = _one_per_id(rows)
+        ids, texts = rows["doc_id"].to_pylist(), as_bytes(rows["text"])
         shingles = shingles_of(texts, settings.shingle_words)
         _, answered, elsewhere = unpack(answers, 3)
         frequencies = np.bincount(shingles.numbers)

@@ -17,13 +17,13 @@ from itertools import chain, islice
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainmorrow.llm.blocks import Blocks
 from rainmorrow.llm.exchange import unpack
 from rainmorrow.llm.kernels import bounds_of, group, portions, top_bits
-from rainmorrow.llm.texts import Output, arrow_schema, as_bytes, as_strings, table_of, text_bytes
+from rainmorrow.llm.texts import Output, arrow_schema, as_bytes, as_strings, table_of
 from rainmorrow.llm.words import Words, split_words, window_hashes
 
 # Shorter fingerprints make the shuffle smaller, and leave more proposals to be turned down.
@@ -32,6 +32,8 @@ FINGERPRINT_BITS = 48
 WINDOWS_PER_PASSAGE = 128
 AUTOMATON_BYTES = 2**20
 MATCHES_AT_ONCE = 2**18
+# Above these bits, a start says in which part of its document the words are counted.
+START_BITS = 32
 
 PASSAGE_KEY = ["source_id", "source_start", "n_words", "digest"]
 PASSAGE = "source_id bigint, source_start bigint, n_words bigint, digest binary"
@@ -58,7 +60,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     output = Output.of(docs, keep, COLUMNS)
-    blocks = Blocks.of(docs, text_bytes(docs), output.carried())
+    blocks = Blocks.of(docs, output.carried())
 
     def clean(rows: pa.Table, passages: pa.Table) -> pa.Table:
         block = _Block(rows, window)
@@ -78,28 +80,30 @@ def _confirmed_passages(blocks: Blocks, window: int) -> DataFrame:
     def confirm(rows: pa.Table, passages: pa.Table) -> pa.Table:
         return table_of(_Block(rows, window).confirmations(passages), confirmed_schema)
 
+    def target(doc_id: str, start: str) -> Column:
+        return blocks.target_of(doc_id, F.shiftright(start, START_BITS))
+
     earlier = blocks.consult(
         lambda rows: _Block(rows, window).first_places(), _earliest_places, FINGERPRINT_BITS
     )
     # A block proposes a passage once, so no key has more rows than there are blocks.
     proposed = blocks.apply(propose, PROPOSED, earlier).repartition(*PASSAGE_KEY)
     distinct = proposed.groupBy(*PASSAGE_KEY).agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    confirmed = blocks.apply(
-        confirm, CONFIRMED, distinct.select(*PASSAGE_KEY, "first.*", blocks.target_of("source_id"))
-    )
+    at_source = distinct.select(*PASSAGE_KEY, "first.*", target("source_id", "source_start"))
+    confirmed = blocks.apply(confirm, CONFIRMED, at_source)
     return proposed.join(confirmed, PASSAGE_KEY, "left").select(
-        "doc_id", "start", "n_words", "first_id", blocks.target_of("doc_id")
+        "doc_id", "start", "n_words", "first_id", target("doc_id", "start")
     )
 
 
 def _earliest_places(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """Tell each block the fingerprints that another block has in an earlier document."""
+    """Tell each block the fingerprints that another block has in an earlier document or part."""
     fingerprints = group(keys)
     numbers = fingerprints.numbers()
-    is_first = doc_ids == fingerprints.reduce(np.minimum, doc_ids)[numbers]
-    first = np.empty_like(fingerprints.keys)
-    first[numbers[is_first]] = np.flatnonzero(is_first)
-    return [~is_first, doc_ids[first][numbers], starts[first][numbers]]
+    first_ids = fingerprints.reduce(np.minimum, doc_ids)[numbers]
+    starts = np.where(doc_ids == first_ids, starts, np.iinfo(np.int64).max)
+    first_starts = fingerprints.reduce(np.minimum, starts)[numbers]
+    return [starts != first_starts, first_ids, first_starts]
 
 
 class _Block:
@@ -107,7 +111,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, window: int):
         self.words, self.window = split_words(as_bytes(rows["text"])), window
-        self.ids = rows["doc_id"].drop_null().to_numpy()
+        self.ids, self.parts = rows["doc_id"].drop_null().to_numpy(), rows["part"].to_numpy()
 
     def first_places(self) -> list[np.ndarray]:
         """Each distinct fingerprint, with the document and start of its first window here."""
@@ -125,8 +129,9 @@ class _Block:
         first = np.minimum.reduceat(fingerprints.order, fingerprints.starts)
         sources = np.stack(self._documents_and_starts(rows[first], places[first]))
         sources[:, answered] = earlier_ids, earlier_starts
-        numbers = fingerprints.numbers()
-        repeats = np.flatnonzero(sources[0][numbers] < self.ids[rows])
+        numbers, elsewhere = fingerprints.numbers(), np.zeros(len(first), dtype=bool)
+        elsewhere[answered] = True
+        repeats = np.flatnonzero(elsewhere[numbers] | (sources[0][numbers] < self.ids[rows]))
         rows, places = rows[repeats], places[repeats]
         source_ids, source_starts = sources[:, numbers[repeats]]
 
@@ -185,10 +190,12 @@ class _Block:
         return rows, places, top_bits(hashes, FINGERPRINT_BITS)
 
     def _places(self, doc_ids: np.ndarray, starts: Sequence[int] | int) -> np.ndarray:
-        return self.words.bounds[np.searchsorted(self.ids, doc_ids)] + np.asarray(starts)
+        first_words = self.words.bounds[np.searchsorted(self.ids, doc_ids)]
+        return first_words + np.asarray(starts) % 2**START_BITS
 
     def _documents_and_starts(self, rows: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-        return [self.ids[rows], places - self._places(self.ids, 0)[rows]]
+        offsets = (self.parts[: len(self.ids)] << START_BITS) - self._places(self.ids, 0)
+        return [self.ids[rows], places + offsets[rows]]
 
 
 class _SpacedText:

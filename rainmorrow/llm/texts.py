@@ -42,9 +42,14 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_size() -> Column:
+    """The bytes of a text, and eight for its row."""
+    return F.octet_length(text_or_empty()) + 8
+
+
 def text_bytes(docs: DataFrame) -> int:
-    """Run one job to add up the size of the texts, with eight bytes for each row."""
-    return docs.agg(F.sum(F.octet_length(text_or_empty()) + 8)).first()[0] or 0
+    """Run one job to add up ``text_size``."""
+    return docs.agg(F.sum(text_size())).first()[0] or 0
 
 
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:

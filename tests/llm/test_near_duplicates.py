@@ -65,6 +65,13 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert Counter(row[:3] for row in kept.collect()) == Counter(expected)
 
 
+def test_many_copies_of_a_row_are_one_document(spark):
+    text, near = edited(prose(1, 200)), edited(prose(1, 200), 50)
+    rows = [(5, near), (7, text), (8, None), (8, ""), *[(3, text)] * 300]
+    found = sorted(duplicate_classes(documents(spark, rows)).collect())
+    assert found == [(3, 3, 3, 300), (5, 3, 5, 1), (7, 3, 3, 1), (8, 8, 8, 2)]
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
