@@ -18,11 +18,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainmorrow.llm.kernels import GOLDEN_RATIO, bounds_of, ranges, top_bits
-from rainmorrow.llm.texts import broadcast, map_texts
+from rainmorrow.llm.texts import as_strings, broadcast, map_texts
 
 # The split pattern that goes with the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits added after Unicode 16, by which tiktoken splits. They count as unassigned.
+NEWER_CHARACTERS = (
+    "[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    "\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    "\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    "\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    "\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3\U00016FF4-\U00016FF6\U000187F8-\U000187FF"
+    "\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    "\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    "\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    "\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    "\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    "\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
+NEVER_ASSIGNED = "\uFFFF"
+
 # A row of n bytes takes up to n rounds of n steps, so still longer pieces merge through a heap.
 MATRIX_WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 TEXT_BYTES_AT_ONCE = 2 * 2**20
@@ -90,8 +106,9 @@ class Tokenizer:
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
         pieces, ends = [], [0]
-        for text in texts:
-            pieces += self.pattern.findall(text.decode(errors="replace"), concurrent=False)
+        newer = pc.match_substring_regex(as_strings(texts), NEWER_CHARACTERS).to_pylist()
+        for text, has_newer in zip(texts, newer, strict=True):
+            pieces += self._split(text.decode(errors="replace"), has_newer)
             ends.append(len(pieces))
         coded = pa.array(pieces, pa.large_string()).dictionary_encode()
         ids = self._encode_pieces(coded.dictionary.cast(pa.large_binary())).take(coded.indices)
@@ -104,6 +121,12 @@ class Tokenizer:
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _split(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self.pattern.findall(text, concurrent=False)
+        masked = regex.sub(NEWER_CHARACTERS, NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
         """Each piece starts as one id per byte, and its final ids overwrite the first of those."""
         lengths = pc.binary_length(pieces).to_numpy()
