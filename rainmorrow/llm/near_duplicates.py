@@ -50,9 +50,9 @@ MEMBERS_PER_SALT = 64
 HISTOGRAM_BINS = 128
 ROUNDING, SINGLE_ROUNDING = 1e-12, 1e-6
 
-# ``shared`` is the part of the ``total`` weight that other texts can match, and ``histogram`` splits
-# it by shingle hash. ``packed`` holds the compressed text, of ``size`` bytes, and the document
-# frequencies of its shingles.
+# ``shared`` is the part of the ``total`` weight that other texts can match, and ``histogram``
+# splits it by shingle hash. ``packed`` holds the compressed text, of ``size`` bytes, and the
+# document frequencies of its shingles.
 PROFILE = """
     doc_id bigint, total double, shared double, histogram array<float>, buckets array<bigint>,
     content struct<size: bigint, packed: binary>

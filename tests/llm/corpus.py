@@ -22,8 +22,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own working columns and results, and some hard to quote.
 CLASHING_NAMES = (
-    "row", "carried", "target", "body", "digest", "words", "text_key", "n_words", "n_tokens", "part",
-    "SCORE", "shard", "key", "size", "_salt", "class_id", "wanted", "quality", "a.b", "`c`",
+    "row", "carried", "target", "body", "digest", "words", "text_key", "n_words", "n_tokens",
+    "part", "SCORE", "shard", "key", "size", "_salt", "class_id", "wanted", "quality", "a.b", "`c`",
 )
 
 
