@@ -64,7 +64,9 @@ class CompressionClassifier:
         """Learn from ``labels`` (``doc_id``, and ``quality`` 1 for good or 0 for bad).
 
         Other or null labels, labels without a document and documents labelled both ways are
-        ignored. A class without text gets an empty dictionary. With no labels all scores are 0.5.
+        ignored. The label of a repeated id goes to the text that sorts first, so the sample stays
+        within its bound. A class without text gets an empty dictionary. With no labels all scores
+        are 0.5.
         """
         sample = _labelled_sample(docs, labels, settings.sample_rows)
         chunks = [
@@ -129,8 +131,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame
         .limit(rows)
     )
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    one_per_id = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     # Copies of a text fall on one side, or the curve would trust the dictionaries too much.
-    return checkpoint(texts.distinct().withColumn("calibrates", F.xxhash64("text") % 2 == 0))
+    return checkpoint(one_per_id.withColumn("calibrates", F.xxhash64("text") % 2 == 0))
 
 
 def _sampled_chunks(texts: DataFrame, settings: QualitySettings) -> list[bytes]:

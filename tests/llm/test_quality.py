@@ -52,3 +52,12 @@ def test_without_labels_everything_is_kept(spark):
     model = CompressionClassifier.fit(documents(spark, []), labels_of(spark, []))
     assert model.score(documents(spark, [(1, "text")])).first()[-2:] == (0.5, 1)
     assert model.score(documents(spark, [])).count() == 0
+
+
+def test_an_id_with_many_texts_gives_the_sample_only_one(spark):
+    ids = spark.range(20).toDF("doc_id")
+    labels = ids.selectExpr("doc_id", "doc_id % 2 AS quality")
+    single = ids.selectExpr("doc_id", "repeat(concat('a word ', doc_id, ' '), 9) AS text")
+    others = spark.range(300).selectExpr("0L AS doc_id", "concat('more of one id ', id) AS text")
+    crowded = CompressionClassifier.fit(single.union(others), labels)
+    assert crowded == CompressionClassifier.fit(single, labels)
