@@ -1,23 +1,31 @@
 """Finding benchmark items inside documents, with DataFrame functions alone.
 
+1. Every shingle of a document is looked up, by its hash, in an index of the items' shingles.
+2. A stretch of an item's length reaches a similarity of ``t`` only if the shingles that it shares
+   with the item have ``t`` of the item's weight. All such stretches are candidates, so no match is
+   missed.
+3. A candidate is verified on the document's words where the whole item would stand.
+
+Given a radius, candidates come from fingerprints instead, which miss some edited items:
+
 1. Items fall into size classes, and each class has a window of about its items' length. Documents
    are cut into such windows at a stride, and items at every word. So wherever an item stands in a
    document, one window of each lines up exactly.
 2. Windows get 64-bit SimHash fingerprints of their word pairs, cut into four blocks. Within
    Hamming distance ``r``, some block differs in ``r // 4`` bits at most (Norouzi et al., 2012). The
    index lists all such variants of the items' blocks, so it misses no fingerprint within ``r``.
-3. A candidate is verified on the document's words where the whole item would stand.
 
 Words are runs of letters and digits in lower case, so punctuation and layout do not matter.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainmorrow.llm.simhash import MAX_SEGMENTS, STRIDES, window_fingerprints
@@ -36,13 +44,14 @@ TAG_DIGITS = 9
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """Candidates lie within ``radius`` bits. They match from a similarity of ``threshold``.
+    """A stretch of a text matches an item from a similarity of ``threshold``.
 
     The similarity is weighted Jaccard on shingles of ``shingle_words`` words. A shingle weighs its
     length in characters each time it occurs, so runs of short, common words count least.
+    A ``radius`` makes the search approximate: only fingerprints within so many bits are verified.
     """
 
-    radius: int = 7
+    radius: int | None = None
     shingle_words: int = 5
     threshold: float = 0.8
 
@@ -62,7 +71,7 @@ def benchmark_matches(
     null. Repeated items count once, and other columns are ignored.
     """
     place = F.struct("first_word", "n_words", "similarity")
-    best = F.max_by(place, F.struct("similarity", -F.col("first_word")))
+    best = F.max_by(place, F.struct("similarity", -F.col("first_word"), "n_words"))
     per_text = (
         _verified_matches(docs, benchmark, settings)
         .groupBy("text_key", "item_id")
@@ -97,7 +106,11 @@ def _words() -> Column:
 def _verified_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     items = benchmark.select("item_id", _words()).where("size(words) > 1").distinct()
     items = checkpoint(items.withColumn("item", F.xxhash64("item_id", "words")))
-    places = _candidates(docs, items, settings.radius).groupBy("text_key")
+    if settings.radius is None:
+        candidates = _shingle_candidates(docs, items, settings)
+    else:
+        candidates = _fingerprint_candidates(docs, items, settings.radius)
+    places = candidates.groupBy("text_key")
     places = checkpoint(places.agg(F.collect_set(F.struct("item", "start", "length")).alias("all")))
 
     wanted = Lookup.measure(places.select("text_key"), ["text_key"])
@@ -105,13 +118,12 @@ def _verified_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     stretches = (
         texts.join(places, "text_key")
         .select("text_key", "all", _words())
+        .selectExpr("text_key", "words", "inline(all)")
         .selectExpr(
             "text_key",
-            """inline(transform(all, place -> struct(
-                place.item AS item,
-                bigint(greatest(place.start, 0)) AS first_word,
-                slice(words, greatest(place.start, 0) + 1, place.length + least(place.start, 0))
-                    AS words)))""",
+            "item",
+            "bigint(greatest(start, 0)) AS first_word",
+            "slice(words, greatest(start, 0) + 1, length + least(start, 0)) AS words",
         )
     )
     item_shingles = _with_shingles(items, settings.shingle_words).selectExpr(
@@ -132,7 +144,8 @@ def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
     """Add ``shingles`` and their ``weight``. A tag tells repeats apart, so sets act as bags."""
     starts = f"sequence(1, greatest(size(words) - {width} + 1, 1))"
     plain = f"sort_array(transform({starts}, i -> array_join(slice(words, i, {width}), ' ')))"
-    tag = f"lpad(i + 1 - array_position(plain, shingle), {TAG_DIGITS}, '0')"
+    repeat = "if(get(plain, i - 1) = shingle, i + 1 - array_position(plain, shingle), 0)"
+    tag = f"lpad({repeat}, {TAG_DIGITS}, '0')"
     tagged = f"transform(plain, (shingle, i) -> concat({tag}, shingle))"
     return (
         rows.withColumn("plain", F.expr(plain))
@@ -143,14 +156,84 @@ def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _weight(shingles: str) -> str:
-    return f"aggregate({shingles}, 0L, (sum, shingle) -> sum + length(shingle) - {TAG_DIGITS})"
+    """Never null, or Spark adds a null check that cuts all shingles anew for each of them."""
+    total = f"aggregate({shingles}, 0L, (sum, shingle) -> sum + length(shingle) - {TAG_DIGITS})"
+    return f"coalesce({total}, 0L)"
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+def _shingle_candidates(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
     """Where an item of ``length`` words would ``start`` in a text, which may be before its start.
 
-    An index too large for one broadcast is divided by item, and the parts are probed in turn.
+    A shared shingle adds its weight from the first start whose stretch holds it, and takes it back
+    after the last. The running sum is thus never less than what a stretch and the item share.
     """
+    starts = Window.partitionBy("text_key", "item").orderBy("start")
+    changes = "stack(2, place + width - length, weight, place + 1, -weight) AS (start, change)"
+    return (
+        _shared_shingles(docs, items, settings)
+        .selectExpr("text_key", "item", "length", "needed", changes)
+        .withColumns({"shared": F.sum("change").over(starts), "stop": F.lead("start").over(starts)})
+        .where("shared >= needed AND stop > start")
+        .selectExpr("text_key", "item", "explode(sequence(start, stop - 1)) AS start", "length")
+    )
+
+
+def _shared_shingles(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Each ``place`` where a text has an indexed shingle, with the columns of the index."""
+    sized = items.selectExpr("*", f"least(size(words), {settings.shingle_words}) AS width")
+    widths = sorted(width for (width,) in sized.select("width").distinct().collect())
+    widths = widths or [settings.shingle_words]
+    probes = (
+        docs.select(_text_key(), _words())
+        .select("text_key", F.explode(F.array(*map(_shingle_hashes, widths))).alias("hashes"))
+        .selectExpr("text_key", "posexplode(hashes) AS (place, shingle)")
+    )
+    parts = _index_parts(_shingle_index(sized, widths, settings.threshold), "item", "shingle")
+    found = (probes.join(part, "shingle").drop("shingle").distinct() for part in parts)
+    return reduce(DataFrame.union, map(checkpoint, found))
+
+
+def _shingle_hashes(width: int) -> Column:
+    """A hash of every ``width`` words in a row, or null where there are fewer than two words."""
+    words = ", ".join(f"words[i + {step}]" for step in range(width))
+    hashes = f"transform(slice(words, {width}, size(words)), (word, i) -> xxhash64({words}))"
+    return F.when(F.size("words") > 1, F.expr(hashes))
+
+
+def _shingle_index(items: DataFrame, widths: list[int], threshold: float) -> DataFrame:
+    """The ``weight`` of each ``shingle`` of an item, and how much of it all is ``needed``.
+
+    A stock phrase would pair every text that has it with every item that has it. So shingles of
+    several items are taken as found and not listed, commonest first, up to half of what is needed.
+    """
+    hashes = F.coalesce(*(F.when(F.col("width") == w, _shingle_hashes(w)) for w in widths))
+    of_item = Window.partitionBy("item")
+    commonest_first = of_item.orderBy(F.desc("n_items"), "shingle")
+    return (
+        items.select("*", F.posexplode(hashes).alias("offset", "shingle"))
+        .withColumn("weight", F.expr("length(array_join(slice(words, offset + 1, width), ' '))"))
+        .groupBy("item", F.size("words").alias("length"), "width", "shingle")
+        .agg(F.max("weight").alias("weight"), F.sum("weight").alias("total"))
+        .withColumn("n_items", F.count("*").over(Window.partitionBy("shingle")))
+        .withColumn("needed", F.floor(F.sum("total").over(of_item) * threshold))
+        .withColumn("so_far", F.sum("total").over(commonest_first))
+        .withColumn("granted", F.expr("if(n_items > 1 AND 2 * so_far <= needed, total, 0)"))
+        .withColumn("needed", F.col("needed") - F.sum("granted").over(of_item))
+        .where("granted = 0")
+        .select("shingle", "item", "length", "width", "weight", "needed")
+    )
+
+
+def _index_parts(entries: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """An index too large for one broadcast is divided by ``keys``, to be probed part by part."""
+    index = Lookup.store(entries, keys)
+    parts = math.ceil(index.size_in_bytes / INDEX_BYTES_AT_ONCE) or 1
+    for part in range(parts):
+        yield F.broadcast(index.table.where(F.pmod(F.xxhash64(*keys), F.lit(parts)) == part))
+
+
+def _fingerprint_candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """As ``_shingle_candidates``, but where a window lies within ``radius`` bits of an item's."""
     stride = F.greatest(
         F.lit(1), *(F.when(F.size("words") >= (MIN_SEGMENTS + 1) * s, s) for s in STRIDES)
     )
@@ -160,20 +243,18 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     for shape in sorted(sized.select("stride", "segments").distinct().collect()) or [(1, 1)]:
         shapes[shape[0]].append(shape[1])
 
-    index = Lookup.store(_index(sized, shapes, radius), ["block"])
-    parts = math.ceil(index.size_in_bytes / INDEX_BYTES_AT_ONCE) or 1
+    parts = _index_parts(_index(sized, shapes, radius), "item", "offset")
     hashed = docs.select(_text_key(), _words()).selectExpr("text_key", f"{PAIR_HASHES} AS hashes")
     probes = window_fingerprints(hashed, shapes).select("*", F.explode(_blocks()).alias("block"))
 
-    def probe(part: int) -> DataFrame:
-        entries = index.table.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-        near = probes.join(F.broadcast(entries), "block").where(
+    def probe(part: DataFrame) -> DataFrame:
+        near = probes.join(part, "block").where(
             f"bit_count(fingerprint ^ item_fingerprint) <= {radius}"
         )
         found = near.selectExpr("text_key", "item", "place - offset AS start", "length")
         return checkpoint(found.distinct())
 
-    return reduce(DataFrame.union, map(probe, range(parts)))
+    return reduce(DataFrame.union, map(probe, parts))
 
 
 def _blocks() -> Column:

@@ -38,6 +38,18 @@ def similarity(one: list[str], other: list[str]) -> float:
     return sum(map(len, common.elements())) / sum(map(len, either.elements()))
 
 
+def brute_force_matches(text: list[str], items: dict[int, list[str]], threshold: float) -> list:
+    matches = []
+    for item_id, item in sorted(items.items()):
+        starts = range(1 - len(item), len(text))
+        stretches = [(max(at, 0), text[max(at, 0) : at + len(item)]) for at in starts]
+        places = [(item_id, at, len(words), similarity(words, item)) for at, words in stretches]
+        best = max(places, key=lambda place: (place[3], -place[1], place[2]))
+        if best[3] >= threshold:
+            matches.append(best)
+    return matches
+
+
 def test_fingerprints_equal_plain_simhash(spark):
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 150).tolist() + [-1] * 60 + [0] * 60
     shapes = {1: [1, 6], 2: [3], 4: [4, 5], 8: [3, 6]}
@@ -68,6 +80,40 @@ def test_items_of_any_length_are_found_at_any_offset(spark, any_size):
     assert sorted(found) == [(doc_id, bool(hits), hits) for doc_id, hits in expected.items()]
 
 
+def test_every_edited_item_that_reaches_the_threshold_is_found(spark, any_size):
+    # Made-up items, each planted with one word replaced, added or left out, or with an end cut off.
+    items, texts = {n: prose(n, n) for n in (15, 24, 33, 47, 59, 90)}, []
+    for item in items.values():
+        for at in (0, 1, 2, 3, len(item) // 2, *range(len(item) - 4, len(item))):
+            before, after = prose(1_000 + at, at % 9), prose(2_000 + at, at % 3 * 4)
+            for edit in (["new"], ["new", item[at]], []):
+                texts.append(before + item[:at] + edit + item[at + 1 :] + after)
+        texts += [item[2:], item[:-2], item[1:] + item[:-1]]
+    expected = [brute_force_matches(text, items, 0.8) for text in texts]
+    assert any(expected) and not all(expected)
+    docs = documents(spark, enumerate(map(edited, texts)))
+    benchmark = benchmark_of(spark, [(item_id, edited(item)) for item_id, item in items.items()])
+    assert [row.matches for row in sorted(benchmark_matches(docs, benchmark).collect())] == expected
+    kept = sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect())
+    assert kept == [doc_id for doc_id, matches in enumerate(expected) if not matches]
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.8, 1.0])
+def test_shared_and_repeated_shingles_hide_no_match(spark, threshold):
+    # Made-up items with one opening, whose other words are so few that their shingles repeat.
+    items = {n: prose(0, 20) + prose(n, 6 * n, vocabulary=3) for n in range(6)}
+    texts = [
+        prose(at, at % 7, vocabulary=3) + edited(item, at).split() + item[-6:]
+        for item in items.values()
+        for at in range(0, len(item) + 9, 9)
+    ]
+    docs = documents(spark, enumerate(map(edited, texts)))
+    benchmark = benchmark_of(spark, [(item_id, edited(item)) for item_id, item in items.items()])
+    found = benchmark_matches(docs, benchmark, MatchSettings(threshold=threshold)).collect()
+    expected = [brute_force_matches(text, items, threshold) for text in texts]
+    assert [row.matches for row in sorted(found)] == expected and any(expected)
+
+
 @pytest.mark.parametrize("radius", [7, 9])
 def test_exactly_the_fingerprints_within_the_radius_are_verified(spark, radius):
     # The item has one window of 48 pairs at each of 8 offsets, and so long a text has one window.
