@@ -43,6 +43,15 @@ def starts_with(spark: SparkSession, path: str, signature: bytes) -> bool:
         return all(stream.read() == byte for byte in signature)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file, unpacked if its name says it is packed."""
+    system, location = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, raw = codecs.getCodec(location), system.open(location)
+    with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     system, location = _resolve(spark, pattern)
