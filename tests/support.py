@@ -3,7 +3,7 @@
 import csv
 import datetime
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -121,3 +121,14 @@ def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """What all the stages of an action write to shuffle files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    is_known = spark.sparkContext.statusTracker().getStageInfo
+    stages = filter(is_known, range(first_stage, context.dagScheduler().nextStageId()))
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteBytes() for n in stages)
