@@ -76,7 +76,7 @@ class TierStatistics:
     @cached_property
     def _crowded(self) -> Lookup:
         sizes = self.rows.dropna(subset=GROUP_KEYS).groupBy(*GROUP_KEYS).count()
-        crowded = sizes.where(F.col("count") > GATHER_LIMIT)
+        crowded = sizes.where(is_crowded(F.col("count")))
         return Lookup.store(crowded.selectExpr(*GROUP_KEYS, "true AS _crowded"), GROUP_KEYS)
 
     @cached_property
@@ -88,31 +88,10 @@ class TierStatistics:
 
     def _gathered(self) -> DataFrame:
         """Statistics of the station-months with at most ``GATHER_LIMIT`` rows."""
-        aggregates, statistics = ["count(*) AS row_count"], []
-        for name in self.numbers:
-            aggregates.append(f"sort_array(collect_list({name})) AS {name}")
-            low, high = f"shiftright(size({name}) - 1, 1)", f"shiftright(size({name}), 1)"
-            statistics += [
-                f"(get({name}, {low}) + get({name}, {high})) / 2 AS {name}",
-                f"bigint(size({name})) AS {name}_values",
-            ]
-        for name in self.texts:
-            aggregates += [f"mode({name}, true) AS {name}", f"collect_list({name}) AS {name}_all"]
-            others = f"coalesce(array_size(array_remove({name}_all, {name})), 0)"
-            statistics += [
-                name,
-                f"bigint(size({name}_all)) AS {name}_values",
-                f"bigint(size({name}_all) - {others}) AS {name}_votes",
-            ]
+        rows = self._marked_rows.where("NOT _crowded").dropna(subset=GROUP_KEYS)
         # Lists do not shrink when combined early, so the plain rows are shuffled instead.
-        return (
-            self._marked_rows.where("NOT _crowded")
-            .dropna(subset=GROUP_KEYS)
-            .repartition(*GROUP_KEYS)
-            .groupBy(*GROUP_KEYS)
-            .agg(*map(F.expr, aggregates))
-            .selectExpr(f"'{STATION_MONTH}' AS tier", *GROUP_KEYS, "row_count", *statistics)
-        )
+        statistics = statistics_of_rows(rows.repartition(*GROUP_KEYS), self.numbers, self.texts)
+        return statistics.selectExpr(f"'{STATION_MONTH}' AS tier", "*")
 
     def _counted(self, rows: DataFrame) -> DataFrame:
         """Statistics of crowded station-months and of the higher tiers, from value counts."""
@@ -123,6 +102,33 @@ class TierStatistics:
         return statistics_of_counts(stored, ["tier", *GROUP_KEYS], self.numbers, self.texts)
 
 
+def statistics_of_rows(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """The columns of ``TierStatistics`` for station-months of at most ``GATHER_LIMIT`` rows."""
+    aggregates, statistics = ["count(*) AS row_count"], []
+    for name in numbers:
+        aggregates.append(f"sort_array(collect_list({name})) AS {name}")
+        low, high = f"shiftright(size({name}) - 1, 1)", f"shiftright(size({name}), 1)"
+        statistics += [
+            f"(get({name}, {low}) + get({name}, {high})) / 2 AS {name}",
+            f"bigint(size({name})) AS {name}_values",
+        ]
+    for name in texts:
+        aggregates += [f"mode({name}, true) AS {name}", f"collect_list({name}) AS {name}_all"]
+        others = f"coalesce(array_size(array_remove({name}_all, {name})), 0)"
+        statistics += [
+            name,
+            f"bigint(size({name}_all)) AS {name}_values",
+            f"bigint(size({name}_all) - {others}) AS {name}_votes",
+        ]
+    gathered = rows.groupBy(*GROUP_KEYS).agg(*map(F.expr, aggregates))
+    return gathered.selectExpr(*GROUP_KEYS, "row_count", *statistics)
+
+
+def is_crowded(row_count: Column) -> Column:
+    """Whether a station-month has too many rows to be gathered in one place."""
+    return row_count > GATHER_LIMIT
+
+
 def count_values(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """The ``weight`` of each value, null included, in each column of each station and month.
 

@@ -1,5 +1,6 @@
 """Keeping targets, fill values and the classifier current as labelled reports arrive."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -15,10 +16,17 @@ from rainmorrow.network.state_log import StateLog
 from rainmorrow.network.training import TrainingState, train_epochs
 from rainmorrow.operators import labelling
 from rainmorrow.operators.lookup import Lookup
-from rainmorrow.operators.tiers import GROUP_KEYS, VALUE_KEYS, count_values, statistics_of_counts
+from rainmorrow.operators.tiers import (
+    GROUP_KEYS,
+    VALUE_KEYS,
+    count_values,
+    is_crowded,
+    statistics_of_counts,
+    statistics_of_rows,
+)
 from rainmorrow.plans.inputs import CURRENT, SavedModel, study_stations
 from rainmorrow.schema import NUMERIC_READINGS, READING_TYPES, TEXT_READINGS, ddl
-from rainmorrow.session import run_together
+from rainmorrow.session import run_together, task_count
 from rainmorrow.sources.commits import CommitLog, KeyedTable, RollingTable
 from rainmorrow.streaming.base import StreamJob
 from rainmorrow.streaming.footprint import near_days, near_months
@@ -26,6 +34,8 @@ from rainmorrow.streaming.replay import observation_feed, rainfall_feed, replay
 from rainmorrow.workspace import checkpoint, output_folder
 
 LEARNING_DELIVERIES = 5
+# A task sorts this many reports in memory.
+REPORTS_PER_TASK = 250_000
 
 
 class TargetLabeller(StreamJob):
@@ -105,40 +115,105 @@ class _ValueCounts(RollingTable):
         sums = F.sum("weight").alias("weight"), F.max("added_in").alias("added_in")
         return rows.groupBy(*GROUP_KEYS, *VALUE_KEYS).agg(*sums)
 
-    def totals(self, before: int, nearby: Column, groups: Lookup) -> DataFrame:
-        return self._condense(groups.join(self.read(before).where(nearby), "left_semi"))
+
+class _ReadingLists(RollingTable):
+    """Each batch's readings, in one list per station-month. Rolling up joins the lists."""
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*GROUP_KEYS).agg(
+            F.sum("row_count").alias("row_count"),
+            F.flatten(F.collect_list("readings")).alias("readings"),
+            F.max("added_in").alias("added_in"),
+        )
 
 
 class FillRefresher(StreamJob):
     """Keeps the exact medians and modes of every station and month in the table ``fills``.
 
-    The table ``counts`` has how often each value has occurred, so a station-month costs what it has
-    in distinct values, however many reports it gets. A batch refits only those that it adds to.
+    The table ``readings`` has a station-month's reports for as long as they are few enough to be
+    gathered. From then on, the table ``counts`` has how often each value has occurred, so a crowded
+    one costs what it has in distinct values. A batch refits only those that it adds to.
     """
 
     def __init__(self, observations: DataFrame, folder: str):
         super().__init__(labelling.with_month(observations).dropna(subset=GROUP_KEYS), folder)
-        group = "station string, month_no int"
+        group, order = "station string, month_no int", ["month_no", "station"]
         count = f"{group}, place int, number double, text string, weight bigint"
+        listed = f"{group}, row_count bigint, readings array<struct<{ddl(READING_TYPES)}>>"
         fill = f"{group}, row_count bigint, {ddl(READING_TYPES)}"
-        self._counts = _ValueCounts(self.spark, f"{folder}/counts", count, ["month_no", "station"])
+        self._counts = _ValueCounts(self.spark, f"{folder}/counts", count, order)
+        self._lists = _ReadingLists(self.spark, f"{folder}/readings", listed, order)
         self._fills = KeyedTable(self.spark, f"{folder}/fills", fill, GROUP_KEYS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        readings = NUMERIC_READINGS, TEXT_READINGS
-        nearby, changed, _ = run_together(
+        readings, nearby = (NUMERIC_READINGS, TEXT_READINGS), near_months(batch)
+        changed = checkpoint(self._changed_groups(batch, batch_id, nearby))
+        few, many = changed.where("NOT crowded"), changed.where("crowded")
+        ordinary, crowded, gathered_rows = run_together(
+            self.spark,
+            lambda: Lookup.measure(few.select(*GROUP_KEYS), GROUP_KEYS),
+            lambda: Lookup.measure(many.select(*GROUP_KEYS), GROUP_KEYS),
+            lambda: few.agg(F.sum("row_count")).collect()[0][0] or 0,
+        )
+        tasks = math.ceil(gathered_rows / REPORTS_PER_TASK)
+
+        def gather(rows: DataFrame) -> DataFrame:
+            if tasks > task_count(self.spark):
+                return rows.repartition(tasks, *GROUP_KEYS)
+            return rows.repartition(*GROUP_KEYS)
+
+        def stored(table: RollingTable, groups: Lookup) -> DataFrame:
+            return groups.join(table.read(batch_id + 1).where(nearby), "left_semi")
+
+        lists = (
+            gather(crowded.join(batch, "left_anti"))
+            .groupBy(*GROUP_KEYS)
+            .agg(F.collect_list(F.struct(*READING_TYPES)).alias("readings"))
+            .withColumn("row_count", F.size("readings").cast("bigint"))
+        )
+        counts = count_values(crowded.join(batch, "left_semi"), *readings)
+        run_together(
             self.spark,
-            lambda: near_months(batch),
-            lambda: Lookup.store(batch.select(*GROUP_KEYS).distinct(), GROUP_KEYS),
-            lambda: self._counts.commit(batch_id, count_values(batch, *readings)),
+            lambda: self._lists.commit(batch_id, lists),
+            lambda: self._counts.commit(batch_id, counts),
+        )
+        fills = statistics_of_rows(_reports_in(gather(stored(self._lists, ordinary))), *readings)
+        if not crowded.is_empty():
+            totals = (
+                count_values(_reports_in(stored(self._lists, crowded)), *readings)
+                .unionByName(stored(self._counts, crowded).drop("added_in"))
+                .groupBy(*GROUP_KEYS, *VALUE_KEYS)
+                .agg(F.sum("weight").alias("weight"))
+            )
+            counted = statistics_of_counts(checkpoint(totals), GROUP_KEYS, *readings)
+            fills = fills.unionByName(counted)
+        self._fills.commit(batch_id, fills)
+
+    def _changed_groups(self, batch: DataFrame, batch_id: int, nearby: Column) -> DataFrame:
+        """The batch's station-months: whether each is ``crowded``, and if not its ``row_count``."""
+        new = batch.selectExpr(*GROUP_KEYS, "1L AS row_count", "true AS is_new", "false AS counted")
+        listed = self._lists.read(batch_id).where(nearby)
+        counted = self._counts.read(batch_id).where(nearby)
+        return (
+            new.union(listed.selectExpr(*GROUP_KEYS, "row_count", "false", "false"))
+            .union(counted.selectExpr(*GROUP_KEYS, "0L", "false", "true"))
+            .groupBy(*GROUP_KEYS)
+            .agg(
+                F.sum("row_count").alias("row_count"),
+                F.max("is_new").alias("is_new"),
+                (F.max("counted") | is_crowded(F.sum("row_count"))).alias("crowded"),
+            )
+            .where("is_new")
         )
-        totals = checkpoint(self._counts.totals(batch_id + 1, nearby, changed))
-        self._fills.commit(batch_id, statistics_of_counts(totals, GROUP_KEYS, *readings))
 
     def result(self) -> DataFrame:
         return self._fills.read()
 
 
+def _reports_in(lists: DataFrame) -> DataFrame:
+    return lists.select(*GROUP_KEYS, F.inline("readings"))
+
+
 class OnlineClassifier(StreamJob):
     """Tests the classifier on each batch of labelled reports, then trains it on them for an epoch.
 
