@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +31,13 @@ class Fills:
     """Fill values for some or all readings.
 
     The first tier grows with the stations and stays a table. The other two are at most thirteen
-    rows, held in ``fallback`` by ``month_no``, and enter a query as constants.
+    rows, held in ``fallback`` by ``month_no``, and enter a query as constants. Rows that have
+    been through ``attach_together`` bring the first tier along, in the struct ``carried_in``.
     """
 
     station_months: Lookup
     fallback: Mapping[int, Mapping[str, float | str | None]]
+    carried_in: str | None = None
 
     @classmethod
     def from_tables(cls, station_months: DataFrame, fallback: DataFrame) -> "Fills":
@@ -69,10 +71,12 @@ class Fills:
 
     def attach(self, reports: DataFrame) -> DataFrame:
         """Add each row's fill values of all tiers, for ``fill_value`` and ``filled`` to read."""
-        if "station" not in reports.columns:
-            reports = reports.withColumn("station", F.lit(None).cast("string"))
         renamed = {name: _column_name(STATION_MONTH, name) for name in self.readings}
-        joined = self.station_months.renamed(renamed).join(with_month(reports))
+        if self.carried_in:
+            values = {new: F.col(self.carried_in)[name] for name, new in renamed.items()}
+            joined = reports.withColumns(values)
+        else:
+            joined = self.station_months.renamed(renamed).join(_with_keys(reports))
         by_month = json_constant(
             json.dumps([self.fallback.get(month_no) for month_no in MONTH_SLOTS]),
             f"array<struct<{ddl({name: READING_TYPES[name] for name in self.readings})}>>",
@@ -85,6 +89,23 @@ class Fills:
         )
 
 
+def attach_together(
+    all_fills: Sequence[Fills], reports: DataFrame
+) -> tuple[DataFrame, list[Fills]]:
+    """Join all first tiers that are too large to broadcast in one shuffle of the reports.
+
+    Returns those rows, and the fills to use on them in place of the given ones.
+    """
+    large, carried = {}, list(all_fills)
+    for place, fills in enumerate(all_fills):
+        if not fills.station_months.is_broadcast():
+            name = f"_fills_{place}"
+            large[name], carried[place] = fills.station_months, replace(fills, carried_in=name)
+    if len(large) < 2:
+        return reports, list(all_fills)
+    return Lookup.side_by_side(large).join(_with_keys(reports)), carried
+
+
 def fill_value(reading: str, *tiers: str) -> str:
     """SQL for the first fill value that the given tiers have for a row of ``Fills.attach``."""
     return f"coalesce({', '.join(_column_name(tier, reading) for tier in tiers)})"
@@ -96,5 +117,11 @@ def filled(reading: str) -> Column:
     return F.expr(f"coalesce({', '.join(candidates)})")
 
 
+def _with_keys(reports: DataFrame) -> DataFrame:
+    if "station" not in reports.columns:
+        reports = reports.withColumn("station", F.lit(None).cast("string"))
+    return with_month(reports)
+
+
 def _column_name(tier: str, reading: str) -> str:
     return f"_{tier}_{reading}" if tier == STATION_MONTH else f"_{tier}.{reading}"

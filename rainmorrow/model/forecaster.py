@@ -1,12 +1,14 @@
 """A complete model: from reports to unrounded predictions and to the forecasts that are issued."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainmorrow.functions.encoding import decode_flag
 from rainmorrow.functions.values import round_half_even
+from rainmorrow.model.fills import attach_together
 from rainmorrow.model.preprocessor import Preprocessor
 from rainmorrow.network.dense import Network
 from rainmorrow.network.inference import outputs
@@ -38,6 +40,16 @@ class Predictor:
         return featured.withColumn(name, both).drop("_features")
 
 
+def with_outputs_of_each(predictors: Mapping[str, Predictor], reports: DataFrame) -> DataFrame:
+    """``with_outputs`` of each predictor under its name, shuffling the reports at most once."""
+    rows, all_fills = attach_together([p.preprocessor.fills for p in predictors.values()], reports)
+    added = [name for name in rows.columns if name not in reports.columns]
+    for (name, predictor), fills in zip(predictors.items(), all_fills, strict=True):
+        preprocessor = replace(predictor.preprocessor, fills=fills)
+        rows = replace(predictor, preprocessor=preprocessor).with_outputs(rows, name)
+    return rows.drop(*added)
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """A predictor, and the probability from which on it forecasts rain."""

@@ -1,7 +1,8 @@
 """Joining many rows, with possibly very uneven keys, to a table with one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +23,12 @@ class Lookup:
     """A table with at most one row per key, and the memory that its rows take once decoded.
 
     It is broadcast if it is small enough. Otherwise the join is shuffled, and the rows of the
-    commonest keys are spread over several tasks. Finding those takes a pass over the rows, unless
-    ``hot_keys`` gives them.
+    commonest keys are spread over several tasks. Finding those takes a pass over the rows.
     """
 
     table: DataFrame
     keys: Sequence[str]
     size_in_bytes: int
-    hot_keys: Callable[[], DataFrame] | None = None
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -42,6 +41,17 @@ class Lookup:
         """``measure`` for a table that is too costly to compute again for every join."""
         return cls.measure(checkpoint(table), keys)
 
+    @classmethod
+    def side_by_side(cls, lookups: Mapping[str, "Lookup"]) -> "Lookup":
+        """Lookups with the same keys as one. Each gives a struct, null where it lacks a key."""
+        keys = list(next(iter(lookups.values())).keys)
+        tables = (
+            one.table.select(*keys, F.struct(*one.table.drop(*keys).columns).alias(name))
+            for name, one in lookups.items()
+        )
+        table = reduce(lambda left, right: left.join(right, keys, "full"), tables)
+        return cls(table, keys, sum(one.size_in_bytes for one in lookups.values()))
+
     def renamed(self, names: dict[str, str]) -> "Lookup":
         """This lookup with other names for some columns that are not keys."""
         return replace(self, table=self.table.withColumnsRenamed(names))
@@ -49,15 +59,18 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_in_bytes == 0
 
+    def is_broadcast(self) -> bool:
+        return self.size_in_bytes <= BROADCAST_LIMIT_BYTES
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
-        if self.size_in_bytes <= BROADCAST_LIMIT_BYTES:
+        if self.is_broadcast():
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         key_hash = F.xxhash64(*self.keys).alias("_key_hash")
-        hot_keys = self.hot_keys() if self.hot_keys else find_hot_keys(rows, self.keys)
+        hot_keys = find_hot_keys(rows, self.keys)
 
         def with_salt_count(side: DataFrame) -> DataFrame:
             marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")

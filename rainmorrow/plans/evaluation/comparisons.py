@@ -1,19 +1,16 @@
 """Both networks' metrics side by side: across places and months, versions and features."""
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainmorrow.functions import metrics
 from rainmorrow.functions.values import present_count
-from rainmorrow.model.forecaster import Predictor
+from rainmorrow.model.forecaster import with_outputs_of_each
 from rainmorrow.model.store import ModelStore
 from rainmorrow.network.diagnostics import errors_by_muted_feature
-from rainmorrow.operators.labelling import keep_usable, prepare, with_month
-from rainmorrow.operators.lookup import find_hot_keys
+from rainmorrow.operators.labelling import keep_usable, prepare
 from rainmorrow.operators.tiers import GROUP_KEYS, aggregate_by_tier
 from rainmorrow.plans.evaluation.predictions import predictions_and_threshold, usable_predictions
 from rainmorrow.plans.inputs import CURRENT, SavedModel, study_history, usable_rows
@@ -74,25 +71,24 @@ def compare_model_versions(
         lambda: study_history(spark, data),
         *(partial(model.load, spark, data, ModelStore.forecaster) for model in versions.values()),
     )
-    hot_keys = cache(partial(find_hot_keys, with_month(rows), GROUP_KEYS))
     verdicts = [f"verdict_{place}" for place in range(len(versions))]
+    predictors = {column: model.predictor for column, model in zip(verdicts, models, strict=True)}
+    rows = keep_usable(prepare(with_outputs_of_each(predictors, rows), cuts))
     for column, version, model in zip(verdicts, versions, models, strict=True):
-        said_rain = F.col("rain_prob") >= model.threshold
+        said_rain = F.col(f"{column}.rain_prob") >= model.threshold
         verdict = F.struct(
             F.lit(version).alias("model_version"),
             F.lit(model.threshold).alias("threshold"),
-            "predicted_mm",
-            "rain_prob",
+            f"{column}.predicted_mm",
+            f"{column}.rain_prob",
             (said_rain == (F.col("rain_tomorrow") == YES)).alias("is_right"),
         )
-        predicted = _knowing(hot_keys, model.predictor).predict(rows)
-        rows = predicted.withColumn(column, verdict).drop("predicted_mm", "rain_prob")
+        rows = rows.withColumn(column, verdict)
     # The sum is null where some version has no prediction.
     right_versions = F.expr(" + ".join(f"int({column}.is_right)" for column in verdicts))
     only_right = F.expr("count_if(is_right AND right_versions = 1) AS only_right")
     return (
-        keep_usable(prepare(rows, cuts))
-        .withColumn("right_versions", right_versions)
+        rows.withColumn("right_versions", right_versions)
         .where("right_versions IS NOT NULL")
         .select("rained", "rainfall_tomorrow", "right_versions", F.inline(F.array(*verdicts)))
         .groupBy("model_version")
@@ -101,13 +97,6 @@ def compare_model_versions(
     )
 
 
-def _knowing(hot_keys: Callable[[], DataFrame], predictor: Predictor) -> Predictor:
-    """The predictor with its fill join told where to get the hot station-months."""
-    fills = predictor.preprocessor.fills
-    fills = replace(fills, station_months=replace(fills.station_months, hot_keys=hot_keys))
-    return replace(predictor, preprocessor=replace(predictor.preprocessor, fills=fills))
-
-
 def feature_importance(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:
     """Both networks' errors with each feature held at its mean, beside their errors as they are."""
     usable, model = saved.load_with(spark, data, usable_rows, ModelStore.predictor)
