@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rainmorrow.model.fills import Fills
 from rainmorrow.model.store import NEXT_VERSION, ModelStore
 from rainmorrow.plans.features import sampling
 from rainmorrow.plans.features.filling import approx_median_tiers
@@ -125,3 +126,15 @@ def test_balanced_matrix_adds_only_train_rows_between_near_neighbours(spark, med
     fifth = added.base_id.map({base: distance for base, _, _, distance in exact})
     assert np.mean(np.linalg.norm(neighbours - bases, axis=1) <= fifth + 1e-6) > 0.8
     assert (tmp_path / "balanced_matrix.parquet" / "split=val").is_dir()
+
+
+def test_matrix_joins_its_rows_with_the_fills_once(spark, awkward_data, monkeypatch):
+    attach, joined = Fills.attach, []
+
+    def note_and_attach(fills, reports):
+        joined.append(reports)
+        return attach(fills, reports)
+
+    monkeypatch.setattr(Fills, "attach", note_and_attach)
+    build_training_matrix(spark, awkward_data)
+    assert len(joined) == 1
