@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rainmorrow.operators.lookup import Lookup
 from rainmorrow.schema import READINGS
 from rainmorrow.sources.tables import read_observations
 
@@ -87,9 +88,17 @@ def station_calendar_gaps(spark: SparkSession, data: str) -> DataFrame:
 
 def repeated_station_days(spark: SparkSession, data: str) -> DataFrame:
     """Station-days with several reports. One distinct report means they are plain repeats."""
-    versions = (
+    reports = (
         read_observations(spark, data)
         .dropna(subset=_STATION_DAY)
+        .withColumn("day_hash", F.xxhash64(*_STATION_DAY))
+    )
+    # Counting hashes keeps the readings of single reports out of the sorts. Those that share a hash
+    # by chance are dropped by the exact count at the end.
+    shared = reports.groupBy("day_hash").count().where("count > 1").select("day_hash")
+    versions = (
+        Lookup.store(shared, ["day_hash"])
+        .join(reports, "left_semi")
         .groupBy(*_STATION_DAY, *READINGS, "rain_tomorrow")
         .agg(F.count("*").alias("copies"), F.max(F.struct("received_at", "obs_id")).alias("latest"))
     )

@@ -1,14 +1,16 @@
 """What the jobs on the history store, beyond the rows that they return."""
 
+import random
+
 import pyarrow.parquet as pq
 
-from rainmorrow.plans.history import late_reports
+from rainmorrow.plans.history import audits, late_reports
 from rainmorrow.plans.history.preparation import prepare_training_rows
 from rainmorrow.plans.history.storage import sort_history
 from rainmorrow.plans.inputs import study_stations
-from rainmorrow.schema import OBSERVATION_TYPES
+from rainmorrow.schema import NUMERIC_READINGS, OBSERVATION_TYPES
 from rainmorrow.sources.tables import read_observations
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, bytes_shuffled, report, reports_table
 
 
 def test_sorted_files_follow_one_another(as_if_huge, spark, awkward_data, tmp_path):
@@ -34,3 +36,18 @@ def test_merge_equals_a_rebuild_and_merging_again_changes_nothing(spark, awkward
     late = reports.where(late_reports.is_late())
     table.commit(2, late_reports.training_changes(reports, late, stations))
     assert_matches_definition(table.read(), "prepare_training_rows", awkward_data)
+
+
+def test_search_for_repeats_shuffles_no_readings_of_single_reports(spark, tmp_path):
+    chance = random.Random(1)
+    reports = [
+        report(n, f"Station {n % 2_000}", **{name: chance.random() for name in NUMERIC_READINGS})
+        for n in range(2_001)
+    ]
+    reports_table(spark, reports).write.parquet(f"{tmp_path}/observations.parquet")
+    found = []
+    moved = bytes_shuffled(
+        spark, lambda: found.extend(audits.repeated_station_days(spark, str(tmp_path)).collect())
+    )
+    assert [(row.station, *row[2:5]) for row in found] == [("Station 0", 2, 2, 2_000)]
+    assert moved < 40 * len(reports)
