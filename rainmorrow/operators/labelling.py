@@ -5,7 +5,7 @@ later or on the same day. It is taken before any report is dropped, so a report
 sparse to learn from still labels the one before it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainmorrow.functions.encoding import encode_flag, is_encodable
@@ -104,11 +104,11 @@ def keep_usable(prepared: DataFrame) -> DataFrame:
 def relink(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """``with_next_report`` for just the rows that new reports affect.
 
-    Those are the arrivals and the reports right before them. Of the history, only the stretch of
-    each station's series that the arrivals fall into is shuffled. An arrival that the history
-    already holds counts once.
+    Those are the arrivals and the reports right before them. Their days are found from dates alone,
+    so only the reports of those days are linked. An arrival that the history already holds counts
+    once.
     """
-    return link_arrivals(_stretches_around(history, arrivals), arrivals)
+    return link_arrivals(_reports_around(history, arrivals), arrivals)
 
 
 def link_arrivals(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -122,6 +122,33 @@ def link_arrivals(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
     return linked.where("_new OR _next_is_new").drop("_new", "_next_is_new")
 
 
+def _reports_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each station's reports from the day of an arrival, or from the reported day next to one."""
+
+    def days(reports: DataFrame, is_new: bool) -> DataFrame:
+        return reports.selectExpr("station", f"{_DAY_NO} AS _day", f"{is_new} AS _new")
+
+    dates = _stretches_around(history.select("station", "obs_date"), arrivals)
+    # However many reports a station sends, it has at most one row here per calendar day.
+    beside = Window.partitionBy("station").orderBy("_day").rowsBetween(-1, 1)
+    wanted = (
+        days(dates, False)
+        .unionByName(days(arrivals, True))
+        .groupBy("station", "_day")
+        .agg(F.max("_new").alias("_new"))
+        .withColumn("_wanted", F.max("_new").over(beside))
+        .where("_wanted")
+        .groupBy("station")
+        .agg(F.collect_list("_day").alias("_days"))
+    )
+    return (
+        Lookup.store(wanted, ["station"])
+        .join(history, "inner")
+        .where(f"array_contains(_days, {_DAY_NO})")
+        .drop("_days")
+    )
+
+
 def _stretches_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each station's reports from its last day before the arrivals to its first day after them."""
     spans = arrivals.groupBy("station").agg(
