@@ -13,7 +13,13 @@ from rainmorrow.network.inference import attribute
 from rainmorrow.network.learning import Adam, Backpropagation, Schedule, dropout_masks
 from rainmorrow.network.shards import Shards
 from rainmorrow.network.state_log import StateLog
-from rainmorrow.network.training import TrainingState, descend, train, train_epochs
+from rainmorrow.network.training import (
+    TrainingState,
+    descend,
+    descend_together,
+    train,
+    train_epochs,
+)
 from rainmorrow.sources.tables import small_table
 from tests.support import forward, pairwise_area
 
@@ -149,6 +155,20 @@ def test_averaged_shards_learn_the_same_in_any_partitioning(as_if_huge, spark, o
     assert loss_of(network, first) < 0.3 * loss_of(network, network.parameters())
 
 
+def test_networks_on_shared_shards_descend_as_each_does_alone(spark):
+    records = [
+        {"id": number, "features": features, "amount": AMOUNTS[number], "label": LABELS[number]}
+        for number, features in enumerate(FEATURES.tolist())
+    ]
+    schema = "id bigint, features array<double>, amount double, label double"
+    rows, eight_shards = small_table(spark, records, schema), Schedule(rows_per_shard=75)
+    shards = Shards.pack(rows, ["id"], ["amount", "label"], len(records), np.float64, eight_shards)
+    together = descend_together(shards, [small_network(output) for output in TARGETS], 2, 0.01)
+    for (output, targets), (tuned, losses) in zip(TARGETS.items(), together, strict=True):
+        alone = descend(packed(spark, targets, np.float64), small_network(output), 2, 0.01)
+        assert (tuned.parameters().tolist(), losses) == (alone[0].parameters().tolist(), alone[1])
+
+
 def test_retried_tasks_train_the_same_network(as_if_huge, spark):
     def lose_first_attempts(batches):
         yield from batches
