@@ -1,6 +1,6 @@
 """Running tallies of the scoring input and of how the forecasts fare."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from rainmorrow.functions.encoding import is_encodable
 from rainmorrow.functions.values import present_count, utc_day
 from rainmorrow.model.forecaster import Forecaster
 from rainmorrow.model.store import ModelStore
+from rainmorrow.operators.labelling import UNDATED
 from rainmorrow.operators.lookup import Lookup
 from rainmorrow.operators.verification import STATION_DAY, deciding_reports, outcome
 from rainmorrow.plans.inputs import CURRENT, SavedModel
@@ -18,7 +19,7 @@ from rainmorrow.sources.commits import KeyedTable, RollingTable
 from rainmorrow.streaming.base import StreamJob
 from rainmorrow.streaming.footprint import near_days
 from rainmorrow.streaming.replay import rainfall_feed, replay, request_feed
-from rainmorrow.workspace import output_folder
+from rainmorrow.workspace import checkpoint, output_folder
 
 # The column that counts each outcome of a forecast.
 _OUTCOME_COUNTS = {
@@ -117,8 +118,9 @@ class ForecastVerifier(StreamJob):
         self._model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        concerned = _on_days_concerned(batch)
-        earlier = concerned(self._forecasts.read(before=batch_id))
+        earlier = self._forecasts.read(before=batch_id)
+        if batch_id:
+            earlier = checkpoint(_on_days(earlier, _days_concerned(batch)))
         forecasts = self._model.forecast_once(batch.where("request_id IS NOT NULL"))
         first_seen = forecasts.join(earlier.select("request_id"), "request_id", "left_anti")
         reports = deciding_reports(batch.where("obs_id IS NOT NULL"))
@@ -133,17 +135,17 @@ class ForecastVerifier(StreamJob):
         )
         error = f"cast(sign * abs(pred_rainfall_mm - observed_mm) AS {_ERROR_TYPE})"
         increments = (
-            self._revisions(batch_id, concerned)
+            self._revisions(batch_id, earlier)
             .withColumn("outcome", outcome())
             .groupBy("station")
             .agg(*counts, F.expr(f"coalesce(sum({error}), 0) AS total_error"))
         )
         self._stations.add(batch_id, increments)
 
-    def _revisions(self, batch_id: int, concerned: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _revisions(self, batch_id: int, earlier: DataFrame) -> DataFrame:
         """Forecasts with an ``observed_mm`` that now counts (``sign`` 1) or no longer does (-1)."""
-        forecasts = concerned(self._forecasts.read(before=batch_id + 1))
-        reports = concerned(self._reports.read(before=batch_id + 1))
+        forecasts = earlier.unionByName(self._forecasts.added_in(batch_id))
+        reports = _on_days(self._reports.read(before=batch_id + 1), forecasts.select(*STATION_DAY))
         is_new = f"added_in = {batch_id}"
         observed = reports.groupBy(*STATION_DAY).agg(
             F.expr("max(report).rainfall AS mm_now"),
@@ -162,23 +164,27 @@ class ForecastVerifier(StreamJob):
         return self._stations.read().withColumn("mae", mae).drop("total_error")
 
 
-def _on_days_concerned(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps just the stored rows that a row of the batch could match or repeat.
+def _days_concerned(batch: DataFrame) -> DataFrame:
+    """The station-days of the forecasts that a row of the batch could decide or repeat.
 
     A report decides the forecasts of the day before its own.
     """
+    return batch.where("request_id IS NOT NULL OR obs_date IS NOT NULL").selectExpr(
+        "station", "if(request_id IS NULL, date_sub(obs_date, 1), obs_date) AS obs_date"
+    )
+
+
+def _on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored rows of the given station-days."""
 
     def overlaps(first: Column, last: Column) -> Column:
         return F.col("obs_date").between(first, last) | F.col("obs_date").eqNullSafe(first)
 
-    days = batch.where("request_id IS NOT NULL OR obs_date IS NOT NULL").selectExpr(
-        "station", "if(request_id IS NULL, date_sub(obs_date, 1), obs_date) AS obs_date"
-    )
-    # A struct is never null, so undated requests are found too.
-    key = F.struct(*STATION_DAY).alias("station_day")
-    touched = Lookup.store(days.distinct().select("*", key), ["station_day"])
-    nearby = near_days(touched.table, overlaps)
-    return lambda stored: touched.join(stored.where(nearby).select("*", key), "left_semi")
+    # The number is never null, so undated requests are found too.
+    day_no = F.coalesce(F.unix_date("obs_date"), F.lit(UNDATED)).alias("day_no")
+    touched = Lookup.store(days.distinct().select("*", day_no), ["station", "day_no"])
+    nearby = stored.where(near_days(touched.table, overlaps))
+    return touched.join(nearby.select("*", day_no), "left_semi").drop("day_no")
 
 
 def stream_input_monitor(spark: SparkSession, data: str, saved: SavedModel = CURRENT) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rainmorrow.functions.metrics import log_loss
 from rainmorrow.model.store import ModelStore
+from rainmorrow.operators.lookup import Lookup
 from rainmorrow.plans.inputs import study_stations
 from rainmorrow.schema import OBSERVATION_TYPES, REQUEST_TYPES
 from rainmorrow.sources.tables import table_path
@@ -116,6 +117,24 @@ def test_verifier_revises_an_outcome_from_a_batch_of_one_report(spark, small_dat
     assert counts_after("requests", report(1, day=None)) == (1, 0, 0, 1)
 
 
+def test_verifier_takes_up_only_the_days_that_have_a_forecast(
+    spark, small_data, tmp_path, monkeypatch
+):
+    streams = [read_inbox(spark, str(tmp_path), t) for t in (REQUEST_TYPES, OBSERVATION_TYPES)]
+    always_rain = replace(ModelStore(spark, small_data).forecaster(), threshold=0.0)
+    job = monitoring.ForecastVerifier(*streams, f"{tmp_path}/job", always_rain)
+    store, sizes = Lookup.store, []
+
+    def count_and_store(table, keys) -> Lookup:
+        sizes.append(table.count())
+        return store(table, keys)
+
+    monkeypatch.setattr(Lookup, "store", count_and_store)
+    rows = reports_table(spark, [report(day, day=day, rainfall=9.0) for day in range(1, 31)])
+    job.process_and_tidy(rows.selectExpr("*", "if(obs_id = 5, obs_id, NULL) AS request_id"), 0)
+    assert job.result().first().hits == 1 and max(sizes) == 1
+
+
 def test_repeated_upload_batch_doubles_nothing(spark, awkward_data, tmp_path):
     feed, model = upload_feed(spark, awkward_data, 1), ModelStore(spark, awkward_data).forecaster()
     job = forecasting.UploadScorer(feed.stream, str(tmp_path), model)
