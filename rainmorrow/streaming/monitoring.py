Group a batch's station-days once in stream_verify_forecasts

Symptom: Every batch after the first was read three times, its station-days were shuffled twice, and the reports it had just stored were read back.
Evidence: On 2.6 million reports, listing the touched days scanned 1.95 million rows and shuffled 23 MB, and reading back the new reports took another 2.2 million rows.
Fix: The touched days now come from the deciding reports and the scored requests, and are checkpointed once with their reports. Only the reports of earlier batches are read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1654 -> 1388 s, shuffle 3.95 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.48 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6533 -> 4422 s, shuffle 23.29 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 21.30 -> 15.51 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1579 -> 1174 s, shuffle 3.19 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.43 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -118,16 +118,19 @@ class ForecastVerifier(StreamJob):
         self._model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # No filter is pushed into a batch, so each use of it reads all files of both sides.
+        requests = batch.where("request_id IS NOT NULL")
+        forecasts = checkpoint(self._model.forecast_once(requests).drop("pred_rain_prob"))
+        reports = deciding_reports(batch.where("obs_id IS NOT NULL"))
+        days = checkpoint(_days_concerned(forecasts, reports))
         earlier = self._forecasts.read(before=batch_id)
         if batch_id:
-            earlier = checkpoint(_on_days(earlier, _days_concerned(batch)))
-        forecasts = self._model.forecast_once(batch.where("request_id IS NOT NULL"))
+            earlier = checkpoint(_on_days(earlier, days))
         first_seen = forecasts.join(earlier.select("request_id"), "request_id", "left_anti")
-        reports = deciding_reports(batch.where("obs_id IS NOT NULL"))
         run_together(
             self.spark,
             lambda: self._forecasts.commit(batch_id, first_seen),
-            lambda: self._reports.commit(batch_id, reports),
+            lambda: self._reports.commit(batch_id, days.where("report IS NOT NULL")),
         )
         counts = (
             F.expr(f"sum(if(outcome = '{name}', sign, 0)) AS {column}")
@@ -135,54 +138,70 @@ class ForecastVerifier(StreamJob):
         )
         error = f"cast(sign * abs(pred_rainfall_mm - observed_mm) AS {_ERROR_TYPE})"
         increments = (
-            self._revisions(batch_id, earlier)
+            self._revisions(batch_id, earlier, days)
             .withColumn("outcome", outcome())
             .groupBy("station")
             .agg(*counts, F.expr(f"coalesce(sum({error}), 0) AS total_error"))
         )
         self._stations.add(batch_id, increments)
 
-    def _revisions(self, batch_id: int, earlier: DataFrame) -> DataFrame:
+    def _revisions(self, batch_id: int, earlier: DataFrame, days: DataFrame) -> DataFrame:
         """Forecasts with an ``observed_mm`` that now counts (``sign`` 1) or no longer does (-1)."""
         forecasts = earlier.unionByName(self._forecasts.added_in(batch_id))
-        reports = _on_days(self._reports.read(before=batch_id + 1), forecasts.select(*STATION_DAY))
         is_new = f"added_in = {batch_id}"
-        observed = reports.groupBy(*STATION_DAY).agg(
-            F.expr("max(report).rainfall AS mm_now"),
-            F.expr(f"(max(report) FILTER (WHERE NOT {is_new})).rainfall AS mm_before"),
-        )
         return (
-            Lookup.store(observed, STATION_DAY)
+            Lookup.store(self._observed(batch_id, earlier, days), STATION_DAY)
             .join(forecasts)
             .where(f"{is_new} OR mm_now IS DISTINCT FROM mm_before")
             .selectExpr("*", "stack(2, 1, mm_now, -1, mm_before) AS (sign, observed_mm)")
             .where(f"sign = 1 OR NOT {is_new}")
         )
 
+    def _observed(self, batch_id: int, earlier: DataFrame, days: DataFrame) -> DataFrame:
+        """The rainfall that decides each day with a forecast, with this batch and before it."""
+        if not batch_id:
+            return days.where("requested AND report IS NOT NULL").selectExpr(
+                *STATION_DAY, "report.rainfall AS mm_now", "double(NULL) AS mm_before"
+            )
+        wanted = checkpoint(_with_a_forecast(days, earlier))
+        stored = _on_days(self._reports.read(before=batch_id), wanted)
+        new = wanted.where("report IS NOT NULL").select(*STATION_DAY, "report")
+        return (
+            stored.withColumn("report_before", F.col("report"))
+            .unionByName(new, allowMissingColumns=True)
+            .groupBy(*STATION_DAY)
+            .agg(
+                F.expr("max(report).rainfall AS mm_now"),
+                F.expr("max(report_before).rainfall AS mm_before"),
+            )
+        )
+
     def result(self) -> DataFrame:
         mae = F.expr("try_divide(double(total_error), hits + misses + false_alarms + correct_dry)")
         return self._stations.read().withColumn("mae", mae).drop("total_error")
 
 
-def _days_concerned(batch: DataFrame) -> DataFrame:
-    """The station-days of the forecasts that a row of the batch could decide or repeat.
+def _days_concerned(forecasts: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per station-day that a batch has ``requested``, or has a deciding ``report`` for."""
+    requested = forecasts.select(*STATION_DAY).distinct().withColumn("requested", F.lit(True))
+    return reports.join(requested, STATION_DAY, "full")
 
-    A report decides the forecasts of the day before its own.
-    """
-    return batch.where("request_id IS NOT NULL OR obs_date IS NOT NULL").selectExpr(
-        "station", "if(request_id IS NULL, date_sub(obs_date, 1), obs_date) AS obs_date"
-    )
+
+def _with_a_forecast(days: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Those of the ``_days_concerned`` that have a new forecast or one of the earlier ones."""
+    known = earlier.select(*STATION_DAY).distinct().withColumn("known", F.lit(True))
+    return Lookup.store(known, STATION_DAY).join(days).where("requested OR known")
 
 
 def _on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """The stored rows of the given station-days."""
+    """The stored rows of the given station-days, which are distinct and cheap to read again."""
 
     def overlaps(first: Column, last: Column) -> Column:
         return F.col("obs_date").between(first, last) | F.col("obs_date").eqNullSafe(first)
 
     # The number is never null, so undated requests are found too.
     day_no = F.coalesce(F.unix_date("obs_date"), F.lit(UNDATED)).alias("day_no")
-    touched = Lookup.store(days.distinct().select("*", day_no), ["station", "day_no"])
+    touched = Lookup.measure(days.select(*STATION_DAY, day_no), ["station", "day_no"])
     nearby = stored.where(near_days(touched.table, overlaps))
     return touched.join(nearby.select("*", day_no), "left_semi").drop("day_no")
 

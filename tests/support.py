@@ -125,10 +125,19 @@ def physical_plan(rows: DataFrame) -> str:
 
 def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """What all the stages of an action write to shuffle files."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all the stages of an action read from tables."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     is_known = spark.sparkContext.statusTracker().getStageInfo
     stages = filter(is_known, range(first_stage, context.dagScheduler().nextStageId()))
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteBytes() for n in stages)
+    return [context.statusStore().lastStageAttempt(n) for n in stages]

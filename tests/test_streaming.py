@@ -135,6 +135,30 @@ def test_verifier_takes_up_only_the_days_that_have_a_forecast(
     assert job.result().first().hits == 1 and max(sizes) == 1
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_verifier_on_nulls_repeats_and_an_empty_batch(spark, small_data, tmp_path, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    streams = [read_inbox(spark, str(tmp_path), t) for t in (REQUEST_TYPES, OBSERVATION_TYPES)]
+    always_rain = replace(ModelStore(spark, small_data).forecaster(), threshold=0.0)
+    job = monitoring.ForecastVerifier(*streams, f"{tmp_path}/job", always_rain)
+
+    def counts_after(batch_id: int, requests: list[dict], reports: list[dict]) -> list[tuple]:
+        asked = reports_table(spark, requests).withColumnRenamed("obs_id", "request_id")
+        batch = asked.unionByName(reports_table(spark, reports), allowMissingColumns=True)
+        job.process_and_tidy(batch, batch_id)
+        return job.result().select("unscored", "unverified", "hits", "false_alarms").collect()
+
+    requests = [report(1, day=None), report(2, day=5), report(3, day=5), report(4, day=8)]
+    wet = [report(5, day=day, rainfall=9.0) for day in (6, 11)]
+    blank = [report(6, day=6, rainfall=None), report(7, day=None), report(8, None, day=9)]
+    overtaken, dry = report(0, day=6, rainfall=0.0), report(9, day=9, rainfall=0.0)
+    assert counts_after(0, requests * 2, wet + blank) == [(1, 1, 2, 0)]
+    assert counts_after(1, [], []) == [(1, 1, 2, 0)]
+    again = [*requests[:2], report(5, day=10)]
+    assert counts_after(2, again, [*blank, overtaken, dry, dry]) == [(1, 0, 3, 1)]
+
+
 def test_repeated_upload_batch_doubles_nothing(spark, awkward_data, tmp_path):
     feed, model = upload_feed(spark, awkward_data, 1), ModelStore(spark, awkward_data).forecaster()
     job = forecasting.UploadScorer(feed.stream, str(tmp_path), model)
